@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bizlytics.delivery import jobs as delivery
 from bizlytics.loyalty import jobs as loyalty
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -32,4 +33,44 @@ JOBS: dict[str, Job] = {
     "loyalty_heavy_customers_approx": loyalty.heavy_customers,
     "loyalty_customer_segments": loyalty.customer_segments,
     "loyalty_tables_load": loyalty.load_tables,
+    "delivery_item_count": delivery.item_count,
+    "delivery_order_count": delivery.order_count,
+    "delivery_orders_by_runner": delivery.orders_by_runner,
+    "delivery_items_by_product": delivery.items_by_product,
+    "delivery_product_mix": delivery.product_mix,
+    "delivery_largest_order": delivery.largest_order,
+    "delivery_change_counts": delivery.change_counts,
+    "delivery_both_changes": delivery.both_changes,
+    "delivery_hourly_volume": delivery.hourly_volume,
+    "delivery_weekday_volume": delivery.weekday_volume,
+    "delivery_weekly_signups": delivery.weekly_signups,
+    "delivery_pickup_minutes": delivery.pickup_minutes,
+    "delivery_pickup_minutes_by_order": delivery.pickup_minutes_by_order,
+    "delivery_prep_by_size": delivery.prep_by_size,
+    "delivery_customer_distance": delivery.customer_distance,
+    "delivery_duration_range": delivery.duration_range,
+    "delivery_speed": delivery.speed,
+    "delivery_success_rate": delivery.success_rate,
+    "delivery_runner_scorecard": delivery.runner_scorecard,
+    "delivery_daily_kpis": delivery.daily_kpis,
+    "delivery_daily_customers_approx": delivery.daily_customers,
+    "delivery_duration_quantiles_approx": delivery.duration_quantiles,
+    "delivery_duration_fit": delivery.duration_fit,
+    "delivery_customer_sessions": delivery.customer_sessions,
+    "delivery_standard_ingredients": delivery.standard_ingredients,
+    "delivery_top_extra": delivery.top_extra,
+    "delivery_top_exclusion": delivery.top_exclusion,
+    "delivery_order_labels": delivery.order_labels,
+    "delivery_ingredient_lists": delivery.ingredient_lists,
+    "delivery_ingredient_usage": delivery.ingredient_usage,
+    "delivery_revenue": delivery.revenue,
+    "delivery_revenue_extras": delivery.revenue_extras,
+    "delivery_revenue_premium": delivery.revenue_premium,
+    "delivery_net_revenue": delivery.net_revenue,
+    "delivery_ratings": delivery.ratings,
+    "delivery_report": delivery.report,
+    "delivery_trips_clean": delivery.trips_clean,
+    "delivery_lines_clean": delivery.lines_clean,
+    "delivery_trips_upsert": delivery.trips_upsert,
+    "delivery_tables_load": delivery.load_tables,
 }
