@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bizlytics.delivery import jobs as delivery
 from bizlytics.loyalty import jobs as loyalty
+from bizlytics.subscriptions import jobs as subscriptions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -73,4 +74,25 @@ JOBS: dict[str, Job] = {
     "delivery_lines_clean": delivery.lines_clean,
     "delivery_trips_upsert": delivery.trips_upsert,
     "delivery_tables_load": delivery.load_tables,
+    "subs_journeys": subscriptions.journeys,
+    "subs_customer_count": subscriptions.customer_count,
+    "subs_monthly_trials": subscriptions.monthly_trials,
+    "subs_events_after_year": subscriptions.events_after_year,
+    "subs_churn_rate": subscriptions.churn_rate,
+    "subs_trial_churn": subscriptions.trial_churn,
+    "subs_post_trial_mix": subscriptions.post_trial_mix,
+    "subs_plan_mix_at": subscriptions.plan_mix_at,
+    "subs_annual_upgrades": subscriptions.annual_upgrades,
+    "subs_days_to_annual": subscriptions.days_to_annual,
+    "subs_days_to_annual_converted": subscriptions.days_to_annual_converted,
+    "subs_conversion_buckets": subscriptions.conversion_buckets,
+    "subs_downgrades": subscriptions.downgrades,
+    "subs_current_plan_mix": subscriptions.current_plan_mix,
+    "subs_plan_transitions": subscriptions.plan_transitions,
+    "subs_monthly_status": subscriptions.monthly_status,
+    "subs_trial_cohort_retention": subscriptions.trial_cohort_retention,
+    "subs_plan_steady_state": subscriptions.plan_steady_state,
+    "subs_churn_propensity": subscriptions.churn_propensity,
+    "subs_tables_load": subscriptions.load_tables,
+    "subs_events_append": subscriptions.events_append,
 }

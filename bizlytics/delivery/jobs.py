@@ -15,7 +15,7 @@ from bizlytics.delivery import analyses as a
 from bizlytics.operators.lookup import small_lookup
 from bizlytics.sources.loads import LoadStep, flag_unknown, run_load
 from bizlytics.sources.merge import merge_by_key
-from bizlytics.sources.tables import read_table, replace_table, work_dir
+from bizlytics.sources.tables import dataset_key, read_table, replace_table, work_dir
 
 
 def _lines(spark, d):
@@ -217,7 +217,7 @@ def trips_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     already present and insert the rest, so rerunning with the same rows changes nothing.
     Within one batch an order's latest pickup (then the highest runner id) wins.
     """
-    target = f"{out_dir or work_dir(spark, 'delivery')}/trips_by_order"
+    target = f"{out_dir or work_dir(spark, 'delivery', dataset_key(data_dir))}/trips_by_order"
     good, _ = a.trips_clean(_trips(spark, data_dir))
     return merge_by_key(
         spark,

@@ -8,7 +8,9 @@ stored type already matches, Spark drops the cast and filters still reach the Pa
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +56,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def declared_fields(name: str) -> list[tuple[str, str]]:
     fields = []
-    for item in SCHEMAS[name].split(","):
+    for item in re.split(r",(?![^()]*\))", SCHEMAS[name]):
         col, dtype = item.strip().split(" ", 1)
         fields.append((col, dtype.strip()))
     return fields
@@ -104,3 +106,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         base = base[len("file:") :]
     path = os.path.join(base, "bizlytics", *parts) if "://" not in base else "/".join([base.rstrip("/"), "bizlytics", *parts])
     return path
+
+
+def dataset_key(data_dir: str) -> str:
+    """A short stable name for a data folder, so state kept for one input is never reused for another."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
