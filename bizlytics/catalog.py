@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bizlytics.delivery import jobs as delivery
 from bizlytics.loyalty import jobs as loyalty
 from bizlytics.subscriptions import jobs as subscriptions
+from bizlytics.weekly import jobs as weekly
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -95,4 +96,23 @@ JOBS: dict[str, Job] = {
     "subs_churn_propensity": subscriptions.churn_propensity,
     "subs_tables_load": subscriptions.load_tables,
     "subs_events_append": subscriptions.events_append,
+    "weekly_clean": weekly.clean,
+    "weekly_weekdays": weekly.weekdays,
+    "weekly_missing_weeks": weekly.missing_weeks,
+    "weekly_yearly_transactions": weekly.yearly_transactions,
+    "weekly_region_month_sales": weekly.region_month_sales,
+    "weekly_platform_transactions": weekly.platform_transactions,
+    "weekly_platform_share": weekly.platform_share,
+    "weekly_demographic_share": weekly.demographic_share,
+    "weekly_segment_contribution": weekly.segment_contribution,
+    "weekly_transaction_size": weekly.transaction_size,
+    "weekly_period_split": weekly.period_split,
+    "weekly_impact_4w": weekly.impact_4w,
+    "weekly_impact_12w": weekly.impact_12w,
+    "weekly_yearly_impact_4w": weekly.yearly_impact_4w,
+    "weekly_yearly_impact_12w": weekly.yearly_impact_12w,
+    "weekly_impact_balanced": weekly.impact_balanced,
+    "weekly_yearly_impact_balanced": weekly.yearly_impact_balanced,
+    "weekly_impact_by_dimension": weekly.impact_by_dimension,
+    "weekly_sales_forecast": weekly.sales_forecast,
 }
