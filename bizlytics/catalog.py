@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bizlytics.delivery import jobs as delivery
 from bizlytics.loyalty import jobs as loyalty
+from bizlytics.streaming import jobs as streaming
 from bizlytics.subscriptions import jobs as subscriptions
 from bizlytics.weekly import jobs as weekly
 
@@ -115,4 +116,8 @@ JOBS: dict[str, Job] = {
     "weekly_yearly_impact_balanced": weekly.yearly_impact_balanced,
     "weekly_impact_by_dimension": weekly.impact_by_dimension,
     "weekly_sales_forecast": weekly.sales_forecast,
+    "loyalty_daily_spend_stream": streaming.daily_spend,
+    "delivery_hourly_stream": streaming.hourly_orders,
+    "delivery_trips_stream_clean": streaming.trips_clean,
+    "subs_current_plan_stream": streaming.current_plans,
 }

@@ -657,14 +657,10 @@ def typed_trips(trips: DataFrame) -> DataFrame:
     return parsed.withColumn("_readable", readable)
 
 
-def trips_clean(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct trip rows typed, and the unreadable rows with their raw values.
-
-    Returns (typed trips, quarantine).  Typed columns: order_id, runner_id, pickup_time,
-    distance_km, duration_min, cancellation, delivered.
-    """
-    typed = typed_trips(trips.distinct())
+def split_trips(typed: DataFrame, raw_columns: list[str], carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Split ``typed_trips`` output into typed rows and raw quarantine rows, keeping ``carry`` columns."""
     good = typed.where(F.col("_readable")).select(
+        *carry,
         "order_id",
         "runner_id",
         F.col("_pickup").alias("pickup_time"),
@@ -673,10 +669,19 @@ def trips_clean(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(~is_missing("cancellation"), F.trim("cancellation")).alias("cancellation"),
         is_delivered("pickup_time").alias("delivered"),
     )
-    bad = typed.where(~F.col("_readable")).select(*trips.columns)
+    bad = typed.where(~F.col("_readable")).select(*carry, *raw_columns)
     return good, bad
 
 
+def trips_clean(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct trip rows typed, and the unreadable rows with their raw values.
+
+    Returns (typed trips, quarantine).  Typed columns: order_id, runner_id, pickup_time,
+    distance_km, duration_min, cancellation, delivered.
+    """
+    return split_trips(typed_trips(trips.distinct()), trips.columns)
+
+
 def _as_ids(c: str) -> Column:
     """A present list as its trimmed pieces cast to bigint (order and repeats kept), else empty."""
     return F.when(is_present(c), F.transform(split_trimmed(c), lambda p: p.try_cast("bigint"))).otherwise(
