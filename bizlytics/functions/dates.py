@@ -21,9 +21,8 @@ def day_first_date(c: Column | str) -> Column:
     '31/2/20' give NULL rather than an error.
     """
     t = col_of(c)
-    day = F.regexp_extract(t, _DAY_FIRST, 1).cast("int")
-    month = F.regexp_extract(t, _DAY_FIRST, 2).cast("int")
-    yy = F.regexp_extract(t, _DAY_FIRST, 3).cast("int")
+    parts = F.split(t, "[/ -]")
+    day, month, yy = (parts[i].cast("int") for i in range(3))
     year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
     return F.when(t.rlike(_DAY_FIRST), F.try_to_date(iso, "yyyy-MM-dd"))

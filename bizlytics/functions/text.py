@@ -72,9 +72,8 @@ def all_pieces_known(c: Column | str, known_ids: Column) -> Column:
 
 def distance_km(c: Column | str) -> Column:
     """Kilometres from text such as '20km', '13.4 km', '10' or '7KM' as decimal(10,2); else NULL."""
-    t = F.trim(col_of(c))
-    number = F.regexp_extract(t, _DISTANCE, 1)
-    return F.when(t.rlike(_DISTANCE), number.try_cast("decimal(12,2)")).cast("decimal(10,2)")
+    number = F.regexp_extract(F.trim(col_of(c)), _DISTANCE, 1)
+    return F.when(number != "", number.try_cast("decimal(12,2)")).cast("decimal(10,2)")
 
 
 def distance_centikm(c: Column | str) -> Column:
@@ -84,30 +83,29 @@ def distance_centikm(c: Column | str) -> Column:
 
 def duration_minutes(c: Column | str) -> Column:
     """Whole minutes from '32 minutes', '27mins', '15 minute' or '15'; other text gives NULL."""
-    t = F.trim(col_of(c))
-    number = F.regexp_extract(t, _DURATION, 1)
-    return F.when(t.rlike(_DURATION), number.try_cast("int"))
+    number = F.regexp_extract(F.trim(col_of(c)), _DURATION, 1)
+    return F.when(number != "", number.try_cast("int"))
 
 
 def leading_whole_number(c: Column | str) -> Column:
     """The whole number at the start of the text, whatever follows it; NULL when there is none."""
-    t = col_of(c)
-    return F.when(t.rlike(r"^[0-9]+"), F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("bigint"))
+    number = F.regexp_extract(col_of(c), r"^([0-9]+)", 1)
+    return F.when(number != "", number.try_cast("bigint"))
 
 
 def pickup_timestamp(c: Column | str) -> Column:
-    """Pickup text 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM' as timestamp_ntz; other text NULL."""
+    """Pickup text 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM' as timestamp_ntz; other text NULL.
+
+    One pattern test per format, then the fixed-width fields are cut out by position.
+    """
     t = col_of(c)
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(t, pattern, i).cast("int")
+    def field(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).cast("int")
 
-    with_seconds = F.try_make_timestamp_ntz(
-        *(part(_PICKUP_SECONDS, i) for i in range(1, 6)), part(_PICKUP_SECONDS, 6).cast("decimal(8,6)")
-    )
-    whole_minutes = F.try_make_timestamp_ntz(
-        *(part(_PICKUP_MINUTES, i) for i in range(1, 6)), F.lit(0).cast("decimal(8,6)")
-    )
+    date_time = (field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2))
+    with_seconds = F.try_make_timestamp_ntz(*date_time, field(18, 2).cast("decimal(8,6)"))
+    whole_minutes = F.try_make_timestamp_ntz(*date_time, F.lit(0).cast("decimal(8,6)"))
     return (
         F.when(t.rlike(_PICKUP_SECONDS), with_seconds)
         .when(t.rlike(_PICKUP_MINUTES), whole_minutes)

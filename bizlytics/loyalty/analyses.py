@@ -275,13 +275,12 @@ def customer_segments(sales: DataFrame, menu: DataFrame, bands: int = 3) -> Data
         F.percentile_approx("spend", probs, 10000).alias("s"),
         F.percentile_approx("visit_days", probs, 10000).alias("v"),
     )
-    s_cuts = cuts.select("s").scalar()
-    v_cuts = cuts.select("v").scalar()
 
-    def band(value: str, edges: Column) -> Column:
-        return (F.size(F.filter(edges, lambda e: F.col(value) > e)) + 1).cast("int")
+    def band(value: str, edges: str) -> Column:
+        above = [(F.col(value) > cuts.select(F.col(edges)[i]).scalar()).cast("int") for i in range(len(probs))]
+        return sum(above, F.lit(1)).cast("int")
 
-    out = profile.withColumn("spend_band", band("spend", s_cuts)).withColumn("visit_band", band("visit_days", v_cuts))
+    out = profile.withColumn("spend_band", band("spend", "s")).withColumn("visit_band", band("visit_days", "v"))
     return out.withColumn(
         "segment", F.format_string("spend %d / visits %d", F.col("spend_band"), F.col("visit_band"))
     )

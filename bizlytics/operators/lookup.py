@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 100_000
 
 
+_checked: dict[tuple[int, int, int], bool] = {}
+
+
 def is_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads no more than ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (reads no more than ``max_rows + 1``).
+
+    The answer is remembered per session for the same logical plan, so a lookup used
+    several times in one job is counted once.
+    """
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def small_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
