@@ -303,12 +303,20 @@ def daily_kpis(
     )
 
 
-def daily_customers(lines: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct ordering customers per order date (HyperLogLog++) -> order_date, customers."""
+def daily_customers(lines: DataFrame, relative_error: float | None = None) -> DataFrame:
+    """Distinct ordering customers per order date -> order_date, customers.
+
+    By default the count is exact: Spark aggregates distinct (date, customer) pairs map-side,
+    so the shuffle is bounded by those pairs.  With ``relative_error`` it uses HyperLogLog++
+    sketches instead (constant memory per day); on days with only a few customers a single
+    register collision can then exceed a few percent.
+    """
     dated = lines.where(F.col("order_time").isNotNull())
-    return dated.groupBy(F.to_date("order_time").alias("order_date")).agg(
-        F.approx_count_distinct("customer_id", relative_error).alias("customers")
+    count = (
+        F.count_distinct("customer_id") if relative_error is None
+        else F.approx_count_distinct("customer_id", relative_error)
     )
+    return dated.groupBy(F.to_date("order_time").alias("order_date")).agg(count.alias("customers"))
 
 
 def duration_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
