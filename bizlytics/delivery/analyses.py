@@ -405,7 +405,7 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame, n: int = 1, min_count:
     return top.select("topping_name")
 
 
-def _pooled(lines: DataFrame) -> DataFrame:
+def _pooled(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Modifiers pooled per (order_id, pizza_id): line count, exclusion set and extras with repeats.
 
     Lines are partitioned by order_id once; every later aggregation keyed by order_id and
@@ -413,7 +413,7 @@ def _pooled(lines: DataFrame) -> DataFrame:
     """
     return (
         lines.repartition(O)
-        .groupBy(O, "pizza_id")
+        .groupBy(O, "pizza_id", *extra_keys)
         .agg(
             F.count(F.lit(1)).alias("_lines"),
             F.array_distinct(F.flatten(F.collect_list(id_pieces("exclusions")))).alias("_excl"),
@@ -455,7 +455,7 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Dat
     return labelled.distinct()
 
 
-def _bag(pooled: DataFrame, recipes: DataFrame, weight: str | None = None) -> DataFrame:
+def _bag(pooled: DataFrame, recipes: DataFrame, weight: str | None = None, carry: tuple[str, ...] = (), keep_empty: bool = False) -> DataFrame:
     """Ingredient entries of each pooled (order, pizza): recipe toppings per line not excluded, plus extras.
 
     Returns order_id, pizza_id, topping_id, n (entries of that topping, times ``weight`` if given).
@@ -470,20 +470,23 @@ def _bag(pooled: DataFrame, recipes: DataFrame, weight: str | None = None) -> Da
         lambda t: F.struct(t.alias("topping_id"), (F.col("_lines") * w).alias("n")),
     )
     extra_part = F.transform(F.col("_extras"), lambda t: F.struct(t.alias("topping_id"), w.cast("bigint").alias("n")))
-    entries = with_recipe.select(O, "pizza_id", F.explode(F.concat(recipe_part, extra_part)).alias("_e"))
-    return entries.select(O, "pizza_id", "_e.topping_id", "_e.n")
+    explode = F.explode_outer if keep_empty else F.explode
+    entries = with_recipe.select(O, "pizza_id", *carry, explode(F.concat(recipe_part, extra_part)).alias("_e"))
+    return entries.select(O, "pizza_id", *carry, "_e.topping_id", "_e.n")
 
 
 def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Per (order, pizza name): 'Name: 2X Bacon, Beef, ...' after exclusions and extras.
 
-    -> order_id, ingredient_list.
+    Bags of an order's pizzas that share a name merge.  Every aggregation is keyed by
+    order_id plus more columns, so one partitioning of the lines by order_id serves all of
+    them and the lookups are broadcast.  -> order_id, ingredient_list.
     """
-    known = lines.join(small_lookup(names.select("pizza_id")), "pizza_id")
-    pooled = _pooled(known)
-    base = pooled.join(small_lookup(names), "pizza_id").select(O, "pizza_id", "pizza_name")
-    bag = _bag(pooled, recipes).join(small_lookup(toppings), "topping_id").join(base, [O, "pizza_id"])
-    per_name = bag.groupBy(O, "pizza_name", "topping_name").agg(F.sum("n").alias("n"))
+    known = lines.join(small_lookup(names), "pizza_id")
+    pooled = _pooled(known, extra_keys=("pizza_name",))
+    bag = _bag(pooled, recipes, carry=("pizza_name",), keep_empty=True)
+    named = bag.join(small_lookup(toppings), "topping_id", "left")
+    per_name = named.groupBy(O, "pizza_name", "topping_name").agg(F.sum("n").alias("n"))
     entry = F.struct(
         F.lower("topping_name").alias("low"),
         F.col("topping_name").alias("name"),
@@ -491,11 +494,11 @@ def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, top
         .otherwise(F.col("topping_name"))
         .alias("text"),
     )
-    lists = per_name.groupBy(O, "pizza_name").agg(F.sort_array(F.collect_list(entry)).alias("_l"))
-    pizzas = base.select(O, "pizza_name").distinct()
-    out = pizzas.join(lists, [O, "pizza_name"], "left")
-    items = F.coalesce(F.array_join(F.transform("_l", lambda s: s["text"]), ", "), F.lit(""))
-    return out.select(O, F.concat(F.col("pizza_name"), F.lit(": "), items).alias("ingredient_list"))
+    lists = per_name.groupBy(O, "pizza_name").agg(
+        F.sort_array(F.collect_list(F.when(F.col("topping_name").isNotNull(), entry))).alias("_l")
+    )
+    items = F.array_join(F.transform("_l", lambda s: s["text"]), ", ")
+    return lists.select(O, F.concat(F.col("pizza_name"), F.lit(": "), items).alias("ingredient_list"))
 
 
 def ingredient_usage(lines: DataFrame, trips: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:

@@ -192,19 +192,15 @@ def member_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> Data
 def member_ranking(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """The member ledger plus the date rank of each 'Y' row within its customer (NULL on 'N' rows).
 
-    Rank = 1 + the number of the customer's 'Y' rows with a strictly earlier date.
+    Rank = 1 + the number of the customer's 'Y' rows with a strictly earlier date, a range
+    window over the customer's counted ledger rows (bounded by its dates and dishes).
     """
     ledger = _ledger_counts(sales, menu, members)
-    per_day = (
-        ledger.where(F.col("member") == "Y")
-        .groupBy(C, D)
-        .agg(F.sum("units").alias("_y"))
-    )
-    earlier = F.sum("_y").over(Window.partitionBy(C).orderBy(D).rowsBetween(Window.unboundedPreceding, -1))
-    ranks = per_day.select(C, D, (F.coalesce(earlier, F.lit(0)) + 1).cast("int").alias("_rank"))
-    ranked = ledger.join(ranks, [C, D], "left").withColumn(
-        "ranking", F.when(F.col("member") == "Y", F.col("_rank")).cast("int")
-    )
+    day = F.datediff(F.col(D), F.lit("1970-01-01"))
+    earlier = Window.partitionBy(C).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+    y_units = F.when(F.col("member") == "Y", F.col("units"))
+    rank = F.coalesce(F.sum(y_units).over(earlier), F.lit(0)) + 1
+    ranked = ledger.withColumn("ranking", F.when(F.col("member") == "Y", rank).cast("int"))
     return expand_units(ranked.select(C, D, "product_name", "price", "member", "ranking", "units"))
 
 
