@@ -19,14 +19,15 @@ row per order.  Lookups are broadcast behind a size check.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlytics.functions.dates import week_monday, weekday_sunday_zero
 from bizlytics.functions.hashing import keyed_rating
-from bizlytics.functions.numbers import rounded_ratio
+from bizlytics.functions.numbers import rounded_ratio, rounded_ratio_small
 from bizlytics.functions.text import (
     all_pieces_known,
     distance_centikm,
@@ -41,7 +42,7 @@ from bizlytics.functions.text import (
     seconds_between,
     split_trimmed,
 )
-from bizlytics.operators.lookup import bounded_values, small_lookup
+from bizlytics.operators.lookup import bounded_values, is_bounded, small_lookup
 from bizlytics.operators.ranking import top_n
 from bizlytics.operators.sequences import sessionize
 
@@ -77,6 +78,30 @@ def _name_key(name: Column) -> Column:
     return F.struct(F.lower(name).alias("low"), name.alias("name"))
 
 
+# Largest topping lookup turned into an in-expression map for per-line naming.
+MAP_LOOKUP_ROWS = 10_000
+
+
+def _topping_names(toppings: DataFrame) -> Column:
+    """A map column topping_id -> topping_name built from the size-checked lookup."""
+    if not is_bounded(toppings, MAP_LOOKUP_ROWS):
+        raise ValueError("the topping lookup is too large to name toppings line by line; use grain='order'")
+    pairs = toppings.select("topping_id", "topping_name").where(F.col("topping_id").isNotNull()).distinct().collect()
+    if not pairs:
+        return F.create_map().cast("map<bigint,string>")
+    return F.create_map(*[F.lit(v) for r in pairs for v in (r[0], r[1])])
+
+
+def _named(ids: Column, names: Column) -> Column:
+    """Topping names of an id array, unknown ids left out, order and repeats kept."""
+    return F.filter(F.transform(ids, lambda t: F.try_element_at(names, t)), lambda n: n.isNotNull())
+
+
+def _sorted_text(names: Column) -> Column:
+    """Names ordered by their lower-cased form, then by bytes."""
+    return F.transform(F.sort_array(F.transform(names, lambda n: F.struct(F.lower(n).alias("low"), n.alias("name")))), lambda s: s["name"])
+
+
 # ---------------------------------------------------------------------------------------
 # order metrics
 
@@ -111,24 +136,29 @@ def product_mix(lines: DataFrame, names: DataFrame, vegetarian_id: int = 2, meat
     )
 
 
-def largest_order(lines: DataFrame, n: int = 1) -> DataFrame:
-    """Orders with the most pizzas, ties to the smallest order id -> order_id, pizzas_ordered."""
+def largest_order(lines: DataFrame, n: int = 1, trips: DataFrame | None = None) -> DataFrame:
+    """Orders with the most pizzas, ties to the smallest order id -> order_id, pizzas_ordered.
+
+    Delivery is not checked, as the source does; passing ``trips`` keeps delivered orders only.
+    """
+    if trips is not None:
+        lines = lines.join(delivered_trips(trips).select(O), O, "left_semi")
     counts = lines.groupBy(O).agg(F.count("pizza_id").alias("pizzas_ordered"))
     return top_n(counts, [F.desc("pizzas_ordered"), F.asc(O)], n)
 
 
-def change_counts(lines: DataFrame, trips: DataFrame) -> DataFrame:
+def change_counts(lines: DataFrame, trips: DataFrame, null_is_unchanged: bool = False) -> DataFrame:
     """Delivered pairs per customer with any modifier, and with both lists spelled empty.
 
     A pair with a NULL list and no present list is in neither count, as the source compares
-    with NULL using '=' -> customer_id, changed, not_changed.
+    with NULL using '='; ``null_is_unchanged=True`` counts it as unchanged.
+    -> customer_id, changed, not_changed.
     """
     pairs = lines.select(O, "customer_id", "exclusions", "extras").join(delivered_counts(trips), O)
     changed = is_present("exclusions") | is_present("extras")
-    unchanged = (
-        F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
-        & is_missing("exclusions") & is_missing("extras")
-    )
+    unchanged = is_missing("exclusions") & is_missing("extras")
+    if not null_is_unchanged:
+        unchanged = unchanged & F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
     return pairs.groupBy("customer_id").agg(
         F.sum(F.when(changed, F.col("k")).otherwise(0)).cast("bigint").alias("changed"),
         F.sum(F.when(unchanged, F.col("k")).otherwise(0)).cast("bigint").alias("not_changed"),
@@ -160,9 +190,18 @@ def weekday_volume(lines: DataFrame) -> DataFrame:
 # runner and customer experience
 
 
-def weekly_signups(runners: DataFrame, label_offset: int = 4) -> DataFrame:
-    """Sign-ups per Monday-based week, labelled Monday + ``label_offset`` days -> week_period, runner_count."""
-    week = F.date_add(week_monday("registration_date"), label_offset)
+def weekly_signups(runners: DataFrame, label_offset: int = 4, anchor=None) -> DataFrame:
+    """Sign-ups per Monday-based week, labelled Monday + ``label_offset`` days -> week_period, runner_count.
+
+    With ``anchor`` (a date) weeks start on the anchor's weekday instead and are labelled by
+    their first day, so for example weeks counted from 2021-01-01 start on Fridays.
+    """
+    if anchor is not None:
+        d = F.col("registration_date")
+        start = F.lit(anchor if not isinstance(anchor, str) else dt.date.fromisoformat(anchor))
+        week = F.date_sub(d, F.pmod(F.datediff(d, start), F.lit(7)))
+    else:
+        week = F.date_add(week_monday("registration_date"), label_offset)
     return runners.groupBy(week.alias("week_period")).agg(F.count(F.lit(1)).alias("runner_count"))
 
 
@@ -173,12 +212,27 @@ def _timed_pairs(lines: DataFrame, trips: DataFrame) -> DataFrame:
     return pairs.withColumn("_wait", seconds_between("order_time", "_pickup"))
 
 
-def pickup_minutes(lines: DataFrame, trips: DataFrame) -> DataFrame:
-    """Minute field (not total minutes) of each runner's mean wait over delivered pairs -> runner_id, avg_time."""
+def pickup_minutes(lines: DataFrame, trips: DataFrame, grain: str = "line", total_minutes: bool = False) -> DataFrame:
+    """Minute field (not total minutes) of each runner's mean wait over delivered pairs -> runner_id, avg_time.
+
+    ``grain='order'`` counts each delivered trip row once (wait from its order's first line)
+    instead of once per pizza line; ``total_minutes=True`` reports whole elapsed minutes.
+    """
     m = F.col("_m")
-    minute_field = F.when(m >= 0, F.pmod(F.floor(m / 60), 60)).otherwise(-F.pmod(F.floor(-m / 60), 60))
-    means = _timed_pairs(lines, trips).groupBy("runner_id").agg(F.avg("_wait").alias("_m"))
-    return means.select("runner_id", minute_field.cast("int").alias("avg_time"))
+    if total_minutes:
+        minutes = F.when(m >= 0, F.floor(m / 60)).otherwise(-F.floor(-m / 60))
+    else:
+        minutes = F.when(m >= 0, F.pmod(F.floor(m / 60), 60)).otherwise(-F.pmod(F.floor(-m / 60), 60))
+    if grain == "order":
+        first = lines.groupBy(O).agg(F.min("order_time").alias("order_time"))
+        timed = delivered_trips(trips).select(O, "runner_id", pickup_timestamp("pickup_time").alias("_pickup")).join(first, O)
+        timed = timed.withColumn("_wait", seconds_between("order_time", "_pickup"))
+    elif grain == "line":
+        timed = _timed_pairs(lines, trips)
+    else:
+        raise ValueError("grain must be 'line' or 'order'")
+    means = timed.groupBy("runner_id").agg(F.avg("_wait").alias("_m"))
+    return means.select("runner_id", minutes.cast("int").alias("avg_time"))
 
 
 def pickup_minutes_by_order(lines: DataFrame, trips: DataFrame) -> DataFrame:
@@ -202,10 +256,17 @@ def prep_by_size(lines: DataFrame, trips: DataFrame) -> DataFrame:
     return per_order.groupBy("no_of_pizzas").agg(F.avg("_prep").alias("avg_prep_seconds"))
 
 
-def customer_distance(lines: DataFrame, trips: DataFrame) -> DataFrame:
-    """Mean km per customer over delivered pairs, 2 places -> customer_id, avg_distance_travelled."""
+def customer_distance(lines: DataFrame, trips: DataFrame, grain: str = "line") -> DataFrame:
+    """Mean km per customer over delivered pairs, 2 places -> customer_id, avg_distance_travelled.
+
+    ``grain='order'`` counts each delivered trip row once per ordering customer instead of
+    once per pizza line.
+    """
     trip_cols = delivered_trips(trips).select(O, distance_centikm("distance").alias("_cm"))
-    pairs = lines.select(O, "customer_id").join(trip_cols, O)
+    owners = lines.select(O, "customer_id")
+    if grain == "order":
+        owners = owners.distinct()
+    pairs = owners.join(trip_cols, O)
     sums = pairs.groupBy("customer_id").agg(F.sum("_cm").alias("_s"), F.count("_cm").alias("_n"))
     return sums.select(
         "customer_id",
@@ -222,11 +283,12 @@ def duration_range(trips: DataFrame) -> DataFrame:
 
 
 def _speed_hundredths(trips: DataFrame) -> DataFrame:
-    """Trips with the speed in km per minute rounded to 2 places (NULL when unreadable)."""
-    cm = distance_centikm("distance")
-    minutes = duration_minutes("duration")
-    speed = F.when(minutes > 0, rounded_ratio(cm, minutes * 100, 2))
-    return trips.withColumn("_speed", speed)
+    """Trips with the speed in km per minute rounded to 2 places (NULL when unreadable).
+
+    Distance and duration are parsed once into columns before the rounding uses them.
+    """
+    parsed = trips.withColumn("_cm", distance_centikm("distance")).withColumn("_min", duration_minutes("duration").cast("bigint"))
+    return parsed.withColumn("_speed", F.when(F.col("_min") > 0, rounded_ratio_small("_cm", F.col("_min") * 100, 2)))
 
 
 def speed(trips: DataFrame) -> DataFrame:
@@ -253,16 +315,20 @@ def runner_scorecard(runners: DataFrame, trips: DataFrame, seed: int = 42) -> Da
     avg_distance_km, avg_speed, avg_rating.
     """
     registered = runners.groupBy("runner_id").agg(F.min("registration_date").alias("registration_date"))
-    t = trips.distinct()
-    delivered = is_delivered("pickup_time")
-    km = distance_km("distance").cast("double")
-    minutes = duration_minutes("duration")
+    t = (
+        trips.distinct()
+        .withColumn("_delivered", is_delivered("pickup_time"))
+        .withColumn("_km", distance_km("distance").cast("double"))
+        .withColumn("_minutes", duration_minutes("duration"))
+        .withColumn("_rating", keyed_rating(O, seed).cast("int"))
+    )
+    delivered, km, minutes = F.col("_delivered"), F.col("_km"), F.col("_minutes")
     per_runner = t.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if(delivered).alias("delivered"),
         F.avg(F.when(delivered, km)).alias("avg_distance_km"),
         F.avg(F.when(delivered & (minutes > 0), km / minutes)).alias("avg_speed"),
-        F.avg(F.when(delivered, keyed_rating(O, seed).cast("int"))).alias("avg_rating"),
+        F.avg(F.when(delivered, F.col("_rating"))).alias("avg_rating"),
     )
     out = registered.join(per_runner, "runner_id", "left")
     trips_n = F.coalesce(F.col("trips"), F.lit(0))
@@ -380,8 +446,15 @@ def recipe_ids(recipes: DataFrame) -> DataFrame:
     return recipes.select("pizza_id", ids.alias("topping_ids"))
 
 
-def standard_ingredients(recipes: DataFrame, toppings: DataFrame, min_count: int = 2) -> DataFrame:
-    """Toppings listed at least ``min_count`` times over all recipes -> topping_name."""
+def standard_ingredients(recipes: DataFrame, toppings: DataFrame, min_count: int = 2, per_product: bool = False) -> DataFrame:
+    """Toppings listed at least ``min_count`` times over all recipes -> topping_name.
+
+    ``per_product=True`` lists every recipe's toppings instead -> pizza_id, topping_name.
+    """
+    if per_product:
+        ids = recipes.select("pizza_id", F.explode(split_trimmed("toppings")).alias("_p"))
+        ids = ids.select("pizza_id", F.col("_p").try_cast("bigint").alias("topping_id")).distinct()
+        return ids.join(small_lookup(toppings), "topping_id").select("pizza_id", "topping_name")
     pieces = recipes.select(F.explode(split_trimmed("toppings")).alias("_p"))
     counts = pieces.select(F.col("_p").try_cast("bigint").alias("topping_id")).groupBy("topping_id").count()
     frequent = counts.where(F.col("count") >= min_count)
@@ -422,12 +495,26 @@ def _pooled(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
+def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame, grain: str = "order") -> DataFrame:
     """'Name - Extra a, b - Exclude c' per ordered pizza, modifiers pooled per (order, pizza).
 
     Extras keep repeats, exclusions are distinct names; unknown topping ids are left out.
+    ``grain='line'`` labels every line by its own lists, one row per line.
     -> order_id, order_item.
     """
+    if grain == "line":
+        tmap = _topping_names(toppings)
+        x = _sorted_text(_named(id_pieces("extras"), tmap))
+        e = _sorted_text(F.array_distinct(_named(id_pieces("exclusions"), tmap)))
+        per_line = lines.join(small_lookup(names), "pizza_id")
+        return per_line.select(
+            O,
+            F.concat(
+                F.col("pizza_name"),
+                F.when(F.size(x) > 0, F.concat(F.lit(" - Extra "), F.array_join(x, ", "))).otherwise(F.lit("")),
+                F.when(F.size(e) > 0, F.concat(F.lit(" - Exclude "), F.array_join(e, ", "))).otherwise(F.lit("")),
+            ).alias("order_item"),
+        )
     known = lines.join(small_lookup(names.select("pizza_id")), "pizza_id")
     mods = F.concat(
         F.transform(id_pieces("extras"), lambda t: F.struct(F.lit("extra").alias("kind"), t.alias("topping_id"))),
@@ -475,13 +562,34 @@ def _bag(pooled: DataFrame, recipes: DataFrame, weight: str | None = None, carry
     return entries.select(O, "pizza_id", *carry, "_e.topping_id", "_e.n")
 
 
-def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+def _line_bag(lines: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Each line with ``_bag``: its recipe ids not in its own exclusions, plus its own extras."""
+    with_recipe = lines.join(small_lookup(recipe_ids(recipes)), "pizza_id", "left")
+    excl = id_pieces("exclusions")
+    recipe_part = F.filter(F.coalesce(F.col("topping_ids"), F.array().cast("array<bigint>")), lambda t: ~F.array_contains(excl, t))
+    return with_recipe.withColumn("_bag", F.concat(recipe_part, id_pieces("extras")))
+
+
+def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame, grain: str = "order") -> DataFrame:
     """Per (order, pizza name): 'Name: 2X Bacon, Beef, ...' after exclusions and extras.
 
     Bags of an order's pizzas that share a name merge.  Every aggregation is keyed by
     order_id plus more columns, so one partitioning of the lines by order_id serves all of
-    them and the lookups are broadcast.  -> order_id, ingredient_list.
+    them and the lookups are broadcast.  ``grain='line'`` lists every line by its own lists,
+    one row per line.  -> order_id, ingredient_list.
     """
+    if grain == "line":
+        tmap = _topping_names(toppings)
+        bag = _line_bag(lines.join(small_lookup(names), "pizza_id"), recipes)
+        names_in_bag = _named(F.col("_bag"), tmap)
+        distinct = _sorted_text(F.array_distinct(names_in_bag))
+
+        def text(n: Column) -> Column:
+            k = F.size(F.filter(names_in_bag, lambda m: m == n))
+            return F.when(k > 1, F.concat(k.cast("string"), F.lit("X "), n)).otherwise(n)
+
+        items = F.array_join(F.transform(distinct, text), ", ")
+        return bag.select(O, F.concat(F.col("pizza_name"), F.lit(": "), items).alias("ingredient_list"))
     known = lines.join(small_lookup(names), "pizza_id")
     pooled = _pooled(known, extra_keys=("pizza_name",))
     bag = _bag(pooled, recipes, carry=("pizza_name",), keep_empty=True)
@@ -501,17 +609,41 @@ def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, top
     return lists.select(O, F.concat(F.col("pizza_name"), F.lit(": "), items).alias("ingredient_list"))
 
 
-def ingredient_usage(lines: DataFrame, trips: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Ingredient entries over delivered orders, once per delivered trip row -> topping_name, n."""
+def ingredient_usage(lines: DataFrame, trips: DataFrame, recipes: DataFrame, toppings: DataFrame, grain: str = "order") -> DataFrame:
+    """Ingredient entries over delivered orders, once per delivered trip row -> topping_name, n.
+
+    With k delivered trip rows of an order and L lines of a pizza in it, the count of a
+    topping t is the sum of k * L * (times t is in the recipe) over all (order, pizza), minus
+    the same for t among the pizza's pooled exclusions, plus k per pooled extra piece.  Each
+    term is a plain aggregate (no lists are collected); L comes from a window over the
+    order's own lines, which the join already placed in one partition.
+    ``grain='line'`` applies each line's own exclusions and extras instead of pooling them.
+    """
     delivered = lines.join(delivered_counts(trips), O)
-    pooled = delivered.groupBy(O, "pizza_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.first("k").alias("k"),
-        F.array_distinct(F.flatten(F.collect_list(id_pieces("exclusions")))).alias("_excl"),
-        F.flatten(F.collect_list(id_pieces("extras"))).alias("_extras"),
-    )
-    named = _bag(pooled, recipes, weight="k").join(small_lookup(toppings), "topping_id")
-    return named.groupBy("topping_name").agg(F.sum("n").cast("bigint").alias("n"))
+    if grain == "line":
+        entries = _line_bag(delivered, recipes).select("k", F.explode("_bag").alias("topping_id"))
+        named = entries.join(small_lookup(toppings), "topping_id")
+        return named.groupBy("topping_name").agg(F.sum("k").cast("bigint").alias("n"))
+    per_recipe = recipe_ids(recipes).select("pizza_id", F.explode("topping_ids").alias("topping_id"))
+    recipe_counts = small_lookup(per_recipe.groupBy("pizza_id", "topping_id").agg(F.count(F.lit(1)).alias("_times")))
+    weighted = delivered.withColumn("_kl", F.col("k") * F.count(F.lit(1)).over(Window.partitionBy(O, "pizza_id")))
+
+    all_recipe = (
+        weighted.groupBy("pizza_id").agg(F.sum("k").alias("_w"))
+        .join(recipe_counts, "pizza_id")
+        .select("topping_id", (F.col("_w") * F.col("_times")).alias("n"))
+    )
+    excluded = (
+        weighted.select(O, "pizza_id", "_kl", F.explode(F.array_distinct(id_pieces("exclusions"))).alias("topping_id"))
+        .groupBy(O, "pizza_id", "topping_id").agg(F.first("_kl").alias("_kl"))
+        .join(recipe_counts, ["pizza_id", "topping_id"])
+        .select("topping_id", (-F.col("_kl") * F.col("_times")).alias("n"))
+    )
+    extras = delivered.select(F.explode(id_pieces("extras")).alias("topping_id"), F.col("k").alias("n"))
+    entries = all_recipe.unionByName(excluded).unionByName(extras)
+    named = entries.join(small_lookup(toppings), "topping_id")
+    totals = named.groupBy("topping_name").agg(F.sum("n").cast("bigint").alias("n"))
+    return totals.where(F.col("n") > 0)
 
 
 # ---------------------------------------------------------------------------------------
@@ -622,17 +754,20 @@ def net_revenue(
     prices: Mapping[int, int] = {1: 12},
     default_price: int = 10,
     per_km: str = "0.30",
+    grain: str = "line",
 ) -> DataFrame:
     """Revenue of delivered pairs minus runner pay per km, charged once per pair -> left_over_money.
 
     Lines are reduced to one row per order (pizza count and revenue) before meeting trips.
+    ``grain='order'`` pays each delivered trip row once instead of once per pizza line.
     """
     per_order = lines.groupBy(O).agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum(_price(F.col("pizza_id"), prices, default_price)).alias("_rev"),
     )
     t = delivered_trips(trips).select(O, distance_km("distance").alias("_km")).join(per_order, O)
-    pay = F.col("_km") * F.lit(per_km).cast("decimal(10,2)") * F.col("_lines")
+    trips_paid = F.lit(1) if grain == "order" else F.col("_lines")
+    pay = F.col("_km") * F.lit(per_km).cast("decimal(10,2)") * trips_paid
     totals = t.agg(F.sum(F.col("_rev")).cast("decimal(38,2)").alias("_r"), F.sum(pay).alias("_p"))
     money = F.col("_r") - F.coalesce(F.col("_p"), F.lit(0))
     return totals.select(money.cast("decimal(20,2)").alias("left_over_money"))
@@ -651,11 +786,15 @@ def typed_trips(trips: DataFrame) -> DataFrame:
     def present(c: str) -> Column:
         return F.when(~is_missing(c), F.col(c))
 
-    pickup = present("pickup_time")
-    distance = present("distance")
-    duration = present("duration")
-    parsed = trips.select(
+    texts = trips.select(
         *[F.col(c) for c in trips.columns],
+        present("pickup_time").alias("_pt"),
+        present("distance").alias("_dt"),
+        present("duration").alias("_ut"),
+    )
+    pickup, distance, duration = F.col("_pt"), F.col("_dt"), F.col("_ut")
+    parsed = texts.select(
+        "*",
         pickup_timestamp(pickup).alias("_pickup"),
         distance_km(distance).alias("_km"),
         duration_minutes(duration).alias("_min"),

@@ -43,3 +43,24 @@ def truncated_ratio(num: Column | str, den: Column | str) -> Column:
     d = col_of(den).cast(_WIDE)
     sign = (F.signum(n) * F.signum(d)).cast(_WIDE)
     return F.when(d != 0, (exact_div(F.abs(n), F.abs(d)) * sign).cast("bigint"))
+
+
+# Largest magnitude for which doubles hold every whole number exactly.
+_EXACT_DOUBLE = 2**53
+
+
+def rounded_ratio_small(num: Column | str, den: Column | str, places: int = 2) -> Column:
+    """``num / den`` rounded half away from zero, in long arithmetic, for per-row values.
+
+    Same result as ``rounded_ratio``: rows with ``2 * |num| * 10**places + |den|`` below
+    2**53 use long arithmetic, larger ones take the wide-decimal path.
+    """
+    n = col_of(num).cast("bigint") * F.lit(10**places)
+    d = col_of(den).cast("bigint")
+    a = F.abs(n) * 2 + F.abs(d)
+    b = F.abs(d) * 2
+    whole = ((a - F.pmod(a, b)) / b).cast("bigint")
+    value = (whole * F.signum(n).cast("bigint") * F.signum(d).cast("bigint")).cast(f"decimal(20,{places})") / F.lit(10**places)
+    return F.when(d == 0, F.lit(None).cast(f"decimal(20,{places})")).when(
+        a < F.lit(_EXACT_DOUBLE), value.cast(f"decimal(20,{places})")
+    ).otherwise(rounded_ratio(num, den, places))

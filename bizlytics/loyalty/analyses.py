@@ -19,6 +19,7 @@ dates times dishes however many units a customer buys.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -153,13 +154,20 @@ def promo_points(
     multiplier: int = 2,
     promo_days: int = 7,
     through_month: int = 1,
+    as_of=None,
 ) -> DataFrame:
     """Members' points for purchases in months 1..``through_month`` of any year.
 
     Every purchase earns ``multiplier`` times in the ``promo_days`` from the join day; outside
-    them only bonus dishes do; the bonus never stacks -> customer_id, points.
+    them only bonus dishes do; the bonus never stacks -> customer_id, points.  With ``as_of``
+    (a date) purchases up to that date count instead of the month rule.
     """
-    units = matched_units(sales, menu).where(F.month(D) <= through_month)
+    units = matched_units(sales, menu)
+    if as_of is not None:
+        cutoff = as_of if not isinstance(as_of, str) else dt.date.fromisoformat(as_of)
+        units = units.where(F.col(D) <= F.lit(cutoff))
+    else:
+        units = units.where(F.month(D) <= through_month)
     pairs = units.join(member_rows(members), C)
     in_promo = F.col(D).between(F.col("join_date"), F.date_add("join_date", promo_days - 1))
     factor = (

@@ -66,10 +66,14 @@ def customer_count(subs: DataFrame) -> DataFrame:
     return subs.agg(F.count_distinct(C).alias("total_customer"))
 
 
-def monthly_trials(subs: DataFrame, plans: DataFrame, plan: str = "trial") -> DataFrame:
-    """Starts of the named plan per month number, years merged -> month_num, monthly_distribution."""
+def monthly_trials(subs: DataFrame, plans: DataFrame, plan: str = "trial", by_month_start: bool = False) -> DataFrame:
+    """Starts of the named plan per month number, years merged -> month_num, monthly_distribution.
+
+    ``by_month_start=True`` keeps years apart and groups by the month's first day -> month_start, monthly_distribution.
+    """
     ev = joined_events(subs, plans).where(F.col("plan_name") == plan)
-    return ev.groupBy(F.month(D).cast("int").alias("month_num")).agg(
+    key = F.trunc(D, "month").alias("month_start") if by_month_start else F.month(D).cast("int").alias("month_num")
+    return ev.groupBy(key).agg(
         F.count(F.lit(1)).alias("monthly_distribution")
     )
 

@@ -42,15 +42,18 @@ def _lookup(code: Column, mapping: dict[str, str]) -> Column:
     return expr
 
 
-def clean(weekly_sales: DataFrame) -> DataFrame:
+def clean(weekly_sales: DataFrame, exact: bool = False) -> DataFrame:
     """The feed with a parsed week date, ISO week, month, year, age band, demographic and average size.
 
     Segment 'null' becomes 'Unknown' (a real NULL stays NULL); avg_transactions is sales
-    divided by transactions truncated toward zero, shown with 2 places.
+    divided by transactions truncated toward zero, shown with 2 places (``exact=True``
+    rounds the true ratio to 2 places instead).
     """
-    week_date = day_first_date("week_date")
+    average = rounded_ratio("sales", "transactions", 2) if exact else truncated_ratio("sales", "transactions")
+    parsed = weekly_sales.withColumn("_week_date", day_first_date("week_date"))
+    week_date = F.col("_week_date")
     seg = F.col("segment")
-    return weekly_sales.select(
+    return parsed.select(
         week_date.alias("week_date"),
         F.weekofyear(week_date).cast("int").alias("week_num"),
         F.month(week_date).cast("int").alias("month_num"),
@@ -63,7 +66,7 @@ def clean(weekly_sales: DataFrame) -> DataFrame:
         "customer_type",
         "transactions",
         "sales",
-        truncated_ratio("sales", "transactions").cast("decimal(20,2)").alias("avg_transactions"),
+        average.cast("decimal(20,2)").alias("avg_transactions"),
     )
 
 
@@ -147,12 +150,14 @@ def segment_contribution(rows: DataFrame, platform: str = "Retail") -> DataFrame
     )
 
 
-def transaction_size(rows: DataFrame) -> DataFrame:
-    """Summed sales over summed transactions per year and platform, truncated -> calendar_year, platform, avg_transaction_size."""
+def transaction_size(rows: DataFrame, exact: bool = False) -> DataFrame:
+    """Summed sales over summed transactions per year and platform, truncated -> calendar_year, platform, avg_transaction_size.
+
+    ``exact=True`` rounds the ratio to 2 places instead of truncating it.
+    """
     sums = rows.groupBy("calendar_year", "platform").agg(F.sum("sales").alias("_s"), F.sum("transactions").alias("_t"))
-    return sums.select(
-        "calendar_year", "platform", truncated_ratio("_s", "_t").cast("decimal(20,2)").alias("avg_transaction_size")
-    )
+    size = rounded_ratio("_s", "_t", 2) if exact else truncated_ratio("_s", "_t")
+    return sums.select("calendar_year", "platform", size.cast("decimal(20,2)").alias("avg_transaction_size"))
 
 
 def period_split(rows: DataFrame, baseline=BASELINE) -> DataFrame:
@@ -166,12 +171,17 @@ def _change(before: Column, after: Column) -> Column:
     return F.when(before != 0, (after - before).cast("double") / before * 100)
 
 
-def impact(rows: DataFrame, baseline=BASELINE, weeks: int = 4) -> DataFrame:
+def impact(rows: DataFrame, baseline=BASELINE, weeks: int = 4, balanced: bool = False) -> DataFrame:
     """Sales in the ``weeks`` weeks up to and from the baseline week within its year, as the source counts them.
 
     Both closed ranges include the baseline week -> before_sales, after_sales, percent_change.
+    ``balanced=True`` uses ``weeks`` weeks per side with the baseline week in 'after' and adds
+    sales_change.
     """
     b = _date(baseline)
+    if balanced:
+        out = impact_balanced(rows.where(F.col("calendar_year") == b.year), baseline, (weeks,))
+        return out.select("before_sales", "after_sales", "sales_change", "percent_change")
     span = dt.timedelta(weeks=weeks)
     in_year = rows.where(F.col("calendar_year") == b.year)
     sums = in_year.agg(
@@ -210,12 +220,16 @@ def impact_balanced(rows: DataFrame, baseline=BASELINE, weeks: Sequence[int] = (
     )
 
 
-def yearly_impact(rows: DataFrame, baseline=BASELINE, weeks: int = 4) -> DataFrame:
+def yearly_impact(rows: DataFrame, baseline=BASELINE, weeks: int = 4, balanced: bool = False) -> DataFrame:
     """Per year, sales in week numbers w-(weeks-1)..w-1 against w..w+weeks (w = the baseline's ISO week).
 
     As the source counts them, the sides cover weeks-1 and weeks+1 weeks.
-    -> calendar_year, before_sales, after_sales, percent_change.
+    -> calendar_year, before_sales, after_sales, percent_change.  ``balanced=True`` compares
+    w-weeks..w-1 with w..w+weeks-1 and adds sales_change.
     """
+    if balanced:
+        out = yearly_impact_balanced(rows, baseline, (weeks,))
+        return out.select("calendar_year", "before_sales", "after_sales", "sales_change", "percent_change")
     w = _date(baseline).isocalendar()[1]
     wk = F.col("week_num")
     sums = rows.groupBy("calendar_year").agg(

@@ -271,3 +271,43 @@ def test_weekly_impact_windows(flat_weeks):
     assert balanced == {4: (400, 400, 0), 12: (1200, 1200, 0)}
     yearly = {r["weeks"]: (r["before_sales"], r["after_sales"]) for r in wk.yearly_impact_balanced(flat_weeks).collect()}
     assert yearly == {4: (400, 400), 12: (1200, 1200)}
+
+
+# ----------------------------------------------------------------------------- options
+
+
+def test_options_give_the_intended_answers(pizzas, subs_sample, flat_weeks, spark):
+    lines, trips, names, recipes, toppings, runners = pizzas
+    changes = {r[0]: (r[1], r[2]) for r in dl.change_counts(lines, trips, null_is_unchanged=True).collect()}
+    assert changes[102] == (0, 3)
+    assert as_map(dl.pickup_minutes(lines, trips, grain="order"), "runner_id", "avg_time") == {1: 14, 2: 20, 3: 10}
+    assert as_map(dl.customer_distance(lines, trips, grain="order"), "customer_id", "avg_distance_travelled")[102] == Decimal("18.40")
+    assert dl.net_revenue(lines, trips, grain="order").first()[0] == Decimal("94.44")
+    assert tuple(dl.largest_order(lines, trips=trips).first()) == (4, 3)
+    weeks = as_map(dl.weekly_signups(runners, anchor="2021-01-01"), "week_period", "runner_count")
+    assert weeks == {d("2021-01-01"): 2, d("2021-01-08"): 1, d("2021-01-15"): 1}
+    recipe = dl.standard_ingredients(recipes, toppings, per_product=True).collect()
+    assert len(recipe) == 14
+    subs, plans = subs_sample
+    starts = as_map(sb.monthly_trials(subs, plans, by_month_start=True), "month_start", "monthly_distribution")
+    assert sum(starts.values()) == 8 and d("2020-08-01") in starts
+    assert {r["avg_transactions"] for r in wk.clean(spark.createDataFrame(
+        [("6/4/20", "ASIA", "Retail", "C3", "New", 3, 100)],
+        "week_date string, region string, platform string, segment string, customer_type string, transactions bigint, sales bigint"),
+        exact=True).collect()} == {Decimal("33.33")}
+    assert wk.transaction_size(flat_weeks, exact=True).first()["avg_transaction_size"] == Decimal("33.33")
+    assert tuple(wk.impact(flat_weeks, weeks=4, balanced=True).first()) == (400, 400, 0, 0.0)
+    assert tuple(wk.yearly_impact(flat_weeks, weeks=12, balanced=True).first())[1:4] == (1200, 1200, 0)
+
+
+def test_line_grain_ingredients(pizzas):
+    lines, trips, names, recipes, toppings, _ = pizzas
+    assert dl.order_labels(lines, names, toppings, grain="line").count() == 14
+    per_line = dl.ingredient_lists(lines, names, recipes, toppings, grain="line").collect()
+    assert len(per_line) == 14
+    assert {r[1] for r in per_line if r[0] == 10} == {
+        "Meatlovers: Bacon, BBQ Sauce, Beef, Cheese, Chicken, Mushrooms, Pepperoni, Salami",
+        "Meatlovers: 2X Bacon, Beef, 2X Cheese, Chicken, Pepperoni, Salami",
+    }
+    usage = as_map(dl.ingredient_usage(lines, trips, recipes, toppings, grain="line"), "topping_name", "n")
+    assert usage["Mushrooms"] == 11 and usage["BBQ Sauce"] == 8
