@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlytics.sources.tables import reuse
+
 
 def sessionize(
     events: DataFrame,
@@ -28,7 +30,7 @@ def sessionize(
     """
     gap_us = gap_seconds * 1_000_000
     points = events.select(key, ts).where(F.col(ts).isNotNull()).distinct()
-    points = points.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+    points = reuse(points.withColumn("_bucket", F.date_trunc(bucket, F.col(ts))))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
     across = Window.partitionBy(key).orderBy("_bucket")
 

@@ -111,3 +111,14 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def dataset_key(data_dir: str) -> str:
     """A short stable name for a data folder, so state kept for one input is never reused for another."""
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` for reuse with a reliable checkpoint in the shared checkpoint folder.
+
+    Used for intermediate results that a job reads several times: it is computed once, its
+    lineage is cut (a lost executor re-reads the checkpoint instead of replaying the scan and
+    shuffles behind it), and later plans start from the written files.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from bizlytics.functions.numbers import rounded_ratio, truncated_ratio
 from bizlytics.operators.lookup import small_lookup
 from bizlytics.operators.ranking import with_total
+from bizlytics.sources.tables import reuse
 
 C, P, D = "customer_id", "plan_id", "start_date"
 TRIAL, CHURN = 0, 4
@@ -287,17 +288,17 @@ def plan_transitions(subs: DataFrame, plans: DataFrame) -> DataFrame:
     return median.select(*key, F.col("moves").cast("bigint"), "median_days")
 
 
-def _month_states(subs: DataFrame, plans: DataFrame) -> DataFrame:
+def _month_states(valid: DataFrame) -> DataFrame:
     """Per customer and month with an event: the plan held at that month's end and the next such month."""
-    ev = valid_events(subs, plans).withColumn("_m", F.trunc(D, "month"))
+    ev = valid.withColumn("_m", F.trunc(D, "month"))
     last = ev.groupBy(C, "_m").agg(F.max(F.struct(D, P)).alias("_s"))
     w = Window.partitionBy(C).orderBy("_m")
     return last.select(C, "_m", F.col("_s.plan_id").alias(P), F.lead("_m").over(w).alias("_next"))
 
 
-def _month_calendar(subs: DataFrame, plans: DataFrame) -> DataFrame:
+def _month_calendar(valid: DataFrame) -> DataFrame:
     """Every month (first day) from the earliest to the latest valid event -> _m."""
-    bounds = valid_events(subs, plans).agg(
+    bounds = valid.agg(
         F.trunc(F.min(D), "month").alias("_lo"), F.trunc(F.max(D), "month").alias("_hi")
     )
     return bounds.where(F.col("_lo").isNotNull()).select(
@@ -312,14 +313,15 @@ def monthly_status(subs: DataFrame, plans: DataFrame) -> DataFrame:
     -1 after its last; running sums of those changes give the month-end counts.
     -> month_end, trial_customers, paying_customers, churned_customers.
     """
-    states = _month_states(subs, plans)
+    valid = reuse(valid_events(subs, plans))
+    states = _month_states(valid)
     cats = {"t": F.col(P) == TRIAL, "p": F.col(P).isin(*PAYING), "c": F.col(P) == CHURN}
     starts = states.select(F.col("_m").alias("_at"), *[F.when(cond, 1).otherwise(0).alias(k) for k, cond in cats.items()])
     ends = states.where(F.col("_next").isNotNull()).select(
         F.col("_next").alias("_at"), *[F.when(cond, -1).otherwise(0).alias(k) for k, cond in cats.items()]
     )
     deltas = starts.unionByName(ends).groupBy("_at").agg(*[F.sum(k).alias(k) for k in cats])
-    cal = _month_calendar(subs, plans).join(deltas, F.col("_m") == F.col("_at"), "left")
+    cal = _month_calendar(valid).join(deltas, F.col("_m") == F.col("_at"), "left")
     run = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
     return cal.select(
         F.last_day("_m").alias("month_end"),
@@ -334,9 +336,9 @@ def trial_cohort_retention(subs: DataFrame, plans: DataFrame) -> DataFrame:
 
     -> cohort_month, months_since, cohort_size, active, active_share.
     """
-    valid = valid_events(subs, plans)
+    valid = reuse(valid_events(subs, plans))
     cohorts = valid.where(F.col(P) == TRIAL).groupBy(C).agg(F.trunc(F.min(D), "month").alias("_cohort"))
-    states = _month_states(subs, plans).join(cohorts, C)
+    states = _month_states(valid).join(cohorts, C)
     active = F.col(P).isin(TRIAL, *PAYING)
     overlap = active & (F.col("_next").isNull() | (F.col("_next") > F.col("_cohort")))
     plus = states.where(overlap).select("_cohort", F.greatest("_m", "_cohort").alias("_at"), F.lit(1).alias("_d"))

@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bizlytics.sources.tables import reuse
 from bizlytics.subscriptions.analyses import CHURN, TRIAL, valid_events
 
 FEATURES = ["events", "tenure_days", "started_with_trial", "changes", "last_plan_vec", "first_month"]
@@ -25,7 +26,7 @@ def churn_features(subs: DataFrame, plans: DataFrame) -> DataFrame:
 
     -> customer_id, churned (0/1), events, tenure_days, started_with_trial, changes, last_plan, first_month.
     """
-    ev = valid_events(subs, plans)
+    ev = reuse(valid_events(subs, plans))
     first_churn = ev.where(F.col("plan_id") == CHURN).groupBy("customer_id").agg(F.min("start_date").alias("_churned_on"))
     hist = ev.join(first_churn, "customer_id", "left")
     before = hist.where(F.col("_churned_on").isNull() | (F.col("start_date") < F.col("_churned_on")))
