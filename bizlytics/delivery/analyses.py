@@ -478,20 +478,39 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame, n: int = 1, min_count:
     return top.select("topping_name")
 
 
+def _modifier_counts(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Lines collapsed to (keys, kind, topping_id) counts.
+
+    ``kind`` is 'x' for an extra piece, 'e' for an exclusion piece and NULL for a line's own
+    row; ``_lines`` counts lines (each line adds 1 in exactly one of its rows) and ``_n``
+    counts pieces.  Both aggregations combine map-side, so a key holding a large share of
+    the lines never reaches one task as raw rows.
+    """
+    mods = F.concat(
+        F.transform(id_pieces("extras"), lambda t: F.struct(F.lit("x").alias("kind"), t.alias("topping_id"))),
+        F.transform(id_pieces("exclusions"), lambda t: F.struct(F.lit("e").alias("kind"), t.alias("topping_id"))),
+    )
+    rows = lines.select(*keys, F.posexplode_outer(mods).alias("_pos", "_m"))
+    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    return rows.groupBy(*keys, F.col("_m.kind").alias("kind"), F.col("_m.topping_id").alias("topping_id")).agg(
+        F.count_if(first).alias("_lines"), F.count(F.col("_m")).alias("_n")
+    )
+
+
 def _pooled(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Modifiers pooled per (order_id, pizza_id): line count, exclusion set and extras with repeats.
+    """Modifiers pooled per (order_id, pizza_id): line count, exclusion set and extra counts.
 
-    Lines are partitioned by order_id once; every later aggregation keyed by order_id and
-    more columns reuses that partitioning without another shuffle.
+    -> keys, _lines, _excl (distinct excluded ids), _extras (array of struct(topping_id, n)).
+    The lists per group are bounded by the number of distinct topping ids, not by lines.
     """
-    return (
-        lines.repartition(O)
-        .groupBy(O, "pizza_id", *extra_keys)
-        .agg(
-            F.count(F.lit(1)).alias("_lines"),
-            F.array_distinct(F.flatten(F.collect_list(id_pieces("exclusions")))).alias("_excl"),
-            F.flatten(F.collect_list(id_pieces("extras"))).alias("_extras"),
-        )
+    keys = (O, "pizza_id", *extra_keys)
+    counts = _modifier_counts(lines, keys)
+    return counts.groupBy(*keys).agg(
+        F.sum("_lines").alias("_lines"),
+        F.collect_set(F.when(F.col("kind") == "e", F.col("topping_id"))).alias("_excl"),
+        F.collect_list(
+            F.when(F.col("kind") == "x", F.struct(F.col("topping_id").alias("topping_id"), F.col("_n").alias("n")))
+        ).alias("_extras"),
     )
 
 
@@ -516,25 +535,19 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame, grain:
             ).alias("order_item"),
         )
     known = lines.join(small_lookup(names.select("pizza_id")), "pizza_id")
-    mods = F.concat(
-        F.transform(id_pieces("extras"), lambda t: F.struct(F.lit("extra").alias("kind"), t.alias("topping_id"))),
-        F.transform(id_pieces("exclusions"), lambda t: F.struct(F.lit("excl").alias("kind"), t.alias("topping_id"))),
-    )
-    exploded = known.repartition(O).select(O, "pizza_id", F.explode_outer(mods).alias("_m"))
-    named = exploded.select(O, "pizza_id", "_m.kind", "_m.topping_id").join(
-        small_lookup(toppings), "topping_id", "left"
-    )
-    key = _name_key(F.col("topping_name"))
-    grouped = named.groupBy(O, "pizza_id").agg(
-        F.collect_list(F.when((F.col("kind") == "extra") & F.col("topping_name").isNotNull(), key)).alias("_x"),
-        F.collect_set(F.when((F.col("kind") == "excl") & F.col("topping_name").isNotNull(), key)).alias("_e"),
-    )
+    counts = _modifier_counts(known, (O, "pizza_id")).join(small_lookup(toppings), "topping_id", "left")
+    named = F.col("topping_name").isNotNull()
+    entry = F.struct(F.lower("topping_name").alias("low"), F.col("topping_name").alias("name"), F.col("_n").alias("n"))
+    grouped = counts.groupBy(O, "pizza_id").agg(
+        F.collect_list(F.when((F.col("kind") == "x") & named, entry)).alias("_x"),
+        F.collect_set(F.when((F.col("kind") == "e") & named, _name_key(F.col("topping_name")))).alias("_e"),
+    )
+    extras = F.flatten(F.transform(F.sort_array("_x"), lambda s: F.array_repeat(s["name"], s["n"].cast("int"))))
     labelled = grouped.join(small_lookup(names), "pizza_id").select(
         O,
         F.concat(
             F.col("pizza_name"),
-            F.when(F.size("_x") > 0, F.concat(F.lit(" - Extra "), F.array_join(_sorted_names(F.col("_x")), ", ")))
-            .otherwise(F.lit("")),
+            F.when(F.size("_x") > 0, F.concat(F.lit(" - Extra "), F.array_join(extras, ", "))).otherwise(F.lit("")),
             F.when(F.size("_e") > 0, F.concat(F.lit(" - Exclude "), F.array_join(_sorted_names(F.col("_e")), ", ")))
             .otherwise(F.lit("")),
         ).alias("order_item"),
@@ -556,7 +569,9 @@ def _bag(pooled: DataFrame, recipes: DataFrame, weight: str | None = None, carry
         ),
         lambda t: F.struct(t.alias("topping_id"), (F.col("_lines") * w).alias("n")),
     )
-    extra_part = F.transform(F.col("_extras"), lambda t: F.struct(t.alias("topping_id"), w.cast("bigint").alias("n")))
+    extra_part = F.transform(
+        F.col("_extras"), lambda e: F.struct(e["topping_id"].alias("topping_id"), (e["n"] * w).cast("bigint").alias("n"))
+    )
     explode = F.explode_outer if keep_empty else F.explode
     entries = with_recipe.select(O, "pizza_id", *carry, explode(F.concat(recipe_part, extra_part)).alias("_e"))
     return entries.select(O, "pizza_id", *carry, "_e.topping_id", "_e.n")
@@ -612,38 +627,19 @@ def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, top
 def ingredient_usage(lines: DataFrame, trips: DataFrame, recipes: DataFrame, toppings: DataFrame, grain: str = "order") -> DataFrame:
     """Ingredient entries over delivered orders, once per delivered trip row -> topping_name, n.
 
-    With k delivered trip rows of an order and L lines of a pizza in it, the count of a
-    topping t is the sum of k * L * (times t is in the recipe) over all (order, pizza), minus
-    the same for t among the pizza's pooled exclusions, plus k per pooled extra piece.  Each
-    term is a plain aggregate (no lists are collected); L comes from a window over the
-    order's own lines, which the join already placed in one partition.
-    ``grain='line'`` applies each line's own exclusions and extras instead of pooling them.
+    Lines are first pooled per (order, pizza) into a line count, the set of excluded ids and
+    per-id extra counts (map-side combined, bounded by distinct ids), then meet the order's
+    delivered trip count; each pooled group expands to at most recipe-length plus distinct
+    extra ids entries.  ``grain='line'`` applies each line's own exclusions and extras instead.
     """
     delivered = lines.join(delivered_counts(trips), O)
     if grain == "line":
         entries = _line_bag(delivered, recipes).select("k", F.explode("_bag").alias("topping_id"))
         named = entries.join(small_lookup(toppings), "topping_id")
         return named.groupBy("topping_name").agg(F.sum("k").cast("bigint").alias("n"))
-    per_recipe = recipe_ids(recipes).select("pizza_id", F.explode("topping_ids").alias("topping_id"))
-    recipe_counts = small_lookup(per_recipe.groupBy("pizza_id", "topping_id").agg(F.count(F.lit(1)).alias("_times")))
-    weighted = delivered.withColumn("_kl", F.col("k") * F.count(F.lit(1)).over(Window.partitionBy(O, "pizza_id")))
-
-    all_recipe = (
-        weighted.groupBy("pizza_id").agg(F.sum("k").alias("_w"))
-        .join(recipe_counts, "pizza_id")
-        .select("topping_id", (F.col("_w") * F.col("_times")).alias("n"))
-    )
-    excluded = (
-        weighted.select(O, "pizza_id", "_kl", F.explode(F.array_distinct(id_pieces("exclusions"))).alias("topping_id"))
-        .groupBy(O, "pizza_id", "topping_id").agg(F.first("_kl").alias("_kl"))
-        .join(recipe_counts, ["pizza_id", "topping_id"])
-        .select("topping_id", (-F.col("_kl") * F.col("_times")).alias("n"))
-    )
-    extras = delivered.select(F.explode(id_pieces("extras")).alias("topping_id"), F.col("k").alias("n"))
-    entries = all_recipe.unionByName(excluded).unionByName(extras)
-    named = entries.join(small_lookup(toppings), "topping_id")
-    totals = named.groupBy("topping_name").agg(F.sum("n").cast("bigint").alias("n"))
-    return totals.where(F.col("n") > 0)
+    pooled = _pooled(lines).join(delivered_counts(trips), O)
+    named = _bag(pooled, recipes, weight="k").join(small_lookup(toppings), "topping_id")
+    return named.groupBy("topping_name").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 # ---------------------------------------------------------------------------------------

@@ -224,9 +224,7 @@ def trips_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         target,
         good,
         keys=["order_id"],
-        order=[F.col("pickup_time").desc_nulls_last(), F.col("runner_id").desc_nulls_last(),
-               F.col("delivered").desc(), F.col("distance_km").desc_nulls_last(),
-               F.col("duration_min").desc_nulls_last(), F.col("cancellation").desc_nulls_last()],
+        prefer=["pickup_time", "runner_id", "delivered", "distance_km", "duration_min", "cancellation"],
     )
 
 

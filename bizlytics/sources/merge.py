@@ -3,15 +3,15 @@
 The merged table is written to a new version folder and a small pointer file names the
 current version, so readers never see a half-written table and a failed run leaves the
 previous version in place.  Rows of the batch replace table rows with the same key; keys
-new to the table are inserted; a key repeated within the batch keeps its first row in the
-given order.
+new to the table are inserted; a key repeated within the batch keeps the row with the
+largest preference values.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
@@ -36,17 +36,20 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(f"{table_dir}/{version}")
 
 
-def latest_per_key(batch: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the first in ``order`` (the window runs per key over batch rows)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def latest_per_key(batch: DataFrame, keys: list[str], prefer: list[str]) -> DataFrame:
+    """One row per key: the row with the largest ``prefer`` values (compared in order, NULL lowest).
 
+    A max over a struct, so Spark combines it map-side and a key with many rows never sits
+    in one task as raw rows.
+    """
+    others = [c for c in batch.columns if c not in keys and c not in prefer]
+    best = batch.groupBy(*keys).agg(F.max(F.struct(*prefer, *others)).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in prefer + others]).select(*batch.columns)
 
-def merge_by_key(
-    spark: SparkSession, table_dir: str, batch: DataFrame, keys: list[str], order: list[Column]
-) -> DataFrame:
+
+def merge_by_key(spark: SparkSession, table_dir: str, batch: DataFrame, keys: list[str], prefer: list[str]) -> DataFrame:
     """Upsert ``batch`` into the table at ``table_dir`` and return the new current version."""
-    updates = latest_per_key(batch, keys, order)
+    updates = latest_per_key(batch, keys, prefer)
     current = read_current(spark, table_dir)
     if current is None:
         merged = updates

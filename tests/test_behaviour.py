@@ -139,12 +139,12 @@ def test_merge_updates_and_inserts(spark):
     target = tempfile.mkdtemp(prefix="merge-")
     schema = "order_id bigint, runner_id bigint, note string"
     first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], schema)
-    merge_by_key(spark, target, first, ["order_id"], [F.col("runner_id").desc()])
+    merge_by_key(spark, target, first, ["order_id"], ["runner_id"])
     # Made-up second batch: order 2 changes runner, order 3 is new, order 3 is sent twice.
     second = spark.createDataFrame([(2, 5, "b2"), (3, 1, "c"), (3, 2, "c2")], schema)
-    merged = merge_by_key(spark, target, second, ["order_id"], [F.col("runner_id").desc()])
+    merged = merge_by_key(spark, target, second, ["order_id"], ["runner_id"])
     assert sorted(tuple(r) for r in merged.collect()) == [(1, 1, "a"), (2, 5, "b2"), (3, 2, "c2")]
-    again = merge_by_key(spark, target, second, ["order_id"], [F.col("runner_id").desc()])
+    again = merge_by_key(spark, target, second, ["order_id"], ["runner_id"])
     assert sorted(tuple(r) for r in again.collect()) == [(1, 1, "a"), (2, 5, "b2"), (3, 2, "c2")]
 
 
