@@ -120,4 +120,5 @@ JOBS: dict[str, Job] = {
     "delivery_hourly_stream": streaming.hourly_orders,
     "delivery_trips_stream_clean": streaming.trips_clean,
     "subs_current_plan_stream": streaming.current_plans,
+    "delivery_customer_sessions_stream": streaming.customer_sessions,
 }

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizlytics.functions.dates import week_monday, weekday_sunday_zero
@@ -478,25 +478,34 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame, n: int = 1, min_count:
     return top.select("topping_name")
 
 
+EXTRA, EXCLUSION = 1, 0
+
+
 def _modifier_counts(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Lines collapsed to (keys, kind, topping_id) counts.
+    """Modifier pieces of the lines that have any, counted per (keys, kind, topping_id).
 
-    ``kind`` is 'x' for an extra piece, 'e' for an exclusion piece and NULL for a line's own
-    row; ``_lines`` counts lines (each line adds 1 in exactly one of its rows) and ``_n``
-    counts pieces.  Both aggregations combine map-side, so a key holding a large share of
-    the lines never reaches one task as raw rows.
+    ``kind`` is EXTRA or EXCLUSION and ``_n`` the number of pieces.  Lines without
+    modifiers are not exploded at all, and the count combines map-side, so a key holding a
+    large share of the lines never reaches one task as raw rows.
     """
     mods = F.concat(
-        F.transform(id_pieces("extras"), lambda t: F.struct(F.lit("x").alias("kind"), t.alias("topping_id"))),
-        F.transform(id_pieces("exclusions"), lambda t: F.struct(F.lit("e").alias("kind"), t.alias("topping_id"))),
+        F.transform(id_pieces("extras"), lambda t: F.struct(F.lit(EXTRA).alias("kind"), t.alias("topping_id"))),
+        F.transform(id_pieces("exclusions"), lambda t: F.struct(F.lit(EXCLUSION).alias("kind"), t.alias("topping_id"))),
     )
-    rows = lines.select(*keys, F.posexplode_outer(mods).alias("_pos", "_m"))
-    first = F.col("_pos").isNull() | (F.col("_pos") == 0)
+    modified = lines.where(is_present("extras") | is_present("exclusions"))
+    rows = modified.select(*keys, F.explode(mods).alias("_m"))
     return rows.groupBy(*keys, F.col("_m.kind").alias("kind"), F.col("_m.topping_id").alias("topping_id")).agg(
-        F.count_if(first).alias("_lines"), F.count(F.col("_m")).alias("_n")
+        F.count(F.lit(1)).alias("_n")
     )
 
 
+def _null_safe_left(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Left join on ``keys`` where NULL matches NULL; the right side's key columns are dropped."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    joined = left.join(renamed, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys], "left")
+    return joined.drop(*[f"_r_{k}" for k in keys])
+
+
 def _pooled(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Modifiers pooled per (order_id, pizza_id): line count, exclusion set and extra counts.
 
@@ -504,14 +513,20 @@ def _pooled(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     The lists per group are bounded by the number of distinct topping ids, not by lines.
     """
     keys = (O, "pizza_id", *extra_keys)
-    counts = _modifier_counts(lines, keys)
-    return counts.groupBy(*keys).agg(
-        F.sum("_lines").alias("_lines"),
-        F.collect_set(F.when(F.col("kind") == "e", F.col("topping_id"))).alias("_excl"),
+    line_counts = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
+    modified = _modifier_counts(lines, keys).groupBy(*keys).agg(
+        F.collect_set(F.when(F.col("kind") == EXCLUSION, F.col("topping_id"))).alias("_excl"),
         F.collect_list(
-            F.when(F.col("kind") == "x", F.struct(F.col("topping_id").alias("topping_id"), F.col("_n").alias("n")))
+            F.when(F.col("kind") == EXTRA, F.struct(F.col("topping_id").alias("topping_id"), F.col("_n").alias("n")))
         ).alias("_extras"),
     )
+    pooled = _null_safe_left(line_counts, modified, keys)
+    return pooled.select(
+        *keys,
+        "_lines",
+        F.coalesce(F.col("_excl"), F.array().cast("array<bigint>")).alias("_excl"),
+        F.coalesce(F.col("_extras"), F.array().cast("array<struct<topping_id:bigint,n:bigint>>")).alias("_extras"),
+    )
 
 
 def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame, grain: str = "order") -> DataFrame:
@@ -535,12 +550,17 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame, grain:
             ).alias("order_item"),
         )
     known = lines.join(small_lookup(names.select("pizza_id")), "pizza_id")
-    counts = _modifier_counts(known, (O, "pizza_id")).join(small_lookup(toppings), "topping_id", "left")
-    named = F.col("topping_name").isNotNull()
+    keys = (O, "pizza_id")
+    counts = _modifier_counts(known, keys).join(small_lookup(toppings), "topping_id")
     entry = F.struct(F.lower("topping_name").alias("low"), F.col("topping_name").alias("name"), F.col("_n").alias("n"))
-    grouped = counts.groupBy(O, "pizza_id").agg(
-        F.collect_list(F.when((F.col("kind") == "x") & named, entry)).alias("_x"),
-        F.collect_set(F.when((F.col("kind") == "e") & named, _name_key(F.col("topping_name")))).alias("_e"),
+    named = counts.groupBy(*keys).agg(
+        F.collect_list(F.when(F.col("kind") == EXTRA, entry)).alias("_x"),
+        F.collect_set(F.when(F.col("kind") == EXCLUSION, _name_key(F.col("topping_name")))).alias("_e"),
+    )
+    grouped = known.select(*keys).distinct().join(named, list(keys), "left").select(
+        *keys,
+        F.coalesce(F.col("_x"), F.array().cast(named.schema["_x"].dataType)).alias("_x"),
+        F.coalesce(F.col("_e"), F.array().cast(named.schema["_e"].dataType)).alias("_e"),
     )
     extras = F.flatten(F.transform(F.sort_array("_x"), lambda s: F.array_repeat(s["name"], s["n"].cast("int"))))
     labelled = grouped.join(small_lookup(names), "pizza_id").select(

@@ -13,6 +13,9 @@ dropped: no watermark discards data, so every row counts however late it arrives
   recomputes only the hours it touched.
 * ``trips_clean`` - typed courier trips and quarantined rows, exact repeats written once
   across micro-batches.
+* ``customer_sessions`` - order sessions per customer; each micro-batch recomputes the
+  sessions of the customers it touched from their stored (time, order) contributions, so a
+  late order that bridges two sessions merges them.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 
 from bizlytics.delivery.analyses import TRIP_COLUMNS, split_trips, typed_trips
 from bizlytics.operators.lookup import small_lookup
+from bizlytics.operators.sequences import sessionize
 from bizlytics.sources.tables import dataset_key, read_table, work_dir
 from bizlytics.streaming.incremental import BATCH, read_latest, run_to_completion, stream_table, write_batch, written_before
 
@@ -143,3 +147,44 @@ def trips_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     run_to_completion(raw, process, checkpoint)
     return spark.read.parquet(typed_path).select(*TRIP_COLUMNS)
+
+
+def customer_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    gap_minutes: int = 30,
+) -> DataFrame:
+    """Order sessions per customer kept current as lines arrive.
+
+    -> customer_id, session_start, session_end, orders, pizzas.
+    """
+    output, checkpoint = _folders(spark, "customer_sessions", data_dir, out_dir)
+    contributions = os.path.join(output, "contributions")
+    sessions_path = os.path.join(output, "sessions")
+    lines = stream_table(spark, data_dir, "customer_orders", max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parts = (
+            batch.where(F.col("order_time").isNotNull())
+            .groupBy("customer_id", "order_time", "order_id")
+            .agg(F.count("pizza_id").alias("pizzas"))
+        )
+        write_batch(parts, contributions, batch_id)
+        touched = parts.select("customer_id").distinct()
+        history = spark.read.parquet(contributions).where(F.col(BATCH) <= batch_id).join(touched, "customer_id", "left_semi")
+        starts = sessionize(history, "customer_id", "order_time", gap_minutes * 60)
+        tagged = history.join(starts, ["customer_id", "order_time"])
+        fresh = tagged.groupBy("customer_id", "session_start").agg(
+            F.max("order_time").alias("session_end"),
+            F.count_distinct("order_id").alias("orders"),
+            F.sum("pizzas").cast("bigint").alias("pizzas"),
+        )
+        write_batch(fresh, sessions_path, batch_id)
+
+    run_to_completion(lines, process, checkpoint)
+    written = spark.read.parquet(sessions_path)
+    latest = written.groupBy("customer_id").agg(F.max(BATCH).alias(BATCH))
+    current = written.join(latest, ["customer_id", BATCH])
+    return current.select("customer_id", "session_start", "session_end", "orders", "pizzas")

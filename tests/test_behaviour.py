@@ -206,6 +206,7 @@ STREAMS = [
     ("delivery_hourly_stream", streaming.hourly_orders, "customer_orders", [], "delivery/hourly_stream.sql"),
     ("delivery_trips_stream_clean", streaming.trips_clean, "runner_orders", [], "delivery/trips_stream_clean.sql"),
     ("subs_current_plan_stream", streaming.current_plans, "subscriptions", ["plans"], "subscriptions/current_plan_stream.sql"),
+    ("delivery_customer_sessions_stream", streaming.customer_sessions, "customer_orders", [], "delivery/customer_sessions_stream.sql"),
 ]
 
 
