@@ -45,3 +45,9 @@ def week_monday(c: Column | str) -> Column:
 
 def month_start(c: Column | str) -> Column:
     return F.trunc(col_of(c), "month")
+
+
+def hour_start(c: Column | str) -> Column:
+    """The start of the hour of a timestamp_ntz, as timestamp_ntz, independent of the session time zone."""
+    t = col_of(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

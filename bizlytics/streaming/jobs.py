@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.delivery.analyses import TRIP_COLUMNS, split_trips, typed_trips
+from bizlytics.functions.dates import hour_start
 from bizlytics.operators.lookup import small_lookup
 from bizlytics.operators.sequences import sessionize
 from bizlytics.sources.tables import dataset_key, read_table, work_dir
@@ -96,7 +97,7 @@ def hourly_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     def process(batch: DataFrame, batch_id: int) -> None:
         hourly = batch.where(F.col("order_time").isNotNull()).withColumn(
-            "window_start", F.date_trunc("HOUR", "order_time")
+            "window_start", hour_start("order_time")
         )
         parts = hourly.groupBy("window_start", "order_id").agg(
             F.count(F.lit(1)).alias("lines"), F.count("pizza_id").alias("pizzas")
