@@ -116,6 +116,7 @@ JOBS: dict[str, Job] = {
     "weekly_yearly_impact_balanced": weekly.yearly_impact_balanced,
     "weekly_impact_by_dimension": weekly.impact_by_dimension,
     "weekly_sales_forecast": weekly.sales_forecast,
+    "weekly_region_weekly_growth": weekly.region_weekly_growth,
     "loyalty_daily_spend_stream": streaming.daily_spend,
     "delivery_hourly_stream": streaming.hourly_orders,
     "delivery_trips_stream_clean": streaming.trips_clean,

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bizlytics.functions.dates import day_first_date, padded_weekday
 from bizlytics.functions.numbers import rounded_ratio, truncated_ratio
@@ -294,6 +295,38 @@ def impact_by_dimension(rows: DataFrame, baseline=BASELINE, weeks: int = 12, dim
     )
 
 
+def region_weekly_growth(rows: DataFrame) -> DataFrame:
+    """Weekly sales per region and platform against the week before and the same week a year earlier.
+
+    The year-earlier week is the one 52 weeks (364 days) back, so weekdays line up.  Growth is
+    ``100 * (sales - earlier) / earlier`` rounded half away from zero to 2 places, NULL when the
+    earlier week is absent, has no sales or sold 0.  Rows without a readable date are left out.
+    The feed is summed per week first, so the window runs over one row per week and group.
+    -> region, platform, week_date, sales, prev_week_sales, wow_growth_percent,
+    prev_year_sales, yoy_growth_percent.
+    """
+    weekly = rows.where(F.col("week_date").isNotNull()).groupBy("region", "platform", "week_date").agg(
+        F.sum("sales").cast("bigint").alias("sales")
+    )
+    by_day = Window.partitionBy("region", "platform").orderBy(F.unix_date("week_date"))
+
+    def back(days: int) -> Column:
+        return F.max("sales").over(by_day.rangeBetween(-days, -days))
+
+    earlier = weekly.select("*", back(7).alias("prev_week_sales"), back(364).alias("prev_year_sales"))
+    return earlier.select(
+        "region", "platform", "week_date", "sales",
+        "prev_week_sales",
+        _growth("sales", "prev_week_sales").alias("wow_growth_percent"),
+        "prev_year_sales",
+        _growth("sales", "prev_year_sales").alias("yoy_growth_percent"),
+    )
+
+
+def _growth(now: str, before: str) -> Column:
+    return rounded_ratio(F.col(now) - F.col(before), F.col(before), 2, scale=100)
+
+
 def sales_forecast(spark: SparkSession, rows: DataFrame, horizon: int = 4, history_weeks: int = 12) -> DataFrame:
     """Forecast weekly sales per region for the ``horizon`` weeks after the latest week in the feed.
 

@@ -89,3 +89,7 @@ def impact_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.sales_forecast(spark, _rows(spark, data_dir))
+
+
+def region_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.region_weekly_growth(_rows(spark, data_dir))

@@ -1,5 +1,6 @@
 """Jobs whose results have no single SQL statement: approximations, models, merges, restarts."""
 
+import decimal
 import os
 import shutil
 import tempfile
@@ -232,3 +233,35 @@ def test_stream_restarts_without_loss_or_doubles(spark, name, job, table, lookup
     for t in lookups:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
     assert_same(result, con, text)
+
+
+def test_weekly_growth_on_built_rows(spark):
+    # Made-up feed rows: a gap week, a zero-sales week, a NULL region, a repeated row and an unreadable date.
+    schema = "week_date string, region string, platform string, segment string, customer_type string, transactions bigint, sales bigint"
+    rows = [
+        ("6/1/20", "ASIA", "Retail", "C1", "New", 1, 100),
+        ("13/1/20", "ASIA", "Retail", "C1", "New", 1, 150),
+        ("13/1/20", "ASIA", "Retail", "C1", "New", 1, 150),
+        ("20/1/20", "ASIA", "Retail", "F2", "New", 1, 0),
+        ("27/1/20", "ASIA", "Retail", "F2", "New", 1, 50),
+        ("10/2/20", "ASIA", "Retail", "F2", "New", 1, 70),
+        ("4/1/21", "ASIA", "Retail", "C1", "New", 1, 90),
+        ("6/1/20", None, "Retail", "C1", "New", 1, 10),
+        ("13/1/20", None, "Retail", "C1", "New", 1, 11),
+        ("2020-01-13", "ASIA", "Retail", "C1", "New", 1, 999),
+    ]
+    got = {
+        (r.region, str(r.week_date)): (r.sales, r.prev_week_sales, r.wow_growth_percent, r.prev_year_sales, r.yoy_growth_percent)
+        for r in wk.region_weekly_growth(wk.clean(spark.createDataFrame(rows, schema))).collect()
+    }
+    d = decimal.Decimal
+    assert got == {
+        ("ASIA", "2020-01-06"): (100, None, None, None, None),
+        ("ASIA", "2020-01-13"): (300, 100, d("200.00"), None, None),
+        ("ASIA", "2020-01-20"): (0, 300, d("-100.00"), None, None),
+        ("ASIA", "2020-01-27"): (50, 0, None, None, None),
+        ("ASIA", "2020-02-10"): (70, None, None, None, None),
+        ("ASIA", "2021-01-04"): (90, None, None, 100, d("-10.00")),
+        (None, "2020-01-06"): (10, None, None, None, None),
+        (None, "2020-01-13"): (11, 10, d("10.00"), None, None),
+    }
