@@ -56,6 +56,7 @@ JOBS: dict[str, Job] = {
     "delivery_success_rate": delivery.success_rate,
     "delivery_runner_scorecard": delivery.runner_scorecard,
     "delivery_daily_kpis": delivery.daily_kpis,
+    "delivery_customer_value": delivery.customer_value,
     "delivery_daily_customers_approx": delivery.daily_customers,
     "delivery_duration_quantiles_approx": delivery.duration_quantiles,
     "delivery_duration_fit": delivery.duration_fit,

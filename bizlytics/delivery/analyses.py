@@ -369,6 +369,52 @@ def daily_kpis(
     )
 
 
+def customer_value(
+    lines: DataFrame,
+    trips: DataFrame,
+    prices: Mapping[int, int] = {1: 12},
+    default_price: int = 10,
+    extra_fee: int = 1,
+) -> DataFrame:
+    """Per customer, what their delivered orders were worth and how often they came back.
+
+    An order counts once, whatever number of delivered trip rows it has; its lines count once
+    each (repeats included): ``prices`` by pizza id, ``default_price`` for any other non-null
+    id, plus ``extra_fee`` per extra piece.  avg_basket is revenue per delivered order and
+    avg_days_between_orders the span from the first to the last delivered order date divided
+    by the gaps between dated orders (NULL with fewer than two), both to 2 places.  Lines are
+    summed per order before anything is joined, so a customer's or an order's size never
+    reaches a single task.
+    -> customer_id, delivered_orders, delivered_pizzas, revenue, avg_basket, first_order_date,
+    last_order_date, avg_days_between_orders.
+    """
+    price = F.when(F.col("pizza_id").isNotNull(), _price(F.col("pizza_id"), prices, default_price)).otherwise(F.lit(0))
+    line_value = price + F.lit(extra_fee) * F.size(id_pieces("extras"))
+    per_order = lines.groupBy(O, "customer_id").agg(
+        F.count("pizza_id").alias("_pizzas"),
+        F.sum(line_value).alias("_revenue"),
+        F.to_date(F.min("order_time")).alias("_day"),
+    )
+    delivered = delivered_trips(trips).select(O).distinct()
+    orders = per_order.join(delivered, O, "left_semi")
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.sum("_pizzas").cast("bigint").alias("delivered_pizzas"),
+        F.sum("_revenue").cast("bigint").alias("revenue"),
+        F.min("_day").alias("first_order_date"),
+        F.max("_day").alias("last_order_date"),
+        F.count("_day").alias("_dated"),
+    )
+    return per_customer.select(
+        "customer_id", "delivered_orders", "delivered_pizzas", "revenue",
+        rounded_ratio("revenue", "delivered_orders", 2).alias("avg_basket"),
+        "first_order_date", "last_order_date",
+        rounded_ratio(F.datediff("last_order_date", "first_order_date"), F.col("_dated") - 1, 2).alias(
+            "avg_days_between_orders"
+        ),
+    )
+
+
 def daily_customers(lines: DataFrame, relative_error: float | None = None) -> DataFrame:
     """Distinct ordering customers per order date -> order_date, customers.
 

@@ -118,6 +118,10 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.daily_kpis(_lines(spark, data_dir), _trips(spark, data_dir))
 
 
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.customer_value(_lines(spark, data_dir), _trips(spark, data_dir))
+
+
 def daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.daily_customers(_lines(spark, data_dir))
 

@@ -265,3 +265,31 @@ def test_weekly_growth_on_built_rows(spark):
         (None, "2020-01-06"): (10, None, None, None, None),
         (None, "2020-01-13"): (11, 10, d("10.00"), None, None),
     }
+
+
+def test_customer_value_on_built_rows(spark):
+    # Made-up orders: order 1 has two delivered trip rows, order 2 was cancelled, order 3 has
+    # a line without a pizza id but with extras, and customer 8 has one undated order.
+    import datetime as dt
+
+    lines = spark.createDataFrame(
+        [
+            (1, 7, 1, "", "1, 4", dt.datetime(2021, 1, 1, 18)),
+            (1, 7, 2, "null", "null", dt.datetime(2021, 1, 1, 18)),
+            (2, 7, 1, None, None, dt.datetime(2021, 1, 3, 12)),
+            (3, 7, None, None, "5", dt.datetime(2021, 1, 11, 9)),
+            (3, 7, 2, None, "", dt.datetime(2021, 1, 11, 9)),
+            (4, 8, 2, None, None, None),
+        ],
+        "order_id bigint, customer_id bigint, pizza_id bigint, exclusions string, extras string, order_time timestamp",
+    )
+    trips = spark.createDataFrame(
+        [(1, 1, "2021-01-01 18:20:00"), (1, 2, "2021-01-01 18:25:00"), (2, 1, "null"), (3, 1, "2021-01-11 09:30:00"), (4, 2, "x")],
+        "order_id bigint, runner_id bigint, pickup_time string",
+    )
+    got = {r.customer_id: tuple(r)[1:] for r in dl.customer_value(lines, trips).collect()}
+    d = decimal.Decimal
+    assert got == {
+        7: (2, 3, 35, d("17.50"), dt.date(2021, 1, 1), dt.date(2021, 1, 11), d("10.00")),
+        8: (1, 1, 10, d("10.00"), None, None, None),
+    }
