@@ -93,6 +93,7 @@ JOBS: dict[str, Job] = {
     "subs_current_plan_mix": subscriptions.current_plan_mix,
     "subs_plan_transitions": subscriptions.plan_transitions,
     "subs_monthly_status": subscriptions.monthly_status,
+    "subs_revenue_by_month": subscriptions.revenue_by_month,
     "subs_trial_cohort_retention": subscriptions.trial_cohort_retention,
     "subs_plan_steady_state": subscriptions.plan_steady_state,
     "subs_churn_propensity": subscriptions.churn_propensity,

@@ -331,6 +331,88 @@ def monthly_status(subs: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
+def _billing_months(plan_name: Column) -> Column:
+    """Months one payment covers: 12 for a plan named annual, else 1 (the plan list has no period column)."""
+    return F.when(F.lower(plan_name).contains("annual"), F.lit(12)).otherwise(F.lit(1))
+
+
+def revenue_by_month(subs: DataFrame, plans: DataFrame, through=None) -> DataFrame:
+    """Revenue recognised per plan and calendar month from the plan each customer holds each day.
+
+    A customer holds a plan from its start date until their next event (same-day events are
+    ordered by plan id, so the last one holds the day), and the latest plan until ``through``
+    (default: the last day of the month of the latest event).  A month earns
+    ``price * customer_days / (days_in_month * billing_months)``, rounded half away from zero to
+    2 places: monthly plans bill their price per month, annual plans one twelfth of it.  Plans
+    without a price (churn) earn nothing and are left out; trials show their days at 0.
+
+    Each holding stretch adds its exact days to its first and last month and marks the whole
+    months between with +1 and -1, so no customer is expanded month by month; running sums
+    over the plan-by-month calendar then count whole months.  The next event is found within
+    each customer's month and carried over from the customer's next month with events, so a
+    customer with a long history is spread over many tasks.
+    -> month_start, plan_id, plan_name, customer_days, recognised_revenue.
+    """
+    valid = reuse(valid_events(subs, plans))
+    if through is None:
+        latest = valid.agg(F.max(D)).first()[0]
+        if latest is None:
+            return _empty_revenue(subs.sparkSession)
+        through = (dt.date(latest.year, latest.month, 1) + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+    through = _date(through)
+    horizon = F.lit(through + dt.timedelta(days=1))
+    ev = valid.where(F.col(D) <= F.lit(through)).withColumn("_m", F.trunc(D, "month"))
+    next_in_month = F.lead(D).over(Window.partitionBy(C, "_m").orderBy(D, P))
+    firsts = ev.groupBy(C, "_m").agg(F.min(D).alias("_first"))
+    carry = firsts.select(C, "_m", F.lead("_first").over(Window.partitionBy(C).orderBy("_m")).alias("_carry"))
+    stretches = ev.select(C, P, D, "_m", next_in_month.alias("_e")).join(carry, [C, "_m"]).select(
+        P, F.col(D).alias("_s"), F.coalesce("_e", "_carry", horizon).alias("_e")
+    ).where(F.col("_e") > F.col("_s"))
+
+    first_month = F.trunc("_s", "month")
+    last_month = F.trunc(F.date_sub("_e", 1), "month")
+    second_month = F.add_months(first_month, 1)
+
+    def part(at: Column, days: Column, full: int) -> Column:
+        return F.struct(at.alias("_at"), days.cast("bigint").alias("_days"), F.lit(full).cast("bigint").alias("_full"))
+
+    parts = F.when(first_month == last_month, F.array(part(first_month, F.datediff("_e", "_s"), 0))).otherwise(
+        F.array(
+            part(first_month, F.datediff(second_month, "_s"), 0),
+            part(last_month, F.datediff("_e", last_month), 0),
+            part(second_month, F.lit(0), 1),
+            part(last_month, F.lit(0), -1),
+        )
+    )
+    sums = reuse(
+        stretches.select(P, F.inline(parts)).groupBy(P, "_at").agg(F.sum("_days").alias("_days"), F.sum("_full").alias("_full"))
+    )
+    months = sums.groupBy(P).agg(F.min("_at").alias("_lo")).select(
+        P, F.explode(F.sequence("_lo", F.lit(through.replace(day=1)), F.expr("INTERVAL 1 MONTH"))).alias("_m")
+    )
+    running = Window.partitionBy(P).orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
+    dim = F.dayofmonth(F.last_day("_m")).cast("bigint")
+    daily = months.join(sums.withColumnRenamed("_at", "_m"), [P, "_m"], "left").select(
+        P, "_m", F.coalesce("_days", F.lit(0)).alias("_days"), F.coalesce("_full", F.lit(0)).alias("_full")
+    ).select(P, "_m", (F.col("_days") + F.sum("_full").over(running) * dim).alias("customer_days"), dim.alias("_dim"))
+    priced = daily.where(F.col("customer_days") > 0).join(
+        small_lookup(plans.select(P, "plan_name", "price").where(F.col("price").isNotNull())), P
+    )
+    cents = (F.col("price") * 100).cast("bigint")
+    return priced.select(
+        F.col("_m").alias("month_start"), P, "plan_name", F.col("customer_days").cast("bigint").alias("customer_days"),
+        rounded_ratio(cents * F.col("customer_days"), F.col("_dim") * _billing_months(F.col("plan_name")) * 100, 2).alias(
+            "recognised_revenue"
+        ),
+    )
+
+
+def _empty_revenue(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "month_start date, plan_id bigint, plan_name string, customer_days bigint, recognised_revenue decimal(20,2)"
+    )
+
+
 def trial_cohort_retention(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Share of each monthly trial cohort not churned at each later month end.
 

@@ -77,6 +77,10 @@ def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.plan_transitions(*_tables(spark, data_dir))
 
 
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.revenue_by_month(*_tables(spark, data_dir))
+
+
 def monthly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.monthly_status(*_tables(spark, data_dir))
 

@@ -293,3 +293,37 @@ def test_customer_value_on_built_rows(spark):
         7: (2, 3, 35, d("17.50"), dt.date(2021, 1, 1), dt.date(2021, 1, 11), d("10.00")),
         8: (1, 1, 10, d("10.00"), None, None, None),
     }
+
+
+def test_revenue_by_month_on_built_rows(spark):
+    # Made-up events: a repeated row, two events on one day, an unknown plan, a NULL date,
+    # an annual plan ended by churn and two plans left open until the end of the last month.
+    import datetime as dt
+
+    from bizlytics.subscriptions import analyses as sa
+
+    plans = spark.createDataFrame(
+        [(0, "trial", decimal.Decimal("0.00")), (1, "basic monthly", decimal.Decimal("9.30")),
+         (3, "pro annual", decimal.Decimal("120.00")), (4, "churn", None)],
+        "plan_id bigint, plan_name string, price decimal(5,2)",
+    )
+    day = dt.date.fromisoformat
+    subs = spark.createDataFrame(
+        [
+            (1, 0, day("2021-01-30")), (1, 0, day("2021-01-30")), (1, 1, day("2021-02-06")),
+            (1, 3, day("2021-04-16")), (1, 4, day("2021-05-01")),
+            (2, 0, day("2021-03-10")), (2, 1, day("2021-03-10")),
+            (3, 9, day("2021-02-01")), (3, 1, None), (3, 0, day("2021-02-20")),
+        ],
+        "customer_id bigint, plan_id bigint, start_date date",
+    )
+    got = {(str(r.month_start), r.plan_id): (r.customer_days, r.recognised_revenue) for r in sa.revenue_by_month(subs, plans).collect()}
+    d = decimal.Decimal
+    zero = d("0.00")
+    assert got == {
+        ("2021-01-01", 0): (2, zero), ("2021-02-01", 0): (14, zero), ("2021-03-01", 0): (31, zero),
+        ("2021-04-01", 0): (30, zero), ("2021-05-01", 0): (31, zero),
+        ("2021-02-01", 1): (23, d("7.64")), ("2021-03-01", 1): (53, d("15.90")),
+        ("2021-04-01", 1): (45, d("13.95")), ("2021-05-01", 1): (31, d("9.30")),
+        ("2021-04-01", 3): (15, d("5.00")),
+    }
