@@ -94,6 +94,7 @@ JOBS: dict[str, Job] = {
     "subs_plan_transitions": subscriptions.plan_transitions,
     "subs_monthly_status": subscriptions.monthly_status,
     "subs_revenue_by_month": subscriptions.revenue_by_month,
+    "subs_mrr_movements": subscriptions.mrr_movements,
     "subs_trial_cohort_retention": subscriptions.trial_cohort_retention,
     "subs_plan_steady_state": subscriptions.plan_steady_state,
     "subs_churn_propensity": subscriptions.churn_propensity,

@@ -407,6 +407,56 @@ def revenue_by_month(subs: DataFrame, plans: DataFrame, through=None) -> DataFra
     )
 
 
+def mrr_movements(subs: DataFrame, plans: DataFrame) -> DataFrame:
+    """Monthly recurring revenue at each month end and how it moved since the month before.
+
+    A customer's plan at a month end is their latest event up to then (same-day events ordered
+    by plan id).  It brings its price per month (a twelfth of it for annual plans; trials,
+    churn and plans without a price bring 0).  new_mrr comes from customers who paid nothing
+    at the previous month end (new or returning), expansion_mrr and contraction_mrr from paying
+    customers whose amount rose or fell, churned_mrr from customers who stopped paying.  Amounts
+    are summed in twelfths of a cent and rounded half away from zero to 2 places at the end.
+
+    Only months with an event change a customer's amount, so the movements come from one row
+    per customer and month with an event; running sums over the month calendar give the month-
+    end totals.
+    -> month_end, mrr, new_mrr, expansion_mrr, contraction_mrr, churned_mrr, paying_customers.
+    """
+    valid = reuse(valid_events(subs, plans))
+    twelfths = (F.col("price") * 100).cast("bigint") * F.lit(12) / _billing_months(F.col("plan_name"))
+    rates = small_lookup(plans.select(P, twelfths.cast("bigint").alias("_rate")))
+    ends = valid.withColumn("_m", F.trunc(D, "month")).groupBy(C, "_m").agg(F.max(F.struct(D, P)).alias("_s"))
+    held = ends.select(C, "_m", F.col("_s.plan_id").alias(P)).join(rates, P, "left")
+    now = held.select(C, "_m", F.coalesce("_rate", F.lit(0)).cast("bigint").alias("_now"))
+    steps = now.select(
+        "_m", "_now", F.coalesce(F.lag("_now").over(Window.partitionBy(C).orderBy("_m")), F.lit(0)).alias("_was")
+    )
+    now_c, was_c = F.col("_now"), F.col("_was")
+    moved = steps.groupBy("_m").agg(
+        F.sum(now_c - was_c).alias("_net"),
+        F.sum(F.when((was_c == 0) & (now_c > 0), now_c)).alias("_new"),
+        F.sum(F.when((was_c > 0) & (now_c > was_c), now_c - was_c)).alias("_up"),
+        F.sum(F.when((now_c > 0) & (now_c < was_c), was_c - now_c)).alias("_down"),
+        F.sum(F.when((was_c > 0) & (now_c == 0), was_c)).alias("_lost"),
+        F.sum(F.when((was_c == 0) & (now_c > 0), 1).when((was_c > 0) & (now_c == 0), -1).otherwise(0)).alias("_payers"),
+    )
+    cal = _month_calendar(valid).join(moved, "_m", "left")
+    run = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
+
+    def money(c: Column) -> Column:
+        return rounded_ratio(F.coalesce(c, F.lit(0)), F.lit(1200), 2)
+
+    return cal.select(
+        F.last_day("_m").alias("month_end"),
+        money(F.sum(F.coalesce(F.col("_net"), F.lit(0))).over(run)).alias("mrr"),
+        money(F.col("_new")).alias("new_mrr"),
+        money(F.col("_up")).alias("expansion_mrr"),
+        money(F.col("_down")).alias("contraction_mrr"),
+        money(F.col("_lost")).alias("churned_mrr"),
+        F.sum(F.coalesce(F.col("_payers"), F.lit(0))).over(run).cast("bigint").alias("paying_customers"),
+    )
+
+
 def _empty_revenue(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [], "month_start date, plan_id bigint, plan_name string, customer_days bigint, recognised_revenue decimal(20,2)"

@@ -81,6 +81,10 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.revenue_by_month(*_tables(spark, data_dir))
 
 
+def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.mrr_movements(*_tables(spark, data_dir))
+
+
 def monthly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.monthly_status(*_tables(spark, data_dir))
 
