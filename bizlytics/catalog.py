@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "delivery_runner_scorecard": delivery.runner_scorecard,
     "delivery_daily_kpis": delivery.daily_kpis,
     "delivery_customer_value": delivery.customer_value,
+    "delivery_runner_daily": delivery.runner_daily,
     "delivery_daily_customers_approx": delivery.daily_customers,
     "delivery_duration_quantiles_approx": delivery.duration_quantiles,
     "delivery_duration_fit": delivery.duration_fit,

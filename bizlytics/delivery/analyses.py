@@ -344,6 +344,37 @@ def runner_scorecard(runners: DataFrame, trips: DataFrame, seed: int = 42) -> Da
     )
 
 
+def runner_daily(lines: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per runner and order date: trips, deliveries, kilometres and minutes driven, and speed.
+
+    Trips are distinct trip rows dated by their order's earliest order time; trips of orders
+    without a dated line are left out.  km and drive_minutes sum readable distances and
+    durations of delivered trips; avg_speed_kmh is km per hour over the delivered trips with
+    both readable, rounded half away from zero to 2 places (NULL without such minutes).  Order lines are reduced to one
+    date per order before the join.
+    -> runner_id, order_date, trips, delivered, km, drive_minutes, avg_speed_kmh.
+    """
+    dates = lines.where(F.col("order_time").isNotNull()).groupBy(O).agg(F.to_date(F.min("order_time")).alias("order_date"))
+    t = trips.distinct().join(dates, O).withColumn("_delivered", is_delivered("pickup_time"))
+    delivered = F.col("_delivered")
+    cm, minutes = distance_centikm("distance"), duration_minutes("duration")
+    both = delivered & cm.isNotNull() & minutes.isNotNull()
+    per_day = t.groupBy("runner_id", "order_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(delivered).alias("delivered"),
+        F.sum(F.when(delivered, cm)).alias("_cm"),
+        F.sum(F.when(delivered, minutes)).alias("drive_minutes"),
+        F.sum(F.when(both, cm)).alias("_cm_timed"),
+        F.sum(F.when(both, minutes)).alias("_timed"),
+    )
+    return per_day.select(
+        "runner_id", "order_date", "trips", F.col("delivered").cast("bigint").alias("delivered"),
+        (F.col("_cm").cast("decimal(22,0)") / 100).cast("decimal(20,2)").alias("km"),
+        F.col("drive_minutes").cast("bigint").alias("drive_minutes"),
+        F.when(F.col("_timed") > 0, rounded_ratio("_cm_timed", F.col("_timed") * 100, 2, scale=60)).alias("avg_speed_kmh"),
+    )
+
+
 def daily_kpis(
     lines: DataFrame, trips: DataFrame, prices: Mapping[int, int] = {1: 12}, default_price: int = 10
 ) -> DataFrame:

@@ -122,6 +122,10 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.customer_value(_lines(spark, data_dir), _trips(spark, data_dir))
 
 
+def runner_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.runner_daily(_lines(spark, data_dir), _trips(spark, data_dir))
+
+
 def daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.daily_customers(_lines(spark, data_dir))
 
