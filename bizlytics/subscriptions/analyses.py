@@ -423,8 +423,8 @@ def mrr_movements(subs: DataFrame, plans: DataFrame) -> DataFrame:
     -> month_end, mrr, new_mrr, expansion_mrr, contraction_mrr, churned_mrr, paying_customers.
     """
     valid = reuse(valid_events(subs, plans))
-    twelfths = (F.col("price") * 100).cast("bigint") * F.lit(12) / _billing_months(F.col("plan_name"))
-    rates = small_lookup(plans.select(P, twelfths.cast("bigint").alias("_rate")))
+    twelfths = (F.col("price") * 100).cast("bigint") * (F.lit(12) / _billing_months(F.col("plan_name"))).cast("bigint")
+    rates = small_lookup(plans.select(P, twelfths.alias("_rate")))
     ends = valid.withColumn("_m", F.trunc(D, "month")).groupBy(C, "_m").agg(F.max(F.struct(D, P)).alias("_s"))
     held = ends.select(C, "_m", F.col("_s.plan_id").alias(P)).join(rates, P, "left")
     now = held.select(C, "_m", F.coalesce("_rate", F.lit(0)).cast("bigint").alias("_now"))
