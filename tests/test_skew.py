@@ -1,8 +1,8 @@
 """Results stay right when one key holds about a third of a table's rows.
 
 The input is the small odd copy of the tables with made-up extra rows: one restaurant
-customer, one delivery customer and order, one group of repeated courier rows and one
-subscriber are inflated until each holds roughly a third of its table.
+customer, one delivery customer and order, one group of repeated courier rows, one
+subscriber and one sales region are inflated until each holds roughly a third of its table.
 """
 
 import os
@@ -44,6 +44,7 @@ def skewed():
     rewrite("customer_orders", "order_id", lambda t: t["order_id"][0].as_py())
     rewrite("runner_orders", "order_id", lambda t: t["order_id"][1].as_py())
     rewrite("subscriptions", "customer_id", lambda t: t["customer_id"][0].as_py())
+    rewrite("weekly_sales", "region", lambda t: t["region"][0].as_py())
     return dst
 
 
