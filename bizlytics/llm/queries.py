@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlytics.llm import languages, near_duplicates, packing, quality, toxicity, urls
+from bizlytics.llm import languages, near_duplicates, packing, quality, substrings, suffixes, toxicity, urls
 from bizlytics.sources.tables import table_path
 
 
@@ -78,3 +78,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document, named by its smallest member."""
     return near_duplicates.classes(read(spark, data_dir, "documents"))
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 20-word sequences that start earlier in the corpus."""
+    return substrings.kept_words(substrings.remove_repeats(read(spark, data_dir, "documents")))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier document holds."""
+    found = suffixes.remove_repeats(read(spark, data_dir, "documents"))
+    removed = F.aggregate(F.arrays_zip("starts", "ends"), F.lit(0).cast("long"), lambda n, x: n + x["ends"] - x["starts"])
+    return found.select(
+        "doc_id",
+        F.octet_length("_text").cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
