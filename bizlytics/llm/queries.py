@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlytics.llm import languages, near_duplicates, packing, quality, substrings, suffixes, toxicity, urls
+from bizlytics.llm import contamination, languages, licenses, near_duplicates, packing, quality, substrings, suffixes, toxicity, urls
 from bizlytics.sources.tables import table_path
 
 
@@ -96,3 +96,14 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph of the documents that is a licence notice, with its family."""
+    docs = read(spark, data_dir, "documents")
+    return licenses.scan(docs, *licenses.fit(docs))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, question and answer."""
+    return contamination.find(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

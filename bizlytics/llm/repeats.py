@@ -28,6 +28,9 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from bizlytics.llm.arrow import Rolling, Texts, byte_keys, rows_of, slices, word_keys, words
 
 
+FINER = 4  # buckets of passages for each block: passages take more room than texts
+
+
 class Passages(NamedTuple):
     """Passages of one bucket: the document and place of their anchors, and their symbols.
 
@@ -176,6 +179,7 @@ def mark(
             at, bucket = at[again], bucket[again]
             if not len(at):
                 continue
+            bucket = _bucket(hashes[again], parts * FINER)
             if splitters is not None:
                 bucket = np.searchsorted(splitters, _first_eight(t.data, at), "right")
             row = rows_of(at, u.bounds)
@@ -196,9 +200,9 @@ def mark(
         twin_of = np.arange(len(order))
         twin_of[order] = owner
         columns: dict[str, list] = {c: [] for c in PASSAGE_COLUMNS}
-        for b in np.unique(bucket).tolist():
-            own = np.flatnonzero((bucket == b) & sent)
-            rest = np.flatnonzero((bucket == b) & ~sent)
+        by_bucket = np.argsort(bucket, kind="stable")
+        for members in np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1):
+            b, own, rest = int(bucket[members[0]]), members[sent[members]], members[~sent[members]]
             values = (
                 table["_block"][0].as_py(), b, _press(docs_[own]), _press(starts[own]), _press(places[own]), _zip(left[own].astype(np.uint8).tobytes()), _zip(right[own].astype(np.uint8).tobytes()),
                 _zip(np.fromiter(map(len, texts[own]), np.uint32, len(own)).tobytes()), _zip(b"".join(texts[own])),
@@ -301,7 +305,8 @@ def sample_splitters(docs: DataFrame, width: int, lead: int, text: str = "text",
 
     picked = docs.where(F.pmod(F.xxhash64(F.lit(1), F.col(key)), F.lit(1 << 30)) < int(share * (1 << 30)) + 1).select(key, text)
     found = np.sort(picked.mapInArrow(leads, "lead long").toPandas()["lead"].to_numpy(np.int64).view(np.uint64))
-    return np.unique(found[np.arange(1, parts) * len(found) // parts]) if len(found) else found
+    buckets = parts * FINER
+    return np.unique(found[np.arange(1, buckets) * len(found) // buckets]) if len(found) else found
 
 
 PASSAGE_COLUMNS = ("block", "bucket", "docs", "starts", "places", "left", "right", "sizes", "texts", "rest", "twins", "within")

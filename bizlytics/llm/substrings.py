@@ -67,25 +67,24 @@ def earlier_start(passages: Passages, width: int, lead: int) -> np.ndarray:
     masks = np.zeros(len(passages.docs), np.int64)
     order = np.lexsort((passages.places, passages.docs))
     docs, starts, before = passages.docs.tolist(), (passages.places - passages.before).tolist(), passages.before.tolist()
-    # Passages with one content hold the same windows: the earliest enters the automaton.
     leads: dict[bytes, list[int]] = {}
-    split = {i: passages.texts[i].split() for i in order.tolist()}
     for i in order.tolist():
-        leads.setdefault(b" ".join(split[i][before[i] : before[i] + lead]), []).append(i)
+        leads.setdefault(b" ".join(passages.texts[i].split()[before[i] : before[i] + lead]), []).append(i)
     for group in leads.values():  # no window has twins outside its anchor's group
         if len(group) == 1:
             continue
-        auto, seen = Automaton(), {}
+        auto, seen = Automaton(), set()
         for i in group:
-            own = passages.texts[i]
-            if (before[i], b" ".join(split[i])) in seen:
+            sequence = passages.texts[i].split()
+            content = before[i], b" ".join(sequence)
+            if content in seen:  # every window of it stands in the earlier copy
                 masks[i] = (1 << (width - lead + 1)) - 1
                 continue
-            seen[before[i], b" ".join(split[i])] = own
+            seen.add(content)
             last = 0
-            for j, word in enumerate(split[i]):
+            for j, word in enumerate(sequence):
                 last = auto.add(last, word, (docs[i], starts[i] + j))
-            masks[i] = _stream(auto, split[i], docs[i], starts[i], before[i], width)
+            masks[i] = _stream(auto, sequence, docs[i], starts[i], before[i], width)
     return masks
 
 

@@ -49,15 +49,27 @@ def earlier_document(passages: Passages, width: int, lead: int) -> np.ndarray:
         return masks
     sizes = np.fromiter(map(len, passages.texts), np.int64, n)
     data = np.frombuffer(b"".join(passages.texts), np.uint8)
-    begins = np.cumsum(sizes) - sizes
     rows = np.full((n, reach + width), PAD, np.uint8)
     row = np.repeat(np.arange(n), sizes)
-    rows[row, np.arange(len(data)) - np.repeat(begins - reach + passages.before, sizes)] = data
+    rows[row, np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes - reach + passages.before, sizes)] = data
+    # Suffixes first, then what stands before them: equal passages lie together, in runs of one lead.
+    order, new = _sorted_runs(np.hstack([rows[:, reach:], rows[:, :reach]]))
+    heads = np.flatnonzero(new)
+    passage = np.empty(n, np.int64)
+    passage[order] = np.cumsum(new) - 1
+    least = np.minimum.reduceat(passages.docs[order], heads)
+    rows = rows[order[heads]]
+    lead_new = np.ones(len(heads), bool)
+    lead_new[1:] = (rows[1:, reach : reach + lead] != rows[:-1, reach : reach + lead]).any(axis=1)
+    run = np.cumsum(lead_new) - 1
+    mixed = np.flatnonzero(np.bincount(run)[run] > 1)  # different passages around one lead
+    rows = rows[mixed]
     for d in range(reach + 1):
-        order, new = _sorted_runs(rows[:, reach - d : reach - d + width])
-        docs = passages.docs[order]
-        first = np.minimum.reduceat(docs, np.flatnonzero(new))
-        masks[order] |= (docs > first[np.cumsum(new) - 1]).astype(np.int64) << d
+        first = least.copy()
+        if len(mixed):
+            order, new = _sorted_runs(rows[:, reach - d : reach - d + width])
+            first[mixed[order]] = np.minimum.reduceat(least[mixed[order]], np.flatnonzero(new))[np.cumsum(new) - 1]
+        masks |= (passages.docs > first[passage]).astype(np.int64) << d
     return masks
 
 

@@ -8,8 +8,9 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bizlytics.llm import near_duplicates, packing, queries, toxicity
+from bizlytics.llm import contamination, near_duplicates, packing, queries, suffixes, toxicity
 from bizlytics.sources.tables import work_dir
 
 
@@ -25,6 +26,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return near_duplicates.distinct(docs)
 
 
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents without the passages that an earlier one holds; what is left empty goes.
+
+    A character that a passage's edge splits goes with it.
+    """
+    rest = suffixes.remove_repeats(docs, carry=docs.columns)
+    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
+    left = rest.withColumn("text", F.when(F.size("starts") > 0, text).otherwise(F.col("text")))
+    left = left.where((F.size("starts") == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.when(F.size("starts") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no item of the benchmark."""
+    found = contamination.find(docs, queries.read(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of the documents in sequences of at most 2048 tokens."""
     return packing.pack_ids(docs, queries.tokenizer_path())
@@ -33,6 +52,8 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
+    ("repeated_passages", drop_repeated_passages),
+    ("benchmark_leaks", drop_benchmark_leaks),
     ("packing", pack),
 ]
 
