@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # ASCII white space: space and the control characters 0x09-0x0D.
 IS_SPACE = np.zeros(256, bool)

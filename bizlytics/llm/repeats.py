@@ -28,6 +28,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from bizlytics.llm.arrow import Rolling, Texts, byte_keys, rows_of, slices, word_keys, words
 
 
+SLICE = 1 << 19  # bytes of text at a time: some twenty numbers are held for each
 FINER = 4  # buckets of passages for each block: passages take more room than texts
 
 
@@ -107,7 +108,7 @@ def _ordered(table: pa.Table) -> Iterator[tuple[Texts, int]]:
     """The slices of a block in an order that every reading of it repeats, and how many bytes came before each."""
     table = table.select(["_key", "_text"]).sort_by([("_key", "ascending"), ("_text", "ascending")])
     before = 0
-    for t in slices(table.combine_chunks().to_batches()):
+    for t in slices(table.combine_chunks().to_batches(), SLICE):
         yield t, before
         before += len(t.data)
 
@@ -131,8 +132,8 @@ def mark(
 
     ``resolve(passages, width, lead)`` returns a bit mask for each passage: bit d is set when
     the window that starts d symbols before the anchor has an earlier twin.  Result columns: ``carry``
-    (``key`` by default), _text, starts, ends; one row per document.  Blocks and buckets are as many as the
-    session's shuffle partitions, so their size follows that setting.
+    (``key`` by default), _text, starts, ends; one row per document.  There are two blocks for each of
+    the session's shuffle partitions, so their size follows that setting.
 
     Passages meet by the hash of their lead, or with ``splitters`` (from ``sample_splitters``) in
     ranges of its first eight bytes.  Either way one lead is never split over buckets.
@@ -142,7 +143,7 @@ def mark(
     reach = width - lead
     carry = carry or [key]
     cased = F.coalesce(F.col(text), F.lit("")).alias("_text")
-    blocks = docs.select(*carry, F.col(key).alias("_key"), cased, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("_block"))
+    blocks = docs.select(*carry, F.col(key).alias("_key"), cased, F.pmod(F.xxhash64(key), F.lit(2 * parts)).cast("int").alias("_block"))
     kept = docs.select(*carry).schema
 
     def send_hashes(table: pa.Table) -> pa.Table:
