@@ -29,7 +29,7 @@ from bizlytics.llm.arrow import Rolling, Texts, byte_keys, rows_of, slices, word
 
 
 SLICE = 1 << 19  # bytes of text at a time: some twenty numbers are held for each
-FINER = 4  # buckets of passages for each block: passages take more room than texts
+FINER = 2  # buckets of passages for each shuffle partition: passages take more room than texts
 
 
 class Passages(NamedTuple):
