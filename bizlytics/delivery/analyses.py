@@ -476,6 +476,7 @@ def duration_fit(trips: DataFrame) -> DataFrame:
     """Least-squares line duration = intercept + slope * distance over distinct delivered trips.
 
     Uses Spark's mergeable co-moment aggregates, numerically stable at any row count.
+    With equal distances (or a single trip) there is no line: intercept, slope and r2 are NULL.
     -> n, intercept, slope, r2.
     """
     t = delivered_trips(trips).distinct()
@@ -489,12 +490,12 @@ def duration_fit(trips: DataFrame) -> DataFrame:
         F.avg("x").alias("_mx"),
         F.avg("y").alias("_my"),
     )
-    slope = F.col("_cxy") / F.col("_vx")
+    slope = F.try_divide("_cxy", "_vx")
     return stats.select(
         "n",
         (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         slope.alias("slope"),
-        (F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy"))).alias("r2"),
+        F.try_divide(F.col("_cxy") * F.col("_cxy"), F.col("_vx") * F.col("_vy")).alias("r2"),
     )
 
 
@@ -736,7 +737,7 @@ def ingredient_usage(lines: DataFrame, trips: DataFrame, recipes: DataFrame, top
         return named.groupBy("topping_name").agg(F.sum("k").cast("bigint").alias("n"))
     pooled = _pooled(lines).join(delivered_counts(trips), O)
     named = _bag(pooled, recipes, weight="k").join(small_lookup(toppings), "topping_id")
-    return named.groupBy("topping_name").agg(F.sum("n").cast("bigint").alias("n"))
+    return named.groupBy("topping_name").agg(F.sum("n").cast("bigint").alias("n")).orderBy(F.desc("n"), "topping_name")
 
 
 # ---------------------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from bizlytics.delivery import analyses as a
 from bizlytics.operators.lookup import small_lookup
 from bizlytics.sources.loads import LoadStep, flag_unknown, run_load
 from bizlytics.sources.merge import merge_by_key
-from bizlytics.sources.tables import dataset_key, read_table, replace_table, work_dir
+from bizlytics.sources.tables import dataset_key, read_table, replace_table, store_table, work_dir
 
 
 def _lines(spark, d):
@@ -188,34 +188,30 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the runner ratings table (replacing any earlier one) and return it."""
-    target = f"{out_dir or work_dir(spark, 'delivery')}/runner_ratings"
-    replace_table(a.ratings(_trips(spark, data_dir)), target)
-    return spark.read.parquet(target)
+    target = f"{out_dir or work_dir(spark, 'delivery', dataset_key(data_dir))}/runner_ratings"
+    return store_table(a.ratings(_trips(spark, data_dir)), target)
 
 
 def report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the delivered-order report table and return it."""
-    target = f"{out_dir or work_dir(spark, 'delivery')}/delivery_report"
-    replace_table(a.report(_lines(spark, data_dir), _trips(spark, data_dir)), target)
-    return spark.read.parquet(target)
+    target = f"{out_dir or work_dir(spark, 'delivery', dataset_key(data_dir))}/delivery_report"
+    return store_table(a.report(_lines(spark, data_dir), _trips(spark, data_dir)), target)
 
 
 def trips_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed trips and quarantined raw rows; return the typed trips table."""
-    base = out_dir or work_dir(spark, "delivery")
+    base = out_dir or work_dir(spark, "delivery", dataset_key(data_dir))
     good, bad = a.trips_clean(_trips(spark, data_dir))
-    replace_table(good, f"{base}/trips")
     replace_table(bad, f"{base}/trips_quarantine")
-    return spark.read.parquet(f"{base}/trips")
+    return store_table(good, f"{base}/trips")
 
 
 def lines_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write typed order lines and quarantined raw lines; return the typed lines table."""
-    base = out_dir or work_dir(spark, "delivery")
+    base = out_dir or work_dir(spark, "delivery", dataset_key(data_dir))
     good, bad = a.lines_clean(_lines(spark, data_dir), _names(spark, data_dir), _toppings(spark, data_dir))
-    replace_table(good, f"{base}/lines")
     replace_table(bad, f"{base}/lines_quarantine")
-    return spark.read.parquet(f"{base}/lines")
+    return store_table(good, f"{base}/lines")
 
 
 def trips_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -242,7 +238,7 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Flags: an order line with a NULL or unknown pizza or a NULL order time; a trip whose order
     has no lines or whose runner is not registered; a runner with a NULL registration date.
     """
-    base = out_dir or work_dir(spark, "delivery", "tables")
+    base = out_dir or work_dir(spark, "delivery", "tables", dataset_key(data_dir))
     lines, trips = _lines(spark, data_dir), _trips(spark, data_dir)
     runners = read_table(spark, data_dir, "runners")
     names, recipes, toppings = _names(spark, data_dir), _recipes(spark, data_dir), _toppings(spark, data_dir)

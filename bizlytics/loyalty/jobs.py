@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bizlytics.loyalty import analyses as a
 from bizlytics.operators.lookup import small_lookup
 from bizlytics.sources.loads import LoadStep, flag_unknown, run_load
-from bizlytics.sources.tables import read_table, work_dir
+from bizlytics.sources.tables import dataset_key, read_table, work_dir
 
 
 def _tables(spark: SparkSession, data_dir: str):
@@ -99,7 +99,7 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Flags: a sale with a NULL date or product, or a product absent from the menu; a member
     with a NULL join date; a menu row with a NULL price.
     """
-    out_dir = out_dir or work_dir(spark, "loyalty")
+    out_dir = out_dir or work_dir(spark, "loyalty", dataset_key(data_dir))
     sales, menu, members = _tables(spark, data_dir)
     checked_sales = flag_unknown(sales, "product_id", small_lookup(menu.select("product_id")), "product_id")
     sale_fault = F.col("order_date").isNull() | F.col("product_id").isNull() | F.col("_unknown_product_id")

@@ -15,19 +15,17 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 100_000
 
 
-_checked: dict[tuple[int, int, int], bool] = {}
+# And the most text or numbers, as JSON characters, that it may hold.
+DEFAULT_MAX_CHARS = 32_000_000
 
 
-def is_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads no more than ``max_rows + 1``).
+def is_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, max_chars: int = DEFAULT_MAX_CHARS) -> bool:
+    """True when ``df`` is within both bounds now (reads no more than ``max_rows + 1`` rows).
 
-    The answer is remembered per session for the same logical plan, so a lookup used
-    several times in one job is counted once.
+    Checked on every call: a lookup that has grown since is no longer broadcast.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
+    found = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(F.length(F.to_json(F.struct("*")))).alias("c")).first()
+    return found["n"] <= max_rows and (found["c"] or 0) <= max_chars
 
 
 def small_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
@@ -41,8 +39,3 @@ def bounded_values(df: DataFrame, column: str, max_rows: int = DEFAULT_MAX_ROWS)
     if len(values) > max_rows:
         return None
     return sorted(r[0] for r in values)
-
-
-def lookup_join(fact: DataFrame, lookup: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """Join a fact table to a lookup, broadcasting the lookup when it is provably small."""
-    return fact.join(small_lookup(lookup, max_rows), on, how)

@@ -1,39 +1,37 @@
 """Upsert of a batch into a Parquet table by key, without a transactional table format.
 
-The merged table is written to a new version folder and a small pointer file names the
-current version, so readers never see a half-written table and a failed run leaves the
-previous version in place.  Rows of the batch replace table rows with the same key; keys
-new to the table are inserted; a key repeated within the batch keeps the row with the
-largest preference values.
+Every merge writes a new numbered version folder.  The current version is the one with the highest
+number whose write was completed, found by listing: no separate pointer can be lost, readers
+never see a half-written table, and a failed run leaves the previous version in place.
+Rows of the batch replace table rows with the same key; keys new to the table are
+inserted; a key repeated within the batch keeps the row with the largest preference values.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
+from bizlytics.sources.tables import list_folder, path_exists
 
+VERSION = re.compile(r"v-(\d+)-[0-9a-f]+")
 
-def _read_pointer(spark: SparkSession, table_dir: str) -> str | None:
-    try:
-        rows = spark.read.text(f"{table_dir}/{POINTER}").collect()
-    except Exception:
-        return None
-    return rows[0][0].strip() if rows else None
 
-
-def _write_pointer(spark: SparkSession, table_dir: str, version: str) -> None:
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{table_dir}/{POINTER}"
-    )
+def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Number and name of every version folder, complete or not, in ascending order."""
+    names = list_folder(spark, table_dir) if path_exists(spark, table_dir) else []
+    return sorted((int(m[1]), name) for name in names if (m := VERSION.fullmatch(name)))
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    version = _read_pointer(spark, table_dir)
-    return None if version is None else spark.read.parquet(f"{table_dir}/{version}")
+    """The newest complete version, or None when no merge has ever finished."""
+    for _, name in reversed(_versions(spark, table_dir)):
+        if path_exists(spark, f"{table_dir}/{name}/_SUCCESS"):
+            return spark.read.parquet(f"{table_dir}/{name}")
+    return None
 
 
 def latest_per_key(batch: DataFrame, keys: list[str], prefer: list[str]) -> DataFrame:
@@ -51,12 +49,10 @@ def merge_by_key(spark: SparkSession, table_dir: str, batch: DataFrame, keys: li
     """Upsert ``batch`` into the table at ``table_dir`` and return the new current version."""
     updates = latest_per_key(batch, keys, prefer)
     current = read_current(spark, table_dir)
-    if current is None:
-        merged = updates
-    else:
-        kept = current.join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates)
-    version = f"v-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(f"{table_dir}/{version}")
-    _write_pointer(spark, table_dir, version)
-    return spark.read.parquet(f"{table_dir}/{version}")
+    merged = updates
+    if current is not None:
+        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    number = max([n for n, _ in _versions(spark, table_dir)], default=0) + 1
+    target = f"{table_dir}/v-{number:08d}-{uuid.uuid4().hex}"
+    merged.write.parquet(target)
+    return spark.read.schema(merged.schema).parquet(target)

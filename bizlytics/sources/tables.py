@@ -87,6 +87,29 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` and read it back with its declared types, however few rows it has."""
+    replace_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``; a store that can't be read raises."""
+    files, target = _file_system(spark, path)
+    return files.exists(target)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder at ``path``."""
+    files, target = _file_system(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(target)]
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for tables a job writes, under the session's shared checkpoint folder.
 

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlytics.sources.tables import conform, table_path
+from bizlytics.sources.tables import conform, table_path, path_exists
 
 BATCH = "_batch"
 
@@ -49,11 +49,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def written_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None when nothing was written yet."""
-    try:
-        log = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return None
-    return log.where(F.col(BATCH) < batch_id)
+    return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
 
 
 def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:

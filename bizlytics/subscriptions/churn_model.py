@@ -59,11 +59,23 @@ def churn_pipeline() -> Pipeline:
 
 
 def churn_propensity(subs: DataFrame, plans: DataFrame, train: DataFrame | None = None) -> DataFrame:
-    """Fit on ``train`` (default: every customer, whose churn so far is known) and score all customers.
+    """Score every customer with a model that has not seen them.
+
+    Two models each learn from one half of the customers and score the other; with ``train``, both
+    learn from that instead.  Where the data show only one outcome, its rate is the score.
 
     -> customer_id, churned, churn_score (probability of churn).
     """
-    features = churn_features(subs, plans)
-    fitted = churn_pipeline().fit(train if train is not None else features)
-    scored = fitted.transform(features)
+    features = reuse(churn_features(subs, plans))
+    half = F.pmod(F.xxhash64("customer_id"), F.lit(2))
+    parts = []
+    for i in (0, 1):
+        own, other = features.where(half == i), features.where(half != i)
+        # Churn as the first event leaves no history to learn from.
+        rows = (train if train is not None else other).where("events > 0")
+        parts.append((churn_pipeline().fit(rows) if len(rows.select("churned").distinct().take(2)) == 2 else None, own))
+    if any(model is None for model, _ in parts):
+        rate = features.agg(F.avg("churned")).scalar()
+        return features.select("customer_id", "churned", rate.cast("double").alias("churn_score"))
+    scored = parts[0][0].transform(parts[0][1]).unionByName(parts[1][0].transform(parts[1][1]))
     return scored.select("customer_id", "churned", vector_to_array("probability")[1].alias("churn_score"))

@@ -106,7 +106,7 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     An event is flagged when its plan is NULL or unknown or its date is NULL.
     """
-    base = out_dir or work_dir(spark, "subscriptions", "tables")
+    base = out_dir or work_dir(spark, "subscriptions", "tables", dataset_key(data_dir))
     subs, plans = _tables(spark, data_dir)
     checked = flag_unknown(subs, "plan_id", small_lookup(plans.select("plan_id")), "plan_id")
     fault = F.col("plan_id").isNull() | F.col("_unknown_plan_id") | F.col("start_date").isNull()
@@ -123,8 +123,8 @@ def events_append(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Append subscription events to the events table in monthly batches, exactly once.
 
     Batches are calendar months of start_date in ascending order, then the rows without a
-    date.  A rerun (or a run after a stop) skips batches already recorded and rewrites a
-    batch that was written but not recorded.  -> batch_month, rows_appended.
+    date.  A rerun (or a run after a stop) skips months already recorded and unchanged; new
+    months, and months that gained late rows, are written.  -> batch_month, rows_appended.
     """
     base = out_dir or work_dir(spark, "subscriptions", "events_append", dataset_key(data_dir))
     subs = read_table(spark, data_dir, "subscriptions")

@@ -148,7 +148,7 @@ def segment_contribution(rows: DataFrame, platform: str = "Retail") -> DataFrame
     with_all = with_total(sums, "_s", "_t")
     return with_all.select(
         "age_band", "demographic", rounded_ratio("_s", "_t", 2, scale=100).cast("decimal(10,2)").alias("sales_percent")
-    )
+    ).orderBy(F.desc_nulls_last("sales_percent"), "age_band", "demographic")
 
 
 def transaction_size(rows: DataFrame, exact: bool = False) -> DataFrame:
@@ -327,20 +327,17 @@ def _growth(now: str, before: str) -> Column:
     return rounded_ratio(F.col(now) - F.col(before), F.col(before), 2, scale=100)
 
 
-def sales_forecast(spark: SparkSession, rows: DataFrame, horizon: int = 4, history_weeks: int = 12) -> DataFrame:
+def sales_forecast(spark: SparkSession, rows: DataFrame, horizon: int = 4) -> DataFrame:
     """Forecast weekly sales per region for the ``horizon`` weeks after the latest week in the feed.
 
-    Per region, a least-squares trend line is fitted to weekly sales totals over the last
-    ``history_weeks`` weeks of data (the fit uses Spark's mergeable co-moment aggregates), and
+    Per region, a least-squares trend line is fitted to the weekly sales totals of its whole
+    history, so every region gets a forecast (the fit uses Spark's mergeable co-moment aggregates), and
     extended week by week.  -> region, week_date, weeks_ahead, forecast_sales.
     """
     weekly = rows.where(F.col("week_date").isNotNull()).groupBy("region", "week_date").agg(F.sum("sales").alias("_s"))
     latest = weekly.agg(F.max("week_date")).scalar()
-    start = F.date_sub(latest, 7 * (history_weeks - 1))
-    recent = weekly.where(F.col("week_date") >= start).withColumn(
-        "_t", (F.datediff("week_date", latest) / 7).cast("double")
-    )
-    fit = recent.groupBy("region").agg(
+    dated = weekly.withColumn("_t", (F.datediff("week_date", latest) / 7).cast("double"))
+    fit = dated.groupBy("region").agg(
         F.covar_pop("_t", "_s").alias("_cxy"),
         F.var_pop("_t").alias("_vx"),
         F.avg("_t").alias("_mx"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlytics.sources.tables import read_table, replace_table, work_dir
+from bizlytics.sources.tables import dataset_key, read_table, store_table, work_dir
 from bizlytics.weekly import analyses as a
 
 
@@ -14,9 +14,8 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean weekly sales table partitioned by calendar_year, replacing any earlier one."""
-    target = f"{out_dir or work_dir(spark, 'weekly')}/clean_weekly_sales"
-    replace_table(_rows(spark, data_dir), target, partition_by=["calendar_year"])
-    return spark.read.parquet(target).select(*a.CLEAN_COLUMNS)
+    target = f"{out_dir or work_dir(spark, 'weekly', dataset_key(data_dir))}/clean_weekly_sales"
+    return store_table(_rows(spark, data_dir), target, partition_by=["calendar_year"]).select(*a.CLEAN_COLUMNS)
 
 
 def weekdays(spark: SparkSession, data_dir: str) -> DataFrame:

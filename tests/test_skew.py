@@ -30,7 +30,7 @@ def skewed():
     src = os.path.join(data_root(), "odd")
     dst = tempfile.mkdtemp(prefix="skewed-")
     for t in TABLES:
-        shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
 
     def rewrite(name, column, pick, target_share=0.33):
         table = pq.read_table(os.path.join(src, f"{name}.parquet"))
