@@ -22,6 +22,7 @@ from bizlytics.sources.tables import reuse
 WORDS = 5
 BANDS, ROWS = 30, 7
 SIZE = BANDS * ROWS
+ROOTS = 4  # texts of a bucket that the others are compared to at a time, after the first
 DARTS = SIZE * (np.log(SIZE) + 5)  # on average in a document: leaves a coordinate empty once in 150 documents
 
 
@@ -56,7 +57,7 @@ def signatures(row: np.ndarray, cells: np.ndarray, n: int) -> np.ndarray:
     while len(cells):
         # Ranks of the darts in a unit cell: steps between them are exponential.
         throw += 1
-        dart = mix(cells + np.uint64(throw) * np.uint64(0xA24BAED4963EE407))
+        dart = mix(cells + np.uint64(throw * 0xA24BAED4963EE407 % 2**64))
         rank = rank - np.log((dart >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54)
         inside = rank < limit
         row, cells, limit, rank, dart = row[inside], cells[inside], limit[inside], rank[inside], dart[inside]
@@ -126,8 +127,8 @@ def classes(docs: DataFrame, threshold: float = 0.8, text: str = "text", key: st
 
     Copies of a text are judged once.  Each bucket then compares its texts to the one that meets
     most others over all buckets, which is the likely original; only buckets that still hold
-    several classes are looked at again, with their next candidate, for as long as that joins
-    any.  Null and empty texts are one class.
+    several classes are looked at again, with candidates from outside their largest class, for as
+    long as that joins any.  Null and empty texts are one class.
     """
     signed = _fingerprints(docs, text, key)
     full = reuse(signed)
@@ -137,23 +138,24 @@ def classes(docs: DataFrame, threshold: float = 0.8, text: str = "text", key: st
     shared = met.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     met = reuse(met.join(shared, "bucket"))
     fame = met.groupBy("doc").agg(F.sum("n").alias("fame"))
-    met = met.join(fame, "doc").select("bucket", "doc", "fame")
+    met = met.join(fame, "doc").select("bucket", "doc", "fame", F.col("doc").alias("class"), F.lit(None).cast(met.schema["doc"].dataType).alias("main"))
 
-    linked, groups, joined = None, None, -1
+    groups, joined, roots = None, 0, 1
     while True:
-        root = met.groupBy("bucket").agg(F.max(F.struct("fame", (-F.col("doc")).alias("low"))).alias("r")).select("bucket", (-F.col("r.low")).alias("b"))
-        pairs = met.join(root, "bucket").where("doc != b").select(F.col("doc").alias("a"), "b").distinct()
-        links = _similar(pairs, signed, threshold)
-        linked = reuse(links if linked is None else linked.union(links))
-        groups = components(linked)
+        best = F.max(F.struct("fame", (-F.col("doc")).alias("low"), "class")).alias("r")
+        root = met.where(~F.col("class").eqNullSafe(F.col("main"))).groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(roots))).agg(best)
+        root = root.select("bucket", (-F.col("r.low")).alias("b"), F.col("r.class").alias("other"))
+        links = _similar(met.join(root, "bucket").where("class != other").select(F.col("doc").alias("a"), "b").distinct(), signed, threshold)
+        groups = components(links if groups is None else groups.union(links).toDF("a", "b"))
         count = groups.count()
-        if count == joined or not count:
+        if count == joined:
             break
-        joined = count
-        met = met.join(root, "bucket").where("doc != b").drop("b")
-        known = met.join(groups, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
-        split = known.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("bucket")
-        met = reuse(met.join(split, "bucket", "left_semi"))
+        joined, roots = count, ROOTS
+        met = met.join(root.select("bucket", F.col("b").alias("doc")), ["bucket", "doc"], "left_anti").select("bucket", "doc", "fame")
+        met = met.join(groups, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
+        sizes = met.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+        main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
+        met = reuse(met.join(main, "bucket"))
     found = full.select("doc", "content").join(one.withColumnRenamed("doc", "first"), "content").join(groups.select(F.col("doc").alias("first"), "class"), "first", "left")
     return found.select(F.col("doc").alias(key), F.coalesce("class", "first").alias("class_id"))
 
