@@ -140,17 +140,16 @@ def classes(docs: DataFrame, threshold: float = 0.8, text: str = "text", key: st
     fame = met.groupBy("doc").agg(F.sum("n").alias("fame"))
     met = met.join(fame, "doc").select("bucket", "doc", "fame", F.col("doc").alias("class"), F.lit(None).cast(met.schema["doc"].dataType).alias("main"))
 
-    groups, joined, roots = None, 0, 1
+    kind = docs.schema[key].dataType.simpleString()
+    groups, roots = docs.sparkSession.createDataFrame([], f"doc {kind}, class {kind}"), 1
     while True:
         best = F.max(F.struct("fame", (-F.col("doc")).alias("low"), "class")).alias("r")
         root = met.where(~F.col("class").eqNullSafe(F.col("main"))).groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(roots))).agg(best)
         root = root.select("bucket", (-F.col("r.low")).alias("b"), F.col("r.class").alias("other"))
-        links = _similar(met.join(root, "bucket").where("class != other").select(F.col("doc").alias("a"), "b").distinct(), signed, threshold)
-        groups = components(links if groups is None else groups.union(links).toDF("a", "b"))
-        count = groups.count()
-        if count == joined:
+        links = reuse(_similar(met.join(root, "bucket").where("class != other").select(F.col("doc").alias("a"), "b").distinct(), signed, threshold))
+        if links.isEmpty():  # every link joins two classes
             break
-        joined, roots = count, ROOTS
+        groups, roots = components(links.union(groups)), ROOTS
         met = met.join(root.select("bucket", F.col("b").alias("doc")), ["bucket", "doc"], "left_anti").select("bucket", "doc", "fame")
         met = met.join(groups, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
         sizes = met.groupBy("bucket", "class").agg(F.count("*").alias("n"))
