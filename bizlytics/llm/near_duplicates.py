@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlytics.llm.arrow import MIX, Texts, Rolling, mix, rows_of, slices, word_keys, words
+from bizlytics.operators.lookup import small_lookup
 from bizlytics.sources.tables import reuse
 
 WORDS = 5
 BANDS, ROWS = 30, 7
 SIZE = BANDS * ROWS
-ROOTS = 4  # texts of a bucket that the others are compared to at a time, after the first
+GROWTH = 8  # times as many texts of a bucket are compared to the others in each step as in the one before
 DARTS = SIZE * (np.log(SIZE) + 5)  # on average in a document: leaves a coordinate empty once in 150 documents
 
 
@@ -66,7 +67,7 @@ def signatures(row: np.ndarray, cells: np.ndarray, n: int) -> np.ndarray:
 
 
 def _fingerprints(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """doc, content (hash of the whole text), bands (bucket keys) and signature (16 bits a coordinate)."""
+    """doc, content (hash of the whole text) and bands (bucket keys)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(SIZE, dtype=np.uint64) * MIX
@@ -78,26 +79,42 @@ def _fingerprints(docs: DataFrame, text: str, key: str) -> DataFrame:
                     "doc": t.ids,
                     "content": [hashlib.blake2b(t.text(i), digest_size=16).digest() for i in range(len(t.ids))],
                     "bands": pa.ListArray.from_arrays(np.arange(len(t.ids) + 1, dtype=np.int32) * BANDS, bands.ravel()),
-                    "signature": [x.tobytes() for x in (values >> np.uint64(48)).astype(np.uint16)],
                 }
             )
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"doc {kind}, content binary, bands array<long>, signature binary")
+    return docs.select(key, text).mapInArrow(run, f"doc {kind}, content binary, bands array<long>")
 
 
-def _similar(pairs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
-    """The (a, b) pairs whose signatures agree in at least ``threshold`` of their coordinates, less two standard errors."""
-    least = threshold - 2 * (threshold * (1 - threshold) / SIZE) ** 0.5
+def _shingled(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """doc and parts: the keys of all its shingles, 8 bytes each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for t in slices(batches):
+            row, keys = shingles(t)
+            yield pa.record_batch({"doc": t.ids, "parts": [x.tobytes() for x in np.split(keys, np.searchsorted(row, np.arange(1, len(t.ids))))]})
+
+    return docs.select(key, text).mapInArrow(run, f"doc {docs.schema[key].dataType.simpleString()}, parts binary")
+
+
+def _similar(pairs: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
+    """The (a, b) pairs whose weighted Jaccard similarity, counted over all their shingles, reaches ``threshold``."""
+
+    def alike(one: bytes, two: bytes) -> bool:
+        small, large = sorted((len(one) // 8, len(two) // 8))
+        if small < threshold * large - 1e-6:
+            return False
+        shared = np.intersect1d(np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64), assume_unique=True).size
+        return not large or shared / (small + large - shared) >= threshold
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, SIZE) for i in (2, 3))
-            yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array((one == two).mean(axis=1) >= least))
+            keep = [alike(one.as_py(), two.as_py()) for one, two in zip(batch.column(2), batch.column(3))]
+            yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    kind = signed.schema["doc"].dataType.simpleString()
-    both = pairs.join(signed.select(F.col("doc").alias("a"), F.col("signature").alias("one")), "a")
-    both = both.join(signed.select(F.col("doc").alias("b"), F.col("signature").alias("two")), "b")
+    kind = shingled.schema["doc"].dataType.simpleString()
+    both = pairs.join(shingled.select(F.col("doc").alias("a"), F.col("parts").alias("one")), "a")
+    both = both.join(shingled.select(F.col("doc").alias("b"), F.col("parts").alias("two")), "b")
     return both.select("a", "b", "one", "two").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
@@ -125,31 +142,32 @@ def components(edges: DataFrame) -> DataFrame:
 def classes(docs: DataFrame, threshold: float = 0.8, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: ``key`` and ``class_id``, the smallest ``key`` among its near-duplicates.
 
-    Copies of a text are judged once.  Each bucket then compares its texts to the one that meets
-    most others over all buckets, which is the likely original; only buckets that still hold
-    several classes are looked at again, with candidates from outside their largest class, for as
-    long as that joins any.  Null and empty texts are one class.
+    Two texts are linked when their shingles are at least ``threshold`` similar; buckets only say
+    which to compare.  Copies of a text are judged once.  Each bucket first compares its texts to the one that meets
+    most others over all buckets, which is the likely original.  Buckets that still hold several
+    classes then compare more and more texts from outside their largest class to all others, until
+    no two texts of different classes are left uncompared.  Null and empty texts are one class.
     """
-    signed = _fingerprints(docs, text, key)
-    full = reuse(signed)
+    full = reuse(_fingerprints(docs, text, key))
     one = full.groupBy("content").agg(F.min("doc").alias("doc"))
-    signed = full.join(one, ["content", "doc"], "left_semi").select("doc", "bands", "signature")
-    met = signed.select("doc", F.explode("bands").alias("bucket"))
+    met = full.join(one, ["content", "doc"], "left_semi").select("doc", F.explode("bands").alias("bucket"))
     shared = met.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     met = reuse(met.join(shared, "bucket"))
-    fame = met.groupBy("doc").agg(F.sum("n").alias("fame"))
+    fame = reuse(met.groupBy("doc").agg(F.sum("n").alias("fame")))
+    shingled = reuse(_shingled(docs.join(small_lookup(fame.select(F.col("doc").alias(key))), key, "left_semi"), text, key))
     met = met.join(fame, "doc").select("bucket", "doc", "fame", F.col("doc").alias("class"), F.lit(None).cast(met.schema["doc"].dataType).alias("main"))
 
     kind = docs.schema[key].dataType.simpleString()
     groups, roots = docs.sparkSession.createDataFrame([], f"doc {kind}, class {kind}"), 1
-    while True:
+    while not met.isEmpty():
         best = F.max(F.struct("fame", (-F.col("doc")).alias("low"), "class")).alias("r")
         root = met.where(~F.col("class").eqNullSafe(F.col("main"))).groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(roots))).agg(best)
         root = root.select("bucket", (-F.col("r.low")).alias("b"), F.col("r.class").alias("other"))
-        links = reuse(_similar(met.join(root, "bucket").where("class != other").select(F.col("doc").alias("a"), "b").distinct(), signed, threshold))
-        if links.isEmpty():  # every link joins two classes
-            break
-        groups, roots = components(links.union(groups)), ROOTS
+        pairs = met.join(root, "bucket").where("class != other").select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
+        links = reuse(_similar(pairs, shingled, threshold))
+        if not links.isEmpty():  # every link joins two classes
+            groups = components(links.union(groups))
+        roots *= GROWTH
         met = met.join(root.select("bucket", F.col("b").alias("doc")), ["bucket", "doc"], "left_anti").select("bucket", "doc", "fame")
         met = met.join(groups, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
         sizes = met.groupBy("bucket", "class").agg(F.count("*").alias("n"))

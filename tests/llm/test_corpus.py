@@ -68,6 +68,16 @@ def test_near_duplicates(spark, texts):
     assert near_duplicates.classes(frame(spark, [])).count() == 0
 
 
+def test_pages_of_one_template_are_no_near_duplicates(spark):
+    """Every page shares 0.7 to 0.74 of its shingles with each other; the last is 0.9 similar to the one before."""
+    rng = random.Random(4)
+    frame_words = [f"t{i}" for i in range(340)]
+    pages = [" ".join(frame_words + [f"p{rng.randrange(10**9)}" for _ in range(60 + i % 10)]) for i in range(400)]
+    pages.append(pages[-1].rsplit(" ", 20)[0])
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(frame(spark, pages)).collect()}
+    assert got == {**{i: i for i in range(400)}, 400: 399}
+
+
 def test_packing_round_trip(spark, texts):
     docs = frame(spark, [*texts, "long text, " * 3000, "a <|endoftext|> b"])
     rows = packing.pack_ids(docs, TOKENIZER).collect()
