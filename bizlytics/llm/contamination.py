@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizlytics.llm.arrow import Rolling, slices, word_keys, words
@@ -83,15 +83,20 @@ class Index:
         return tuple(np.concatenate(x) for x in zip(*hits))
 
 
+def _folded(text: str) -> Column:
+    """Words without case and punctuation, which copies often change; signs inside a word part it."""
+    return F.regexp_replace(F.upper(text), r"[^\p{L}\p{M}\p{N}]+", " ")  # upper case also makes ß and SS the same
+
+
 def find(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: float = 0.8, text: str = "text", key: str = "doc_id", item: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row for each document and benchmark item that it holds.
 
     Columns: ``key``, ``item``, score (share of the item's BM25 weight in the best passage), question and
     answer (shares of the five-word shingles of the item's first and second half that the document
     holds in sequence; both reach ``overlap``).  Passages overlap by half and are twice as long as the longest item,
-    so that every item lies whole in one.  Null and wordless items match nothing.
+    so that every item lies whole in one.  Case and punctuation don't count.  Null and wordless items match nothing.
     """
-    known = items.where(F.col(item_text).isNotNull() & F.col(item_text).rlike(r"[^\x20\x09-\x0D]")).select(F.col(item).alias("item"), F.col(item_text).alias("text"))
+    known = items.select(F.col(item).alias("item"), _folded(item_text).alias("text")).where("trim(text) != ''")
     rounds = max(1, -(-known.count() // ITEMS))
     found = None
     for i in range(rounds):
@@ -148,4 +153,4 @@ def _search(docs: DataFrame, names: list, index: Index, overlap: float, text: st
                 yield pa.record_batch({n: list(c) for n, c in zip(("key", "item", "score", "question", "answer"), zip(*out))})
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"key {kind}, item {item_type}, score double, question double, answer double")
+    return docs.select(key, _folded(text)).mapInArrow(run, f"key {kind}, item {item_type}, score double, question double, answer double")
