@@ -1,7 +1,8 @@
 """Toxicity by a support vector machine over a gapped-subsequence string kernel.
 
 Two words are alike when they share three-letter subsequences; letters in between are allowed at
-a discount, so 'i.d.i.o.t' and 'idiooot' still resemble 'idiot'.  A text is compared to a few
+a discount, so 'idiooot' still resembles 'idiot'.  What signs between its letters take from a word's
+likeness to its plain spelling is given back, so 'i.d.i.o.t' counts like 'idiot'.  A text is compared to a few
 landmark words (Nystrom's approximation of the kernel): its feature for each is the
 resemblance of its closest word.
 """
@@ -21,7 +22,7 @@ from bizlytics.llm.arrow import Texts, rows_of, slices, word_keys, words
 
 SPAN = 5  # letters that a subsequence may stretch over
 DISCOUNT = 0.6  # for each letter skipped
-STEPS = [(a, b, DISCOUNT ** (b - 2)) for a, b in combinations(range(1, SPAN), 2)]
+STEPS = list(combinations(range(1, SPAN), 2))
 WEAK = 0.35  # resemblances below this are chance
 
 # a-z are 1 to 26 in either case, bytes of other scripts share 27 to 63, all else is 0 and only a gap.
@@ -29,27 +30,36 @@ LETTER = np.zeros(256, np.int64)
 LETTER[ord("a") : ord("z") + 1] = LETTER[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 LETTER[0x80:] = 27 + np.arange(128) % 37
 
+# Signs that stand for a letter, as in 'st*pid'; the others only part letters or words.
+MASK = np.zeros(256, bool)
+MASK[list(b"*#@$%&!?0123456789")] = True
 
-def subsequences(data: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """For each gap pattern: start positions, code of the three letters, weight.  None crosses an ``owner``."""
+
+def subsequences(data: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For each gap pattern: start positions, code of the three letters, distance from the first to the last.  None crosses an ``owner``."""
     x = LETTER[data]
-    for a, b, weight in STEPS:
+    for a, b in STEPS:
         if len(x) <= b:
             continue
         one, two, three = x[:-b], x[a : len(x) - b + a], x[b:]
         at = np.flatnonzero((owner[:-b] == owner[b:]) & (one > 0) & (two > 0) & (three > 0))
-        yield at, one[at] << 12 | two[at] << 6 | three[at], weight
+        yield at, one[at] << 12 | two[at] << 6 | three[at], b
 
 
 def embed(word: str) -> dict[int, float]:
     data = np.frombuffer(word.encode(), np.uint8)
     out: dict[int, float] = {}
-    for _, codes, weight in subsequences(data, np.zeros(len(data))):
+    for _, codes, far in subsequences(data, np.zeros(len(data))):
         for code in codes.tolist():
-            out[code] = out.get(code, 0) + weight
+            out[code] = out.get(code, 0) + DISCOUNT ** (far - 2)
     return out
 
 
+def _plain(size: np.ndarray) -> np.ndarray:
+    """Kernel value of a word of ``size`` letters with itself, each subsequence standing for itself only."""
+    return sum(np.maximum(0, size - far) * DISCOUNT ** (2 * far - 4) for _, far in STEPS)
+
+
 class Landmarks:
     """Resemblance of words to the landmark words, 1 for a word that contains the landmark."""
 
@@ -65,8 +75,12 @@ class Landmarks:
 
     def resemblance(self, data: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
         """Matrix of ``n`` words by landmarks; ``owner`` names the word of each byte."""
-        out = np.zeros(n * len(self.names))
-        for at, codes, weight in subsequences(data, owner):
+        out, own = np.zeros(n * len(self.names)), np.zeros(n)
+        letter = LETTER[data] > 0
+        place = np.cumsum(letter)
+        for at, codes, far in subsequences(data, owner):
+            weight = DISCOUNT ** (far - 2)
+            own += np.bincount(owner[at], weight * DISCOUNT ** (place[at + far] - place[at] - 2.0), n)
             slot = self.slot[codes]
             hit = slot > 0
             slot, at = slot[hit] - 1, at[hit]
@@ -74,7 +88,14 @@ class Landmarks:
             ends = np.cumsum(size)
             entry = np.repeat(self.first[slot] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
             out += np.bincount(np.repeat(owner[at], size) * len(self.names) + self.mark[entry], self.weight[entry] * weight, len(out))
-        return np.minimum(out, 1).reshape(n, len(self.names))
+        size = np.bincount(owner[letter], minlength=n)
+        inner = MASK[data] & (np.append(0, letter[:-1]) > 0) & (np.append(letter[1:], 0) > 0)
+        inner[1:] &= owner[1:] == owner[:-1]
+        inner[:-1] &= owner[1:] == owner[:-1]
+        masks = np.bincount(owner[inner], minlength=n)
+        size = size + np.where(2 * masks < size, masks, 0)  # signs after every letter stand for none
+        back = np.where(own > 0, _plain(size) / np.maximum(own, 1e-9), 1)
+        return np.minimum(out.reshape(n, len(self.names)) * back[:, None], 1)
 
     def features(self, t: Texts) -> np.ndarray:
         """For each text and landmark, the resemblance of the closest word."""
