@@ -108,9 +108,12 @@ def mixtures(t: Texts, table: np.ndarray, rounds: int = 8, penalty: float = 3.0)
     full, _ = settle(np.ones((n, k)))
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
     top = np.full(n, -np.inf)
-    for m in range(1, min(k, 4) + 1):  # a fifth language in one text is taken for noise
+    for m in range(1, k + 1):
+        price = penalty * m * np.log(size + 1) / 2
+        if (top >= -price).all():  # no log-likelihood is above 0, so no larger set can win
+            break
         mix, fits = settle((rank < m).astype(float))
-        fits = fits - penalty * m * np.log(size + 1) / 2
+        fits = fits - price
         better = fits > top
         shares[better], kept[better], top[better] = mix[better], m, fits[better]
     shares[np.diff(bounds) == 0] = 0
@@ -126,7 +129,7 @@ def predict(docs: DataFrame, names: list[str], table: np.ndarray, text: str = "t
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in slices(batches):
-            shares, _ = mixtures(t, table)
+            shares, kept = mixtures(t, table)
             ascii_letters = sums(((LETTER[t.data] >= 97) & (LETTER[t.data] <= 122)).astype(np.int8), t.bounds)
             for i in np.flatnonzero((ascii_letters == 0) & (shares.sum(axis=1) > 0)):
                 if not any(map(str.isalpha, t.text(i).decode())):
@@ -139,7 +142,7 @@ def predict(docs: DataFrame, names: list[str], table: np.ndarray, text: str = "t
                     "key": t.ids,
                     "lang_pred": [names[j] if s else "und" for j, s in zip(top, some)],
                     "score": np.clip(shares.max(axis=1, initial=0), 0, 1),
-                    "languages": pa.array([[names[j] for j in o if x[j] > 0.02] for o, x in zip(order, shares)], pa.list_(pa.string())),
+                    "languages": pa.array([[names[j] for j in o[:n]] if s else [] for o, n, s in zip(order, kept, some)], pa.list_(pa.string())),
                 }
             )
 
