@@ -123,9 +123,11 @@ def mixtures(t: Texts, table: np.ndarray, rounds: int = 8, penalty: float = 3.0)
 def predict(docs: DataFrame, names: list[str], table: np.ndarray, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: ``key``, lang_pred, score (its share of the text), languages (all kept, largest first).
 
-    A text that is null or has no letter is ``und`` with score 0.  Ties go to the language
+    A text that is null or has no letter is ``und`` with score 0.  One with letters but too short for
+    a trigram gets the language with the most learned text, with the score of a guess.  Ties go to the language
     whose name sorts first.
     """
+    usual = int(table.min(axis=0).argmin()) if len(names) else 0  # the more text, the less likely its unseen trigrams
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in slices(batches):
@@ -134,6 +136,9 @@ def predict(docs: DataFrame, names: list[str], table: np.ndarray, text: str = "t
             for i in np.flatnonzero((ascii_letters == 0) & (shares.sum(axis=1) > 0)):
                 if not any(map(str.isalpha, t.text(i).decode())):
                     shares[i] = 0
+            for i in np.flatnonzero((shares.sum(axis=1) == 0) & (np.diff(t.bounds) > 0)) if len(names) else ():
+                if any(map(str.isalpha, t.text(i).decode())):
+                    shares[i, usual], kept[i] = 1 / len(names), 1
             some = shares.sum(axis=1) > 0
             top = shares.argmax(axis=1) if len(names) else np.zeros(len(some), int)
             order = np.argsort(-shares, axis=1, kind="stable")

@@ -28,3 +28,9 @@ def test_every_language_of_a_document_is_listed(spark, said):
     got = predict(spark, said, [mixed, rare, said["l4"]])
     assert [sorted(r["languages"]) for r in got] == [NAMES, ["l1", "l2"], ["l4"]]
     assert got[0]["score"] < 0.25
+
+
+def test_texts_too_short_for_a_trigram(spark, said):
+    got = predict(spark, said, ["A.", "é", "1.", "", None])
+    assert [r["lang_pred"] for r in got] == ["l3", "l3", "und", "und", "und"]
+    assert 0 < got[0]["score"] < 0.5 and got[0]["languages"] == ["l3"]
