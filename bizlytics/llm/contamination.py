@@ -29,7 +29,8 @@ class Index:
         split = [np.array(t.encode().split(), object) for t in texts]
         keys = [self._keys(w) for w in split]
         self.longest = max([len(k) for k in keys], default=1)
-        self.shingles = [Rolling(k).windows(min(SHINGLE, len(k))) for k in keys]
+        self.widths = [min(SHINGLE, len(k)) for k in keys]
+        self.shingles = [Rolling(k).windows(n) for k, n in zip(keys, self.widths)]
         self.vocabulary, ids = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_inverse=True)
         ids = np.split(ids, np.cumsum([len(k) for k in keys])[:-1])
         found = np.zeros(len(self.vocabulary))
@@ -142,7 +143,7 @@ def _search(docs: DataFrame, names: list, index: Index, overlap: float, text: st
             rolling, out = Rolling(keys), []
             for i in best.tolist():
                 a, b, parts = bounds[owner[i]], bounds[owner[i] + 1], index.shingles[item[i]]
-                width = min(SHINGLE, b - a)
+                width = index.widths[item[i]]
                 at = np.arange(a, b - width + 1)
                 held = np.isin(parts, rolling.of(at, at + width))
                 half = max(1, len(held) // 2)
