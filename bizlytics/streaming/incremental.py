@@ -4,7 +4,8 @@
 * ``write_batch`` stores one micro-batch's rows in their own ``_batch=<id>`` partition with
   dynamic partition overwrite.  A micro-batch replayed after a failure rewrites the same
   partition, so output is exactly once without a transactional table format.
-* ``read_latest`` reads such a log back as a table: the row from the latest batch per key.
+* ``read_batches`` reads such a log back with its declared columns, also before anything was
+  written; ``read_latest`` keeps the row from the latest batch per key.
 * ``run_to_completion`` processes everything available and stops (``availableNow``), which
   is how a scheduled incremental job runs; the checkpoint makes the next run resume.
 """
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from bizlytics.sources.tables import conform, table_path, path_exists
 
 BATCH = "_batch"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,27 +40,30 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return conform(stream, name)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as the ``_batch=<batch_id>`` partition of ``path``, replacing that partition only."""
+def write_batch(df: DataFrame, path: str, batch_id: int, *outer: str) -> None:
+    """Write ``df`` as the ``_batch=<batch_id>`` partition of ``path``, replacing that partition only.
+
+    Columns named in ``outer`` become folders around it.
+    """
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*outer, BATCH)
         .parquet(path)
     )
 
 
-def written_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None when nothing was written yet."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col(BATCH) < batch_id)
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Everything written by ``write_batch``, with the columns of ``schema`` and the batch; no rows before the first write."""
+    declared = f"{schema}, {BATCH} bigint"
+    return spark.read.schema(declared).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], declared)
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The latest written row per key of a batch log -> ``columns``."""
-    log = spark.read.parquet(path)
+def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The latest written row per key of a batch log, with the columns of ``schema``."""
+    log = read_batches(spark, path, schema)
+    columns = [c for c in log.columns if c != BATCH]
     values = [c for c in columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)
@@ -68,14 +75,24 @@ def run_to_completion(
     checkpoint: str,
     output_mode: str = "append",
 ) -> None:
-    """Run ``process`` on every micro-batch of what is available now, then stop."""
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Run ``process`` on every micro-batch of what is available now, then stop.
+
+    State goes to RocksDB (off-heap, spills to disk) unless the session chose a store of its own.
+    """
+    conf = stream.sparkSession.conf
+    usual = conf.get(STATE_STORE, None)
+    if usual in (None, IN_MEMORY):
+        conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(process)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        conf.unset(STATE_STORE) if usual is None else conf.set(STATE_STORE, usual)
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

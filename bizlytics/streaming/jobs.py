@@ -26,14 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.delivery.analyses import TRIP_COLUMNS, split_trips, typed_trips
-from bizlytics.functions.dates import hour_start
+from bizlytics.functions.dates import hour_start, month_start
 from bizlytics.operators.lookup import small_lookup
 from bizlytics.operators.sequences import sessionize
 from bizlytics.sources.tables import dataset_key, read_table, work_dir
-from bizlytics.streaming.incremental import BATCH, read_latest, run_to_completion, stream_table, write_batch, written_before
+from bizlytics.streaming.incremental import BATCH, read_batches, read_latest, run_to_completion, stream_table, write_batch
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+TRIPS = (
+    "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance_km decimal(10,2), duration_min int, "
+    "cancellation string, delivered boolean"
+)
 
 
 def _folders(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
@@ -41,18 +43,9 @@ def _folders(spark: SparkSession, job: str, data_dir: str, out_dir: str | None)
     return os.path.join(base, "output"), os.path.join(base, "checkpoint")
 
 
-def _large_state(spark: SparkSession) -> None:
-    """Keep aggregation state in RocksDB (off-heap, spills to disk) unless the session chose a store."""
-    if not spark.conf.get(STATE_STORE, None) or spark.conf.get(STATE_STORE) == (
-        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-    ):
-        spark.conf.set(STATE_STORE, ROCKSDB)
-
-
 def daily_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running units and spend per (order date, customer) over matched sales -> order_date, customer_id, units, spend."""
     output, checkpoint = _folders(spark, "daily_spend", data_dir, out_dir)
-    _large_state(spark)
     menu = small_lookup(read_table(spark, data_dir, "menu").select("product_id", "price"))
     sales = stream_table(spark, data_dir, "dish_sales", max_files_per_trigger)
     totals = (
@@ -62,7 +55,7 @@ def daily_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         .agg(F.count(F.lit(1)).alias("units"), F.sum("price").cast("bigint").alias("spend"))
     )
     run_to_completion(totals, lambda df, bid: write_batch(df, output, bid), checkpoint, "update")
-    return read_latest(spark, output, ["order_date", "customer_id"], ["order_date", "customer_id", "units", "spend"])
+    return read_latest(spark, output, ["order_date", "customer_id"], "order_date date, customer_id string, units bigint, spend bigint")
 
 
 def current_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,7 +64,6 @@ def current_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None
     -> customer_id, plan_id, plan_name, start_date, events.
     """
     output, checkpoint = _folders(spark, "current_plans", data_dir, out_dir)
-    _large_state(spark)
     plans = read_table(spark, data_dir, "plans")
     known = small_lookup(plans.select("plan_id"))
     events = stream_table(spark, data_dir, "subscriptions", max_files_per_trigger)
@@ -83,7 +75,7 @@ def current_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .select("customer_id", F.col("_s.plan_id").alias("plan_id"), F.col("_s.start_date").alias("start_date"), "events")
     )
     run_to_completion(latest, lambda df, bid: write_batch(df, output, bid), checkpoint, "update")
-    table = read_latest(spark, output, ["customer_id"], ["customer_id", "plan_id", "start_date", "events"])
+    table = read_latest(spark, output, ["customer_id"], "customer_id bigint, plan_id bigint, start_date date, events bigint")
     named = table.join(small_lookup(plans.select("plan_id", "plan_name")), "plan_id")
     return named.select("customer_id", "plan_id", "plan_name", "start_date", "events")
 
@@ -101,17 +93,12 @@ def hourly_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
         )
         parts = hourly.groupBy("window_start", "order_id").agg(
             F.count(F.lit(1)).alias("lines"), F.count("pizza_id").alias("pizzas")
-        ).withColumn("day", F.to_date("window_start"))
-        (
-            parts.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", BATCH)
-            .parquet(contributions)
-        )
-        touched = parts.select("day", "window_start").distinct()
-        everything = spark.read.parquet(contributions).where(F.col(BATCH) <= batch_id)
-        affected = everything.join(touched, ["day", "window_start"], "left_semi")
+        ).withColumn("month", month_start("window_start"))
+        # A task holds one stretch of time, so it writes to few months.
+        write_batch(parts.repartitionByRange("window_start"), contributions, batch_id, "month")
+        written = read_batches(spark, contributions, "window_start timestamp_ntz, order_id bigint, lines bigint, pizzas bigint, month date")
+        touched = written.where(F.col(BATCH) == batch_id).select("month", "window_start").distinct()
+        affected = written.where(F.col(BATCH) <= batch_id).join(touched, ["month", "window_start"], "left_semi")
         fresh = affected.groupBy("window_start").agg(
             F.sum("lines").cast("bigint").alias("lines"),
             F.sum("pizzas").cast("bigint").alias("pizzas"),
@@ -120,34 +107,28 @@ def hourly_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
         write_batch(fresh, totals, batch_id)
 
     run_to_completion(lines, process, checkpoint)
-    return read_latest(spark, totals, ["window_start"], ["window_start", "lines", "pizzas", "orders"])
+    return read_latest(spark, totals, ["window_start"], "window_start timestamp_ntz, lines bigint, pizzas bigint, orders bigint")
 
 
 def trips_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed courier trips as rows arrive, unreadable rows quarantined, exact repeats written once.
 
-    A row's identity is a SHA-256 of its raw values; rows already written by an earlier
-    micro-batch (typed or quarantined) are skipped.
+    A row's identity is a SHA-256 of its raw values, kept as state: repeats are dropped without
+    reading what was written before.
     -> order_id, runner_id, pickup_time, distance_km, duration_min, cancellation, delivered.
     """
     output, checkpoint = _folders(spark, "trips_clean", data_dir, out_dir)
     typed_path = os.path.join(output, "trips")
-    quarantine_path = os.path.join(output, "quarantine")
     raw = stream_table(spark, data_dir, "runner_orders", max_files_per_trigger)
-    raw_columns = raw.columns
+    rows = raw.withColumn("_row", F.sha2(F.to_json(F.struct("*")), 256)).dropDuplicates(["_row"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.distinct().withColumn("_row", F.sha2(F.to_json(F.struct(*raw_columns)), 256))
-        for path in (typed_path, quarantine_path):
-            earlier = written_before(spark, path, batch_id)
-            if earlier is not None:
-                keyed = keyed.join(earlier.select("_row"), "_row", "left_anti")
-        good, bad = split_trips(typed_trips(keyed), raw_columns, carry=("_row",))
+        good, bad = split_trips(typed_trips(batch.drop("_row")), raw.columns)
         write_batch(good, typed_path, batch_id)
-        write_batch(bad, quarantine_path, batch_id)
+        write_batch(bad, os.path.join(output, "quarantine"), batch_id)
 
-    run_to_completion(raw, process, checkpoint)
-    return spark.read.parquet(typed_path).select(*TRIP_COLUMNS)
+    run_to_completion(rows, process, checkpoint)
+    return read_batches(spark, typed_path, TRIPS).select(*TRIP_COLUMNS)
 
 
 def customer_sessions(
@@ -174,7 +155,8 @@ def customer_sessions(
         )
         write_batch(parts, contributions, batch_id)
         touched = parts.select("customer_id").distinct()
-        history = spark.read.parquet(contributions).where(F.col(BATCH) <= batch_id).join(touched, "customer_id", "left_semi")
+        written = read_batches(spark, contributions, "customer_id bigint, order_time timestamp_ntz, order_id bigint, pizzas bigint")
+        history = written.where(F.col(BATCH) <= batch_id).join(touched, "customer_id", "left_semi")
         starts = sessionize(history, "customer_id", "order_time", gap_minutes * 60)
         tagged = history.join(starts, ["customer_id", "order_time"])
         fresh = tagged.groupBy("customer_id", "session_start").agg(
@@ -185,7 +167,9 @@ def customer_sessions(
         write_batch(fresh, sessions_path, batch_id)
 
     run_to_completion(lines, process, checkpoint)
-    written = spark.read.parquet(sessions_path)
+    written = read_batches(
+        spark, sessions_path, "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, orders bigint, pizzas bigint"
+    )
     latest = written.groupBy("customer_id").agg(F.max(BATCH).alias(BATCH))
     current = written.join(latest, ["customer_id", BATCH])
     return current.select("customer_id", "session_start", "session_end", "orders", "pizzas")
