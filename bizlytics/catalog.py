@@ -36,6 +36,9 @@ JOBS: dict[str, Job] = {
     "loyalty_heavy_customers_approx": loyalty.heavy_customers,
     "loyalty_customer_segments": loyalty.customer_segments,
     "loyalty_tables_load": loyalty.load_tables,
+    "loyalty_dish_pairs": loyalty.dish_pairs,
+    "loyalty_join_uplift": loyalty.join_uplift,
+    "loyalty_dish_suggestions": loyalty.dish_suggestions,
     "delivery_item_count": delivery.item_count,
     "delivery_order_count": delivery.order_count,
     "delivery_orders_by_runner": delivery.orders_by_runner,
@@ -78,6 +81,10 @@ JOBS: dict[str, Job] = {
     "delivery_lines_clean": delivery.lines_clean,
     "delivery_trips_upsert": delivery.trips_upsert,
     "delivery_tables_load": delivery.load_tables,
+    "delivery_ingredient_cost": delivery.ingredient_cost,
+    "delivery_profit_by_month": delivery.profit_by_month,
+    "delivery_peak_load": delivery.peak_load,
+    "delivery_busy_courier_orders": delivery.busy_courier_orders,
     "subs_journeys": subscriptions.journeys,
     "subs_customer_count": subscriptions.customer_count,
     "subs_monthly_trials": subscriptions.monthly_trials,
@@ -100,6 +107,8 @@ JOBS: dict[str, Job] = {
     "subs_plan_steady_state": subscriptions.plan_steady_state,
     "subs_churn_propensity": subscriptions.churn_propensity,
     "subs_tables_load": subscriptions.load_tables,
+    "subs_payments": subscriptions.payments,
+    "subs_survival_curve": subscriptions.survival_curve,
     "subs_events_append": subscriptions.events_append,
     "weekly_clean": weekly.clean,
     "weekly_weekdays": weekly.weekdays,
@@ -121,9 +130,14 @@ JOBS: dict[str, Job] = {
     "weekly_impact_by_dimension": weekly.impact_by_dimension,
     "weekly_sales_forecast": weekly.sales_forecast,
     "weekly_region_weekly_growth": weekly.region_weekly_growth,
+    "weekly_sales_cube": weekly.sales_cube,
     "loyalty_daily_spend_stream": streaming.daily_spend,
     "delivery_hourly_stream": streaming.hourly_orders,
     "delivery_trips_stream_clean": streaming.trips_clean,
     "subs_current_plan_stream": streaming.current_plans,
     "delivery_customer_sessions_stream": streaming.customer_sessions,
+    "delivery_order_status_stream": streaming.order_status,
+    "subs_plan_history": streaming.plan_history,
+    "delivery_active_customers_approx": streaming.active_customers,
+    "delivery_closed_sessions_stream": streaming.closed_sessions,
 }

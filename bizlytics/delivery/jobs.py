@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.delivery import analyses as a
+from bizlytics.delivery import costs, couriers
 from bizlytics.operators.lookup import small_lookup
 from bizlytics.sources.loads import LoadStep, flag_unknown, run_load
 from bizlytics.sources.merge import merge_by_key
@@ -186,6 +187,28 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.net_revenue(_lines(spark, data_dir), _trips(spark, data_dir))
 
 
+def ingredient_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.ingredient_cost(
+        _lines(spark, data_dir), _trips(spark, data_dir), _recipes(spark, data_dir), _toppings(spark, data_dir),
+        read_table(spark, data_dir, "topping_costs"),
+    )
+
+
+def profit_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.profit_by_month(
+        _lines(spark, data_dir), _trips(spark, data_dir), _names(spark, data_dir), _recipes(spark, data_dir), _toppings(spark, data_dir),
+        read_table(spark, data_dir, "topping_costs"),
+    )
+
+
+def peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return couriers.peak_load(_trips(spark, data_dir))
+
+
+def busy_courier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return couriers.busy_courier_orders(_lines(spark, data_dir), _trips(spark, data_dir))
+
+
 def ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the runner ratings table (replacing any earlier one) and return it."""
     target = f"{out_dir or work_dir(spark, 'delivery', dataset_key(data_dir))}/runner_ratings"

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from bizlytics.operators.lookup import small_lookup
 from bizlytics.operators.ranking import keep_group_max, top_n
 from bizlytics.operators.units import count_units, expand_units
+from bizlytics.sources.tables import reuse
 
 C, D, P = "customer_id", "order_date", "product_id"
 
@@ -288,3 +289,72 @@ def customer_segments(sales: DataFrame, menu: DataFrame, bands: int = 3) -> Data
     return out.withColumn(
         "segment", F.format_string("spend %d / visits %d", F.col("spend_band"), F.col("visit_band"))
     )
+
+
+def dish_pairs(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Dishes bought on the same visit (a customer's day), most frequent pair first.
+
+    Repeated units collapse to the set of a visit's dishes, and equal sets to one row with a count,
+    before dishes are paired.  lift compares the visits with both dishes to what chance would give.
+    -> dish_a, dish_b (dish_a first by bytes), visits, lift.
+    """
+    bought = matched_sales(sales, menu).where(F.col(D).isNotNull()).select(C, D, "product_name").distinct()
+    visits = bought.groupBy(C, D).agg(F.array_sort(F.collect_list("product_name")).alias("dishes"))
+    found = _shared_baskets(visits.groupBy("dishes").agg(F.count(F.lit(1)).alias("n")))
+    lift = F.col("both").cast("double") * F.col("all") / (F.col("own").cast("double") * F.col("other"))
+    found = found.select(F.col("a").alias("dish_a"), F.col("b").alias("dish_b"), F.col("both").alias("visits"), lift.alias("lift"))
+    return found.orderBy(F.desc("visits"), "dish_a", "dish_b")
+
+
+def _shared_baskets(baskets: DataFrame) -> DataFrame:
+    """Of ``baskets`` (sorted dishes, n), those with both dishes of every pair, with either, and all of them.
+
+    -> a, b (a first by bytes), both, own (with a), other (with b), all.
+    """
+    nobody = F.lit(None).cast("string")
+    # A dish paired with itself stands for its own baskets, NULL for all of them.
+    later = lambda d, i: F.transform(F.slice("dishes", i + 1, F.size("dishes")), lambda e: F.struct(d.alias("a"), e.alias("b")))
+    pairs = F.concat(F.flatten(F.transform("dishes", later)), F.array(F.struct(nobody.alias("a"), nobody.alias("b"))))
+    counts = baskets.select(F.explode(pairs).alias("p"), "n").groupBy("p.a", "p.b").agg(F.sum("n").alias("both"))
+    counts = counts.withColumn("all", F.max(F.when(F.col("a").isNull(), F.col("both"))).over(Window.partitionBy()))
+    single = small_lookup(counts.where("a = b").select("a", F.col("both").alias("own")))
+    return counts.where("a < b").join(single, "a").join(single.select(F.col("a").alias("b"), F.col("own").alias("other")), "b")
+
+
+def dish_suggestions(sales: DataFrame, menu: DataFrame, n: int = 3) -> DataFrame:
+    """Up to ``n`` dishes that each customer never bought and that buyers of the same dishes like best.
+
+    Two dishes are alike by the cosine of their buyers; a dish scores the sum of its likeness to all that the
+    customer bought.  Customers with the same dishes get the same suggestions, so these are worked out once for
+    each set of dishes.  Customers who bought everything, or only dishes that nobody combines, get none.
+    -> customer_id, place (1 is best), dish, score.
+    """
+    bought = matched_sales(sales, menu).select(C, "product_name").distinct()
+    customers = reuse(bought.groupBy(C).agg(F.array_sort(F.collect_list("product_name")).alias("dishes")))
+    baskets = reuse(customers.groupBy("dishes").agg(F.count(F.lit(1)).alias("n")))
+    alike = _shared_baskets(baskets).select("a", "b", (F.col("both") / F.sqrt(F.col("own").cast("double") * F.col("other"))).alias("likeness"))
+    alike = alike.union(alike.select("b", "a", "likeness"))
+    scores = baskets.select("dishes", F.explode("dishes").alias("a")).join(small_lookup(alike), "a").where(~F.array_contains("dishes", F.col("b")))
+    scores = scores.groupBy("dishes", F.col("b").alias("dish")).agg(F.round(F.sum("likeness"), 6).alias("score"))
+    place = F.row_number().over(Window.partitionBy("dishes").orderBy(F.desc("score"), "dish"))
+    best = scores.withColumn("place", place).where(F.col("place") <= n)
+    return customers.join(best, "dishes").select(C, "place", "dish", "score")
+
+
+def join_uplift(sales: DataFrame, menu: DataFrame, members: DataFrame, days: int = 30) -> DataFrame:
+    """Units and spend of each member in the ``days`` before joining and in as many from the join day on.
+
+    Members join on their earliest date.  Sales are summed per customer and date before they meet members.
+    -> customer_id, join_date, units_before, spend_before, units_after, spend_after, spend_change.
+    """
+    joined = members.groupBy(C).agg(F.min("join_date").alias("join_date")).where(F.col("join_date").isNotNull())
+    daily = matched_sales(sales, menu).groupBy(C, D).agg(F.count(F.lit(1)).alias("units"), F.sum("price").cast("bigint").alias("spend"))
+    since = F.datediff(D, "join_date")
+    windows = {"before": since.between(-days, -1), "after": since.between(0, days - 1)}
+    sums = [
+        F.coalesce(F.sum(F.when(inside, F.col(value))), F.lit(0)).cast("bigint").alias(f"{value}_{name}")
+        for name, inside in windows.items()
+        for value in ("units", "spend")
+    ]
+    found = joined.join(daily, C, "left").groupBy(C, "join_date").agg(*sums)
+    return found.withColumn("spend_change", F.col("spend_after") - F.col("spend_before"))

@@ -111,3 +111,17 @@ def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             LoadStep("members", members, f"{out_dir}/members", F.col("join_date").isNull()),
         ],
     )
+
+
+def dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales, menu, _ = _tables(spark, data_dir)
+    return a.dish_pairs(sales, menu)
+
+
+def join_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.join_uplift(*_tables(spark, data_dir))
+
+
+def dish_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales, menu, _ = _tables(spark, data_dir)
+    return a.dish_suggestions(sales, menu)

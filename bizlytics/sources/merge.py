@@ -45,6 +45,15 @@ def latest_per_key(batch: DataFrame, keys: list[str], prefer: list[str]) -> Data
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in prefer + others]).select(*batch.columns)
 
 
+def write_version(df: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``table_dir`` and return it as read back."""
+    spark = df.sparkSession
+    number = max([n for n, _ in _versions(spark, table_dir)], default=0) + 1
+    target = f"{table_dir}/v-{number:08d}-{uuid.uuid4().hex}"
+    df.write.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
+
+
 def merge_by_key(spark: SparkSession, table_dir: str, batch: DataFrame, keys: list[str], prefer: list[str]) -> DataFrame:
     """Upsert ``batch`` into the table at ``table_dir`` and return the new current version."""
     updates = latest_per_key(batch, keys, prefer)
@@ -52,7 +61,4 @@ def merge_by_key(spark: SparkSession, table_dir: str, batch: DataFrame, keys: li
     merged = updates
     if current is not None:
         merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    number = max([n for n, _ in _versions(spark, table_dir)], default=0) + 1
-    target = f"{table_dir}/v-{number:08d}-{uuid.uuid4().hex}"
-    merged.write.parquet(target)
-    return spark.read.schema(merged.schema).parquet(target)
+    return write_version(merged, table_dir)

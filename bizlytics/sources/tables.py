@@ -35,6 +35,7 @@ SCHEMAS: dict[str, str] = {
     "pizza_names": "pizza_id bigint, pizza_name string",
     "pizza_recipes": "pizza_id bigint, toppings string",
     "pizza_toppings": "topping_id bigint, topping_name string",
+    "topping_costs": "topping_id bigint, unit_cost decimal(5,2)",
     # subscriptions
     "plans": "plan_id bigint, plan_name string, price decimal(5,2)",
     "subscriptions": "customer_id bigint, plan_id bigint, start_date date",

@@ -69,6 +69,13 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) ->
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*columns)
 
 
+def read_owned(spark: SparkSession, path: str, owner: str, schema: str) -> DataFrame:
+    """The rows that the latest batch with an ``owner`` wrote for it: each batch replaces all rows of its owners."""
+    log = read_batches(spark, path, schema)
+    latest = log.groupBy(owner).agg(F.max(BATCH).alias(BATCH))
+    return log.join(latest, [owner, BATCH]).select(*[c for c in log.columns if c != BATCH])
+
+
 def run_to_completion(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],

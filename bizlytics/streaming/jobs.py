@@ -16,21 +16,28 @@ dropped: no watermark discards data, so every row counts however late it arrives
 * ``customer_sessions`` - order sessions per customer; each micro-batch recomputes the
   sessions of the customers it touched from their stored (time, order) contributions, so a
   late order that bridges two sessions merges them.
+* ``order_status`` - one status per order from the streams of order lines and courier rows.
+* ``active_customers`` - distinct customers over any range of days, from daily sketches that merge.
+* ``closed_sessions`` - order sessions published once they can't change, with late lines kept apart.
+* ``plan_history`` - the plan periods of each subscriber, rebuilt for those with new events.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlytics.delivery.analyses import TRIP_COLUMNS, split_trips, typed_trips
 from bizlytics.functions.dates import hour_start, month_start
+from bizlytics.functions.text import is_delivered, pickup_timestamp
 from bizlytics.operators.lookup import small_lookup
 from bizlytics.operators.sequences import sessionize
-from bizlytics.sources.tables import dataset_key, read_table, work_dir
-from bizlytics.streaming.incremental import BATCH, read_batches, read_latest, run_to_completion, stream_table, write_batch
+from bizlytics.sources.tables import dataset_key, read_table, reuse, work_dir
+from bizlytics.streaming.incremental import BATCH, read_batches, read_latest, read_owned, run_to_completion, stream_table, write_batch
+from bizlytics.subscriptions.billing import counted_events, plan_periods
 
 TRIPS = (
     "order_id bigint, runner_id bigint, pickup_time timestamp_ntz, distance_km decimal(10,2), duration_min int, "
@@ -38,6 +45,9 @@ TRIPS = (
 )
 
 
+SKETCH_BITS = 14  # an error of 0.8 % in two of three estimates; 16 KB a day at most
+
+
 def _folders(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> tuple[str, str]:
     base = out_dir or work_dir(spark, "streams", job, dataset_key(data_dir))
     return os.path.join(base, "output"), os.path.join(base, "checkpoint")
@@ -167,9 +177,143 @@ def customer_sessions(
         write_batch(fresh, sessions_path, batch_id)
 
     run_to_completion(lines, process, checkpoint)
-    written = read_batches(
-        spark, sessions_path, "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, orders bigint, pizzas bigint"
+    return read_owned(
+        spark, sessions_path, "customer_id", "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, orders bigint, pizzas bigint"
+    )
+
+
+def order_status(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each order's status from two streams, order lines and courier rows, whichever arrives first.
+
+    Both streams feed one aggregation by order of minima, sums and flags, so the order of arrival doesn't matter.
+    status: unknown (no lines), waiting (no courier row), delivered or cancelled.
+    -> order_id, ordered_at, pizzas, picked_up_at, status.
+    """
+    output, checkpoint = _folders(spark, "order_status", data_dir, out_dir)
+    lines = stream_table(spark, data_dir, "customer_orders", max_files_per_trigger)
+    lines = lines.select("order_id", F.col("order_time").alias("ordered_at"), F.col("pizza_id").isNotNull().cast("bigint").alias("pizzas"), F.lit(True).alias("_line"))
+    trips = stream_table(spark, data_dir, "runner_orders", max_files_per_trigger)
+    trips = trips.select("order_id", pickup_timestamp("pickup_time").alias("picked_up_at"), is_delivered("pickup_time").alias("_delivered"))
+    orders = lines.unionByName(trips, allowMissingColumns=True).groupBy("order_id").agg(
+        F.min("ordered_at").alias("ordered_at"),
+        F.coalesce(F.sum("pizzas"), F.lit(0)).alias("pizzas"),
+        F.min("picked_up_at").alias("picked_up_at"),
+        F.max("_line").alias("_line"),
+        F.max("_delivered").alias("_delivered"),
+    )
+    status = (
+        F.when(F.col("_line").isNull(), "unknown").when(F.col("_delivered").isNull(), "waiting").when(F.col("_delivered"), "delivered").otherwise("cancelled")
     )
-    latest = written.groupBy("customer_id").agg(F.max(BATCH).alias(BATCH))
-    current = written.join(latest, ["customer_id", BATCH])
-    return current.select("customer_id", "session_start", "session_end", "orders", "pizzas")
+    named = orders.select("order_id", "ordered_at", "pizzas", "picked_up_at", status.alias("status"))
+    run_to_completion(named, lambda df, bid: write_batch(df, output, bid), checkpoint, "update")
+    return read_latest(
+        spark, output, ["order_id"], "order_id bigint, ordered_at timestamp_ntz, pizzas bigint, picked_up_at timestamp_ntz, status string"
+    )
+
+
+def plan_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Which plan each subscriber held from when to when, corrected as later events arrive.
+
+    A batch is stored as one event per customer and day.  The periods of the customers in it are then
+    built anew from all their stored days and replace their earlier ones, so any split into
+    batches ends in the same history.
+    -> customer_id, plan_id, valid_from, valid_to.
+    """
+    output, checkpoint = _folders(spark, "plan_history", data_dir, out_dir)
+    days, periods = os.path.join(output, "days"), os.path.join(output, "periods")
+    plans = read_table(spark, data_dir, "plans")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(counted_events(batch, plans), days, batch_id)
+        written = read_batches(spark, days, "customer_id bigint, start_date date, plan_id bigint").where(F.col(BATCH) <= batch_id)
+        touched = written.where(F.col(BATCH) == batch_id).select("customer_id").distinct()
+        known = written.join(touched, "customer_id", "left_semi").groupBy("customer_id", "start_date").agg(F.max("plan_id").alias("plan_id"))
+        write_batch(plan_periods(known), periods, batch_id)
+
+    run_to_completion(stream_table(spark, data_dir, "subscriptions", max_files_per_trigger), process, checkpoint)
+    return read_owned(spark, periods, "customer_id", "customer_id bigint, plan_id bigint, valid_from date, valid_to date")
+
+
+SUMMARIES = "order_date date, customers binary"
+
+
+def customer_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stored summaries of each day's ordering customers, brought up to date with new order lines.
+
+    A summary is a HyperLogLog sketch of a fixed size.  Every batch adds its own sketches and days may have several:
+    they merge, so late lines reach their day without reading others again.  -> order_date, customers.
+    """
+    output, checkpoint = _folders(spark, "customer_summaries", data_dir, out_dir)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        daily = batch.where(F.col("order_time").isNotNull()).groupBy(F.to_date("order_time").alias("order_date"))
+        write_batch(daily.agg(F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers")), output, batch_id)
+
+    run_to_completion(stream_table(spark, data_dir, "customer_orders", max_files_per_trigger), process, checkpoint)
+    return read_batches(spark, output, SUMMARIES).groupBy("order_date").agg(F.hll_union_agg("customers").alias("customers"))
+
+
+def customers_between(summaries: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """About how many different customers ordered from ``first`` to ``last``, both included -> customers."""
+    chosen = summaries.where(F.col("order_date").between(first, last))
+    return chosen.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("customers")), F.lit(0)).alias("customers"))
+
+
+def active_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, days: int = 28
+) -> DataFrame:
+    """About how many different customers ordered in the ``days`` up to each day with an order -> order_date, active_customers."""
+    summaries = customer_summaries(spark, data_dir, out_dir, max_files_per_trigger)
+    recent = Window.orderBy(F.unix_date("order_date")).rangeBetween(1 - days, 0)  # one row for each day
+    return summaries.select("order_date", F.hll_sketch_estimate(F.hll_union_agg("customers").over(recent)).alias("active_customers"))
+
+
+LINE = "customer_id bigint, order_id bigint, pizza_id bigint, order_time timestamp_ntz"
+CLOSED = "customer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, orders bigint, pizzas bigint, lines bigint"
+
+
+def closed_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    gap_minutes: int = 30,
+    delay_minutes: int = 1440,
+) -> DataFrame:
+    """Each order session once, as soon as no line can change it any more.
+
+    Lines may come up to ``delay_minutes`` after the latest order time seen before their batch; later ones go to
+    the table ``late``.  A session is closed when the next line of its customer could only start another
+    one; until then its lines wait in the table ``open``.  Every timed line is in a closed session, open or late.
+    -> customer_id, session_start, session_end, orders, pizzas, lines.
+    """
+    output, checkpoint = _folders(spark, "closed_sessions", data_dir, out_dir)
+    closed, waiting, late = (os.path.join(output, name) for name in ("closed", "open", "late"))
+    marks = os.path.join(output, "marks")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.where(F.col("order_time").isNotNull()).select("customer_id", "order_id", "pizza_id", "order_time")
+        latest = lambda rows: rows.agg(F.max("order_time")).first()[0]
+        before = latest(read_batches(spark, marks, "order_time timestamp_ntz").where(F.col(BATCH) < batch_id))
+        newest = max(filter(None, [before, latest(lines)]), default=None)
+        write_batch(spark.createDataFrame([(newest,)], "order_time timestamp_ntz"), marks, batch_id)
+        if newest is None:
+            return
+        delay = dt.timedelta(minutes=delay_minutes)
+        on_time = F.lit(True) if before is None else F.col("order_time") >= F.lit(before - delay)
+        write_batch(lines.where(~on_time), late, batch_id)
+        held = read_batches(spark, waiting, LINE).where(F.col(BATCH) == batch_id - 1).drop(BATCH)
+        rows = held.union(lines.where(on_time))
+        starts = sessionize(rows, "customer_id", "order_time", gap_minutes * 60)
+        tagged = reuse(rows.join(starts, ["customer_id", "order_time"]))
+        sessions = tagged.groupBy("customer_id", "session_start").agg(
+            F.max("order_time").alias("session_end"), F.count_distinct("order_id").alias("orders"),
+            F.count("pizza_id").alias("pizzas"), F.count(F.lit(1)).alias("lines"),
+        )
+        done = F.col("session_end") < F.lit(newest - delay - dt.timedelta(minutes=gap_minutes))
+        write_batch(sessions.where(done), closed, batch_id)
+        still = sessions.where(~done).select("customer_id", "session_start")
+        write_batch(tagged.join(still, ["customer_id", "session_start"], "left_semi").select(*lines.columns), waiting, batch_id)
+
+    run_to_completion(stream_table(spark, data_dir, "customer_orders", max_files_per_trigger), process, checkpoint)
+    return read_batches(spark, closed, CLOSED).drop(BATCH)

@@ -10,7 +10,7 @@ from bizlytics.sources.batches import append_in_batches
 from bizlytics.sources.loads import LoadStep, flag_unknown, run_load
 from bizlytics.sources.tables import dataset_key, read_table, work_dir
 from bizlytics.subscriptions import analyses as a
-from bizlytics.subscriptions import churn_model
+from bizlytics.subscriptions import billing, churn_model
 
 
 def _tables(spark: SparkSession, data_dir: str):
@@ -101,6 +101,14 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_model.churn_propensity(*_tables(spark, data_dir))
 
 
+def payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.payments(*_tables(spark, data_dir))
+
+
+def survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.survival_curve(*_tables(spark, data_dir))
+
+
 def load_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load plans and subscriptions into domain tables and report flagged events.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -352,3 +353,20 @@ def sales_forecast(spark: SparkSession, rows: DataFrame, horizon: int = 4) -> Da
         F.col("weeks_ahead").cast("int"),
         (F.col("_a") + F.col("_b") * F.col("weeks_ahead")).alias("forecast_sales"),
     )
+
+
+CUBE_COLUMNS = ("region", "platform", "age_band", "demographic", "customer_type")
+
+
+def sales_cube(rows: DataFrame, columns: Sequence[str] = CUBE_COLUMNS) -> DataFrame:
+    """Yearly sales and transactions for every combination of any of ``columns``; NULL there means all values.
+
+    A missing value in the feed counts as 'Unknown', so it never looks like a subtotal.  The feed is
+    summed once to its finest combinations, and only those few rows are summed again for every subset.
+    -> calendar_year, the columns, sales, transactions.
+    """
+    sums = [F.sum("sales").cast("bigint").alias("sales"), F.sum("transactions").cast("bigint").alias("transactions")]
+    known = rows.select("calendar_year", *[F.coalesce(c, F.lit("Unknown")).alias(c) for c in columns], "sales", "transactions")
+    finest = known.groupBy("calendar_year", *columns).agg(*sums)
+    subsets = [["calendar_year", *chosen] for n in range(len(columns) + 1) for chosen in combinations(columns, n)]
+    return finest.groupingSets(subsets, "calendar_year", *columns).agg(*sums)

@@ -90,5 +90,9 @@ def sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.sales_forecast(spark, _rows(spark, data_dir))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.sales_cube(_rows(spark, data_dir))
+
+
 def region_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.region_weekly_growth(_rows(spark, data_dir))

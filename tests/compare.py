@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "menu", "dish_sales", "members", "runners", "customer_orders", "runner_orders", "pizza_names",
-    "pizza_recipes", "pizza_toppings", "plans", "subscriptions", "weekly_sales",
+    "pizza_recipes", "pizza_toppings", "topping_costs", "plans", "subscriptions", "weekly_sales",
 ]
 
 

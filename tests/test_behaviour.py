@@ -6,6 +6,7 @@ import shutil
 import tempfile
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from bizlytics.delivery import analyses as dl
 from bizlytics.delivery import jobs as delivery
 from bizlytics.loyalty import jobs as loyalty
+from bizlytics.reference_sql import reference_sql
 from bizlytics.sources.merge import merge_by_key
 from bizlytics.streaming import jobs as streaming
 from bizlytics.subscriptions import jobs as subscriptions
@@ -208,6 +210,7 @@ STREAMS = [
     ("delivery_trips_stream_clean", streaming.trips_clean, "runner_orders", [], "delivery/trips_stream_clean.sql"),
     ("subs_current_plan_stream", streaming.current_plans, "subscriptions", ["plans"], "subscriptions/current_plan_stream.sql"),
     ("delivery_customer_sessions_stream", streaming.customer_sessions, "customer_orders", [], "delivery/customer_sessions_stream.sql"),
+    ("subs_plan_history", streaming.plan_history, "subscriptions", ["plans"], "subscriptions/plan_history.sql"),
 ]
 
 
@@ -235,6 +238,36 @@ def test_stream_restarts_without_loss_or_doubles(spark, name, job, table, lookup
     assert_same(result, con, text)
 
 
+@pytest.mark.parametrize("late", ["customer_orders", "runner_orders"])
+def test_order_status_in_any_order_of_arrival(spark, late):
+    """One table arrives a run later than the other, in several files; a run without new files changes nothing."""
+    src, data_dir, out_dir = folder("odd"), tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    files = {t: _split_table(src, data_dir, t, 3, None) for t in ("customer_orders", "runner_orders")}
+    held_back = tempfile.mkdtemp(prefix="stream-held-")
+    for path in files[late][1:]:
+        shutil.move(path, held_back)
+    streaming.order_status(spark, data_dir, out_dir, max_files_per_trigger=1).count()
+    for path in files[late][1:]:
+        shutil.move(os.path.join(held_back, os.path.basename(path)), path)
+    streaming.order_status(spark, data_dir, out_dir, max_files_per_trigger=2).count()
+    assert_same(streaming.order_status(spark, data_dir, out_dir), duck(src), reference_sql("delivery", "order_status_stream"))
+
+
+@pytest.mark.parametrize("kinds", ["good", "bad", "good good", "bad good", "none good"])
+def test_trips_stream_with_one_sided_batches(spark, kinds):
+    """Files, one for each batch, that hold only readable, only unreadable or no courier rows; all are made up for the test."""
+    data_dir, out_dir = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    os.makedirs(os.path.join(data_dir, "runner_orders.parquet"))
+    schema = pa.schema([("order_id", pa.int64()), ("runner_id", pa.int64()), *[(c, pa.string()) for c in ("pickup_time", "distance", "duration", "cancellation")]])
+    texts = {"good": ("2021-01-01 10:00:00", "3km", "9 mins", None), "bad": ("soon", "3km", "9 mins", None)}
+    for i, kind in enumerate(kinds.split()):
+        rows = [dict(zip(schema.names, (i, 1, *texts[kind])))] * 2 if kind in texts else []
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(data_dir, "runner_orders.parquet", f"{i}.parquet"))
+    for _ in range(2):
+        got = [r["order_id"] for r in streaming.trips_clean(spark, data_dir, out_dir, max_files_per_trigger=1).orderBy("order_id").collect()]
+        assert got == [i for i, kind in enumerate(kinds.split()) if kind == "good"]
+
+
 def test_weekly_growth_on_built_rows(spark):
     # Made-up feed rows: a gap week, a zero-sales week, a NULL region, a repeated row and an unreadable date.
     schema = "week_date string, region string, platform string, segment string, customer_type string, transactions bigint, sales bigint"

@@ -15,6 +15,7 @@ SIDE_EFFECTS = {
     "loyalty_tables_load", "delivery_tables_load", "subs_tables_load", "subs_events_append", "delivery_trips_upsert",
     "delivery_ratings", "delivery_report", "delivery_trips_clean", "delivery_lines_clean", "weekly_clean",
     "loyalty_daily_spend_stream", "delivery_hourly_stream", "delivery_trips_stream_clean", "subs_current_plan_stream",
+    "delivery_order_status_stream", "subs_plan_history",
     "subs_plan_steady_state", "subs_churn_propensity",
 }
 BATCH = sorted(k for k in JOBS if k not in SIDE_EFFECTS)
