@@ -29,7 +29,6 @@ from bizlytics.functions.dates import week_monday, weekday_sunday_zero
 from bizlytics.functions.hashing import keyed_rating
 from bizlytics.functions.numbers import rounded_ratio, rounded_ratio_small
 from bizlytics.functions.text import (
-    all_pieces_known,
     distance_centikm,
     distance_km,
     duration_minutes,
@@ -42,7 +41,7 @@ from bizlytics.functions.text import (
     seconds_between,
     split_trimmed,
 )
-from bizlytics.operators.lookup import bounded_values, is_bounded, small_lookup
+from bizlytics.operators.lookup import small_lookup
 from bizlytics.operators.ranking import top_n
 from bizlytics.operators.sequences import sessionize
 
@@ -78,28 +77,17 @@ def _name_key(name: Column) -> Column:
     return F.struct(F.lower(name).alias("low"), name.alias("name"))
 
 
-# Largest topping lookup turned into an in-expression map for per-line naming.
-MAP_LOOKUP_ROWS = 10_000
+def _list_keys(lines: DataFrame) -> DataFrame:
+    """``lines`` with their lists as ``_x`` (extras) and ``_e`` (exclusions), '' when missing: few distinct values."""
+    text = lambda c: F.when(is_present(c), F.col(c)).otherwise(F.lit(""))
+    return lines.withColumn("_x", text("extras")).withColumn("_e", text("exclusions"))
 
 
-def _topping_names(toppings: DataFrame) -> Column:
-    """A map column topping_id -> topping_name built from the size-checked lookup."""
-    if not is_bounded(toppings, MAP_LOOKUP_ROWS):
-        raise ValueError("the topping lookup is too large to name toppings line by line; use grain='order'")
-    pairs = toppings.select("topping_id", "topping_name").where(F.col("topping_id").isNotNull()).distinct().collect()
-    if not pairs:
-        return F.create_map().cast("map<bigint,string>")
-    return F.create_map(*[F.lit(v) for r in pairs for v in (r[0], r[1])])
-
-
-def _named(ids: Column, names: Column) -> Column:
-    """Topping names of an id array, unknown ids left out, order and repeats kept."""
-    return F.filter(F.transform(ids, lambda t: F.try_element_at(names, t)), lambda n: n.isNotNull())
-
-
-def _sorted_text(names: Column) -> Column:
-    """Names ordered by their lower-cased form, then by bytes."""
-    return F.transform(F.sort_array(F.transform(names, lambda n: F.struct(F.lower(n).alias("low"), n.alias("name")))), lambda s: s["name"])
+def _names_by_key(rows: DataFrame, keys: list[str], ids: Column, toppings: DataFrame, name: str) -> DataFrame:
+    """For every distinct value of ``keys``: the topping names of ``ids``, worked out once, repeats kept, unknown ids left out."""
+    pieces = rows.select(*keys, ids.alias("_ids")).distinct().select(*keys, F.explode("_ids").alias("topping_id"))
+    named = pieces.join(small_lookup(toppings), "topping_id")
+    return named.groupBy(*keys).agg(F.sort_array(F.collect_list(_name_key(F.col("topping_name")))).alias(name))
 
 
 # ---------------------------------------------------------------------------------------
@@ -205,11 +193,17 @@ def weekly_signups(runners: DataFrame, label_offset: int = 4, anchor=None) -> Da
     return runners.groupBy(week.alias("week_period")).agg(F.count(F.lit(1)).alias("runner_count"))
 
 
-def _timed_pairs(lines: DataFrame, trips: DataFrame) -> DataFrame:
-    """Delivered pairs with the wait from order to pickup in seconds."""
-    trip_cols = delivered_trips(trips).select(O, "runner_id", pickup_timestamp("pickup_time").alias("_pickup"))
-    pairs = lines.select(O, "customer_id", "pizza_id", "order_time").join(trip_cols, O)
-    return pairs.withColumn("_wait", seconds_between("order_time", "_pickup"))
+def _timed_counts(lines: DataFrame, trips: DataFrame) -> DataFrame:
+    """Delivered pairs by order, runner and wait from order to pickup in seconds, as counts.
+
+    Lines and trips collapse to counts per order before they meet: ``_n`` pairs, ``_pizzas`` of them with a pizza.
+    """
+    placed = lines.groupBy(O, "order_time").agg(F.count(F.lit(1)).alias("_lines"), F.count("pizza_id").alias("_pizzas"))
+    taken = delivered_trips(trips).groupBy(O, "runner_id", pickup_timestamp("pickup_time").alias("_pickup")).agg(F.count(F.lit(1)).alias("_k"))
+    return placed.join(taken, O).select(
+        O, "runner_id", seconds_between("order_time", "_pickup").alias("_wait"),
+        (F.col("_lines") * F.col("_k")).alias("_n"), (F.col("_pizzas") * F.col("_k")).alias("_pizzas"),
+    )
 
 
 def pickup_minutes(lines: DataFrame, trips: DataFrame, grain: str = "line", total_minutes: bool = False) -> DataFrame:
@@ -226,12 +220,13 @@ def pickup_minutes(lines: DataFrame, trips: DataFrame, grain: str = "line", tota
     if grain == "order":
         first = lines.groupBy(O).agg(F.min("order_time").alias("order_time"))
         timed = delivered_trips(trips).select(O, "runner_id", pickup_timestamp("pickup_time").alias("_pickup")).join(first, O)
-        timed = timed.withColumn("_wait", seconds_between("order_time", "_pickup"))
+        timed = timed.withColumn("_wait", seconds_between("order_time", "_pickup")).withColumn("_n", F.lit(1))
     elif grain == "line":
-        timed = _timed_pairs(lines, trips)
+        timed = _timed_counts(lines, trips)
     else:
         raise ValueError("grain must be 'line' or 'order'")
-    means = timed.groupBy("runner_id").agg(F.avg("_wait").alias("_m"))
+    pairs = F.sum(F.when(F.col("_wait").isNotNull(), F.col("_n")))
+    means = timed.groupBy("runner_id").agg((F.sum(F.col("_wait") * F.col("_n")) / pairs).alias("_m"))
     return means.select("runner_id", minutes.cast("int").alias("avg_time"))
 
 
@@ -250,9 +245,7 @@ def prep_by_size(lines: DataFrame, trips: DataFrame) -> DataFrame:
 
     -> no_of_pizzas, avg_prep_seconds.
     """
-    per_order = _timed_pairs(lines, trips).groupBy(O).agg(
-        F.count("pizza_id").alias("no_of_pizzas"), F.max("_wait").alias("_prep")
-    )
+    per_order = _timed_counts(lines, trips).groupBy(O).agg(F.sum("_pizzas").alias("no_of_pizzas"), F.max("_wait").alias("_prep"))
     return per_order.groupBy("no_of_pizzas").agg(F.avg("_prep").alias("avg_prep_seconds"))
 
 
@@ -262,12 +255,12 @@ def customer_distance(lines: DataFrame, trips: DataFrame, grain: str = "line") -
     ``grain='order'`` counts each delivered trip row once per ordering customer instead of
     once per pizza line.
     """
-    trip_cols = delivered_trips(trips).select(O, distance_centikm("distance").alias("_cm"))
-    owners = lines.select(O, "customer_id")
-    if grain == "order":
-        owners = owners.distinct()
-    pairs = owners.join(trip_cols, O)
-    sums = pairs.groupBy("customer_id").agg(F.sum("_cm").alias("_s"), F.count("_cm").alias("_n"))
+    distances = delivered_trips(trips).groupBy(O).agg(F.sum(distance_centikm("distance")).alias("_cm"), F.count(distance_centikm("distance")).alias("_k"))
+    weight = F.lit(1) if grain == "order" else F.count(F.lit(1))
+    owners = lines.groupBy(O, "customer_id").agg(weight.cast("bigint").alias("_lines"))
+    sums = owners.join(distances, O).groupBy("customer_id").agg(
+        F.sum(F.col("_cm") * F.col("_lines")).alias("_s"), F.sum(F.col("_k") * F.col("_lines")).alias("_n")
+    )
     return sums.select(
         "customer_id",
         rounded_ratio(F.col("_s"), F.col("_n") * 100, 2).cast("decimal(10,2)").alias("avg_distance_travelled"),
@@ -556,7 +549,7 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame, n: int = 1, min_count:
     return top.select("topping_name")
 
 
-EXTRA, EXCLUSION = 1, 0
+EXTRA, EXCLUSION, LINE = 1, 0, 2
 
 
 def _modifier_counts(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -577,33 +570,23 @@ def _modifier_counts(lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _null_safe_left(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Left join on ``keys`` where NULL matches NULL; the right side's key columns are dropped."""
-    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    joined = left.join(renamed, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys], "left")
-    return joined.drop(*[f"_r_{k}" for k in keys])
-
-
 def _pooled(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Modifiers pooled per (order_id, pizza_id): line count, exclusion set and extra counts.
+    """Lines pooled per (order_id, pizza_id) in one pass: line count, exclusion set and extra counts.
 
     -> keys, _lines, _excl (distinct excluded ids), _extras (array of struct(topping_id, n)).
     The lists per group are bounded by the number of distinct topping ids, not by lines.
     """
     keys = (O, "pizza_id", *extra_keys)
-    line_counts = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_lines"))
-    modified = _modifier_counts(lines, keys).groupBy(*keys).agg(
-        F.collect_set(F.when(F.col("kind") == EXCLUSION, F.col("topping_id"))).alias("_excl"),
-        F.collect_list(
-            F.when(F.col("kind") == EXTRA, F.struct(F.col("topping_id").alias("topping_id"), F.col("_n").alias("n")))
-        ).alias("_extras"),
-    )
-    pooled = _null_safe_left(line_counts, modified, keys)
-    return pooled.select(
-        *keys,
-        "_lines",
-        F.coalesce(F.col("_excl"), F.array().cast("array<bigint>")).alias("_excl"),
-        F.coalesce(F.col("_extras"), F.array().cast("array<struct<topping_id:bigint,n:bigint>>")).alias("_extras"),
+    entry = lambda kind: lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("topping_id"))
+    line = F.array(F.struct(F.lit(LINE).alias("kind"), F.lit(None).cast("bigint").alias("topping_id")))
+    entries = F.concat(line, F.transform(id_pieces("extras"), entry(EXTRA)), F.transform(id_pieces("exclusions"), entry(EXCLUSION)))
+    counts = lines.select(*keys, F.explode(entries).alias("_m")).groupBy(*keys, "_m").agg(F.count(F.lit(1)).alias("n"))
+    kind, topping = F.col("_m.kind"), F.col("_m.topping_id")
+    # Dealt by order alone, so that later groups and joins of an order need no further shuffle.
+    return counts.repartition(O).groupBy(*keys).agg(
+        F.sum(F.when(kind == LINE, F.col("n"))).alias("_lines"),
+        F.collect_set(F.when(kind == EXCLUSION, topping)).alias("_excl"),
+        F.collect_list(F.when(kind == EXTRA, F.struct(topping.alias("topping_id"), "n"))).alias("_extras"),
     )
 
 
@@ -615,10 +598,11 @@ def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame, grain:
     -> order_id, order_item.
     """
     if grain == "line":
-        tmap = _topping_names(toppings)
-        x = _sorted_text(_named(id_pieces("extras"), tmap))
-        e = _sorted_text(F.array_distinct(_named(id_pieces("exclusions"), tmap)))
-        per_line = lines.join(small_lookup(names), "pizza_id")
+        keyed = _list_keys(lines).join(small_lookup(names), "pizza_id")
+        extras = _names_by_key(keyed, ["_x"], id_pieces("_x"), toppings, "_xs")
+        excluded = _names_by_key(keyed, ["_e"], id_pieces("_e"), toppings, "_es")
+        per_line = keyed.join(small_lookup(extras), "_x", "left").join(small_lookup(excluded), "_e", "left")
+        x, e = (F.transform(c, lambda n: n["name"]) for c in (F.col("_xs"), F.array_distinct("_es")))
         return per_line.select(
             O,
             F.concat(
@@ -692,16 +676,15 @@ def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, top
     one row per line.  -> order_id, ingredient_list.
     """
     if grain == "line":
-        tmap = _topping_names(toppings)
-        bag = _line_bag(lines.join(small_lookup(names), "pizza_id"), recipes)
-        names_in_bag = _named(F.col("_bag"), tmap)
-        distinct = _sorted_text(F.array_distinct(names_in_bag))
+        bag = _line_bag(_list_keys(lines).join(small_lookup(names), "pizza_id"), recipes)
+        keys = ["pizza_id", "_x", "_e"]
+        bag = bag.join(small_lookup(_names_by_key(bag, keys, F.col("_bag"), toppings, "_names")), keys, "left")
 
         def text(n: Column) -> Column:
-            k = F.size(F.filter(names_in_bag, lambda m: m == n))
-            return F.when(k > 1, F.concat(k.cast("string"), F.lit("X "), n)).otherwise(n)
+            k = F.size(F.filter("_names", lambda m: m == n))
+            return F.when(k > 1, F.concat(k.cast("string"), F.lit("X "), n["name"])).otherwise(n["name"])
 
-        items = F.array_join(F.transform(distinct, text), ", ")
+        items = F.coalesce(F.array_join(F.transform(F.array_distinct("_names"), text), ", "), F.lit(""))
         return bag.select(O, F.concat(F.col("pizza_name"), F.lit(": "), items).alias("ingredient_list"))
     known = lines.join(small_lookup(names), "pizza_id")
     pooled = _pooled(known, extra_keys=("pizza_name",))
@@ -812,21 +795,21 @@ def report(lines: DataFrame, trips: DataFrame, seed: int = 42) -> DataFrame:
     -> customer_id, order_id, runner_id, rating, order_time, pickup_time, pickup_wait_seconds,
     duration, avg_speed, total_pizzas.
     """
-    counts = delivered_counts(trips)
-    t = delivered_trips(trips).select(
+    t = delivered_trips(trips).groupBy(
         O, "runner_id", "duration",
         pickup_timestamp("pickup_time").alias("pickup_time"),
         distance_centikm("distance").alias("_cm"),
         duration_minutes("duration").alias("_min"),
-    ).join(counts, O)
-    triples = lines.select(O, "customer_id", "pizza_id", "order_time").join(t, O)
+    ).agg(F.count(F.lit(1)).alias("_same")).join(delivered_counts(trips), O)
+    placed = lines.groupBy(O, "customer_id", "order_time").agg(F.count(F.lit(1)).alias("_lines"), F.count("pizza_id").alias("_pizzas"))
+    weight = F.col("_same") * F.col("k")
     readable = F.col("_cm").isNotNull() & (F.col("_min") > 0)
     keys = ["customer_id", O, "runner_id", "order_time", "pickup_time", "duration"]
-    grouped = triples.groupBy(*keys).agg(
-        F.sum(F.when(readable, F.col("_cm") * F.col("k"))).alias("_cm_sum"),
-        F.sum(F.when(readable, F.col("k"))).alias("_w"),
+    grouped = placed.join(t, O).groupBy(*keys).agg(
+        F.sum(F.when(readable, F.col("_cm") * F.col("_lines") * weight)).alias("_cm_sum"),
+        F.sum(F.when(readable, F.col("_lines") * weight)).alias("_w"),
         F.first("_min").alias("_min"),
-        F.sum(F.when(F.col("pizza_id").isNotNull(), F.col("k")).otherwise(0)).cast("bigint").alias("total_pizzas"),
+        F.sum(F.col("_pizzas") * weight).cast("bigint").alias("total_pizzas"),
     )
     return grouped.select(
         "customer_id",
@@ -933,17 +916,8 @@ def _as_ids(c: str) -> Column:
     )
 
 
-# Largest topping lookup validated with an in-expression list; beyond it, lists are checked by a join.
-LITERAL_LOOKUP_ROWS = 10_000
-
-
 def _list_validity(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """``lines`` plus ``_lists_ok``: every piece of both lists is a known topping id."""
-    ids = bounded_values(toppings, "topping_id", LITERAL_LOOKUP_ROWS)
-    if ids is not None:
-        known = F.array(*[F.lit(v).cast("bigint") for v in ids]) if ids else F.array().cast("array<bigint>")
-        ok = all_pieces_known("exclusions", known) & all_pieces_known("extras", known)
-        return lines.withColumn("_lists_ok", ok)
     # Validity depends only on the list text, so check each distinct text once.
     texts = (
         lines.select(F.col("exclusions").alias("_t")).union(lines.select(F.col("extras").alias("_t")))
@@ -955,6 +929,7 @@ def _list_validity(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     per_text = checked.groupBy("_t").agg(
         F.bool_and(F.col("_p").rlike("^[0-9]+$") & F.coalesce(F.col("_hit"), F.lit(False))).alias("_ok")
     )
+    per_text = small_lookup(per_text)
     with_excl = lines.join(per_text.select(F.col("_t").alias("exclusions"), F.col("_ok").alias("_ok_x")), "exclusions", "left")
     with_both = with_excl.join(per_text.select(F.col("_t").alias("extras"), F.col("_ok").alias("_ok_e")), "extras", "left")
     ok = F.when(is_present("exclusions"), F.col("_ok_x")).otherwise(True) & F.when(

@@ -57,19 +57,6 @@ def id_pieces(c: Column | str) -> Column:
     return F.when(is_present(c), ids).otherwise(F.array().cast("array<bigint>"))
 
 
-def all_pieces_known(c: Column | str, known_ids: Column) -> Column:
-    """True when every piece of a present list is a whole number found in ``known_ids``.
-
-    Missing spellings are valid (an empty list); an empty piece such as in '1,,2' is a fault.
-    """
-    c = col_of(c)
-    ok = F.forall(
-        split_trimmed(c),
-        lambda p: p.rlike(_WHOLE_NUMBER) & F.coalesce(F.array_contains(known_ids, p.try_cast("bigint")), F.lit(False)),
-    )
-    return F.when(is_present(c), ok).otherwise(F.lit(True))
-
-
 def distance_km(c: Column | str) -> Column:
     """Kilometres from text such as '20km', '13.4 km', '10' or '7KM' as decimal(10,2); else NULL."""
     number = F.regexp_extract(F.trim(col_of(c)), _DISTANCE, 1)

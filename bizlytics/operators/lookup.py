@@ -31,11 +31,3 @@ def is_bounded(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, max_chars: int =
 def small_lookup(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when its size is within bound, else unchanged."""
     return F.broadcast(df) if is_bounded(df, max_rows) else df
-
-
-def bounded_values(df: DataFrame, column: str, max_rows: int = DEFAULT_MAX_ROWS) -> list | None:
-    """Distinct non-null values of a lookup column, or None when there are more than ``max_rows``."""
-    values = df.select(column).where(F.col(column).isNotNull()).distinct().limit(max_rows + 1).collect()
-    if len(values) > max_rows:
-        return None
-    return sorted(r[0] for r in values)

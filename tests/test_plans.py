@@ -1,12 +1,13 @@
 """Plans of the batch jobs hold no all-pairs joins, no Python evaluation and no global windows over raw rows."""
 
 import os
+import re
 
 import pytest
 
 from bizlytics.catalog import JOBS
 from bizlytics.delivery import jobs as delivery
-from bizlytics.plans.inspect import problems, pushed_filters, read_schemas
+from bizlytics.plans.inspect import plan_text, problems, pushed_filters, read_schemas
 from bizlytics.subscriptions import jobs as subscriptions
 from conftest import data_root
 
@@ -38,6 +39,13 @@ def test_only_needed_columns_are_read(spark):
     assert schemas and all("distance" not in s and "duration" not in s for s in schemas)
 
 
+@pytest.mark.parametrize("job", [delivery.ingredient_lists, delivery.ingredient_usage], ids=lambda j: j.__name__)
+def test_lines_are_scanned_once_and_shuffled_twice(spark, job):
+    plan = plan_text(job(spark, os.path.join(data_root(), "sf0.01")), "extended").split("== Physical Plan ==")[-1]
+    assert len(re.findall(r"FileScan .*customer_orders", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) <= 3  # the third one deals out the trips
+
+
 def test_checks_catch_bad_plans(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
