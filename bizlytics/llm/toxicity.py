@@ -3,8 +3,8 @@
 Two words are alike when they share three-letter subsequences; letters in between are allowed at
 a discount, so 'idiooot' still resembles 'idiot'.  What signs between its letters take from a word's
 likeness to its plain spelling is given back, so 'i.d.i.o.t' counts like 'idiot'.  A text is compared to a few
-landmark words (Nystrom's approximation of the kernel): its feature for each is the
-resemblance of its closest word.
+landmark words (Nystrom's approximation of the kernel): its features for each are the
+resemblance of its closest word, and how common such words are in it.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ SPAN = 5  # letters that a subsequence may stretch over
 DISCOUNT = 0.6  # for each letter skipped
 STEPS = list(combinations(range(1, SPAN), 2))
 WEAK = 0.35  # resemblances below this are chance
+CLOSE = 0.8  # resemblances above this make a word common
+CLOSE_MASKED = 0.6  # the same for words with a sign in place of a letter, whose resemblance is lower
+COMMON = 100  # one close word in so many is halfway to the top
 
 # a-z are 1 to 26 in either case, bytes of other scripts share 27 to 63, all else is 0 and only a gap.
 LETTER = np.zeros(256, np.int64)
@@ -60,6 +63,15 @@ def _plain(size: np.ndarray) -> np.ndarray:
     return sum(np.maximum(0, size - far) * DISCOUNT ** (2 * far - 4) for _, far in STEPS)
 
 
+def _masked(data: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Where a sign stands for a letter: between two letters of one word."""
+    letter = LETTER[data] > 0
+    inner = MASK[data] & (np.append(0, letter[:-1]) > 0) & (np.append(letter[1:], 0) > 0)
+    inner[1:] &= owner[1:] == owner[:-1]
+    inner[:-1] &= owner[1:] == owner[:-1]
+    return inner
+
+
 class Landmarks:
     """Resemblance of words to the landmark words, 1 for a word that contains the landmark."""
 
@@ -89,51 +101,72 @@ class Landmarks:
             entry = np.repeat(self.first[slot] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
             out += np.bincount(np.repeat(owner[at], size) * len(self.names) + self.mark[entry], self.weight[entry] * weight, len(out))
         size = np.bincount(owner[letter], minlength=n)
-        inner = MASK[data] & (np.append(0, letter[:-1]) > 0) & (np.append(letter[1:], 0) > 0)
-        inner[1:] &= owner[1:] == owner[:-1]
-        inner[:-1] &= owner[1:] == owner[:-1]
-        masks = np.bincount(owner[inner], minlength=n)
+        masks = np.bincount(owner[_masked(data, owner)], minlength=n)
         size = size + np.where(2 * masks < size, masks, 0)  # signs after every letter stand for none
         back = np.where(own > 0, _plain(size) / np.maximum(own, 1e-9), 1)
         return np.minimum(out.reshape(n, len(self.names)) * back[:, None], 1)
 
     def features(self, t: Texts) -> np.ndarray:
-        """For each text and landmark, the resemblance of the closest word."""
-        out = np.zeros((len(t.ids), len(self.names)))
+        """For each text and landmark, the resemblance of the closest word; then, from 0 to 1, how common close words are."""
+        out = np.zeros((len(t.ids), 2 * len(self.names)))
         starts, ends = words(t.data, t.bounds)
         if not len(starts) or not self.names:
             return out
+        # Letters that stand alone in a row, as in 'i d i o t', are one word.
+        alone = (ends - starts == 1) & (LETTER[t.data[starts]] > 0)
+        joined = np.zeros(len(starts), bool)
+        joined[1:] = alone[1:] & alone[:-1] & (starts[1:] == ends[:-1] + 1) & ~np.isin(starts[1:], t.bounds)
+        starts, ends = starts[~joined], ends[np.append(~joined[1:], True)]
         _, one, same = np.unique(word_keys(t.data, starts, ends), return_index=True, return_inverse=True)
         size = (ends - starts)[one]  # every different word is judged once
         stop = np.cumsum(size)
         data = t.data[np.repeat(starts[one] - stop + size, size) + np.arange(stop[-1])]
-        found = self.resemblance(data, np.repeat(np.arange(len(one)), size), len(one))
+        owner = np.repeat(np.arange(len(one)), size)
+        found = self.resemblance(data, owner, len(one))
+        close = np.full((len(one), 1), CLOSE)
+        close[owner[_masked(data, owner)]] = CLOSE_MASKED
         found[found < WEAK] = 0
         strong = np.flatnonzero(found.any(axis=1)[same])
-        np.maximum.at(out, rows_of(starts[strong], t.bounds), found[same[strong]])
+        row, near, total = rows_of(starts[strong], t.bounds), found[same[strong]], np.zeros((len(t.ids), len(self.names)))
+        np.maximum.at(out[:, : len(self.names)], row, near)
+        np.add.at(total, row, np.where(near > close[same[strong]], near, 0))
+        size = np.bincount(rows_of(starts, t.bounds), minlength=len(t.ids))[:, None]
+        out[:, len(self.names) :] = total / np.maximum(total + size / COMMON, 1e-9)
         return out
 
 
 class Model(NamedTuple):
     landmarks: list[str]
-    weights: np.ndarray  # one for each landmark, and the intercept, on the scale of log-odds
+    weights: np.ndarray  # two for each landmark, and the intercept, on the scale of log-odds
 
 
-def _machine(x: np.ndarray, y: np.ndarray, cost: float = 10.0) -> np.ndarray:
-    """Weights and intercept of a linear SVM (squared hinge loss, both classes weighing the same), by Newton steps."""
+def _machine(x: np.ndarray, y: np.ndarray, kernel: np.ndarray, cost: float = 10.0) -> np.ndarray:
+    """Weights and intercept of an SVM (squared hinge loss, both classes weighing the same), by Newton steps.
+
+    The margin is a sum over landmarks, and ``kernel`` measures its size, as in Nystrom's feature
+    space.  No landmark speaks for a text: those that get a negative weight are left out one round at a time.
+    """
     x = np.hstack([x, np.ones((len(x), 1))])
     sign = np.where(y > 0, 1.0, -1.0)
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y == 0).sum())) * len(y) * cost
-    w = np.zeros(x.shape[1])
-    ridge = np.append(np.ones(len(w) - 1), 1e-6)
-    for _ in range(50):
-        inside = sign * (x @ w) < 1
-        own, s = x[inside], share[inside]
-        new = np.linalg.solve((own * s[:, None]).T @ own + np.diag(ridge), own.T @ (s * sign[inside]))
-        if np.allclose(new, w, atol=1e-9):
-            break
-        w = (w + new) / 2 if _ > 25 else new
-    return w
+    ridge = np.zeros((x.shape[1], x.shape[1]))
+    ridge[:-1, :-1] = kernel
+    ridge += 1e-6 * np.eye(len(ridge))
+    used = np.ones(x.shape[1], bool)
+    while True:
+        w, own_ridge, own_x = np.zeros(used.sum()), ridge[np.ix_(used, used)], x[:, used]
+        for step in range(50):
+            inside = sign * (own_x @ w) < 1
+            own, s = own_x[inside], share[inside]
+            new = np.linalg.solve((own * s[:, None]).T @ own + own_ridge, own.T @ (s * sign[inside]))
+            if np.allclose(new, w, atol=1e-9):
+                break
+            w = (w + new) / 2 if step > 25 else new
+        full = np.zeros(x.shape[1])
+        full[used] = w
+        if (full[:-1] >= 0).all():
+            return full
+        used[:-1] &= full[:-1] > 0
 
 
 def _calibrate(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -160,22 +193,26 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "t
     rows = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(picked), "doc")
     rows = rows.groupBy("text").agg(F.max("y").alias("y")).select("y", "text")  # copies are no further evidence
     word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
-    stems = rows.select("y", word.alias("w")).where(F.length("w") > 3)
-    stems = stems.groupBy("w").agg(F.sum("y").alias("toxic"), F.count("y").alias("n"))
-    stems = stems.select(F.explode(F.array_distinct(F.array(*(F.substring("w", 1, k) for k in (4, 5, 6)), "w"))).alias("w"), "toxic", "n")
-    stems = stems.groupBy("w").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    stems = rows.select("y", F.xxhash64("text").alias("row"), word.alias("w")).where(F.length("w") > 3)
+    stems = stems.select("y", "row", F.explode(F.array_distinct(F.array(*(F.substring("w", 1, k) for k in (4, 5, 6, 7)), "w"))).alias("w"))
+    # An insult is one word that only toxic texts hold, or a stem that takes several endings in them.
+    stems = stems.groupBy("row", "w").agg(F.max("y").alias("y"), F.count("*").alias("endings"))
+    stems = stems.select("w", "y", F.explode(F.sequence(F.lit(1), F.least("endings", F.lit(3)))).alias("endings"))
+    stems = stems.groupBy("w", "endings").agg(F.sum("y").alias("toxic"), F.count("*").alias("n"))
     base = rows.agg(F.avg("y").alias("p")).first()["p"]
     if not base or base >= 1:
         return Model([], np.array([-5.0]))
     excess = (F.col("toxic") - base * F.col("n")) / F.sqrt(base * F.col("n") + 1)
-    best = stems.withColumn("excess", excess).where("excess > 4 and toxic > 0.8 * n").orderBy(F.desc("excess"), F.desc(F.length("w")), "w").limit(2000).collect()
+    best = stems.withColumn("excess", excess).where("excess > 4 and toxic > 0.8 * n").orderBy(F.desc("excess"), F.desc(F.length("w")), "w", "endings").limit(2000).collect()
     # Words of a single toxic text stand far behind real insults.
     best = [row for row in best if row["excess"] >= 0.15 * best[0]["excess"]]
     names: list[str] = []
+    plain: list[str] = []  # whole insults: one of them is enough
     for row in best:
         own = embed(row["w"])
         if len(names) < landmarks and own and not any(_alike(own, embed(x)) > 0.7 for x in names):
             names.append(row["w"])
+            plain += [row["w"]] * (row["endings"] == 1)
     marks = Landmarks(names)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,14 +224,24 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "t
         return Model([], np.array([np.log(base / (1 - base))]))
     sample = rows.mapInArrow(measure, "y int, x array<float>").toPandas()
     x, y = np.stack(sample["x"].to_numpy()).astype(float), sample["y"].to_numpy()
-    # Nystrom: whiten by the landmarks' own kernel, so that alike landmarks don't count twice.
-    data = np.frombuffer("".join(names).encode(), np.uint8)
-    kernel = marks.resemblance(data, np.repeat(np.arange(len(names)), [len(n.encode()) for n in names]), len(names))
-    values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
-    whiten = vectors / np.sqrt(np.maximum(values, 0.05)) @ vectors.T
-    w = _machine(x @ whiten, y)
-    slope, shift = _calibrate(x @ whiten @ w[:-1] + w[-1], y)
-    return Model(names, np.append(whiten @ w[:-1] * slope, w[-1] * slope + shift))
+    if plain:
+        # Toxic texts mostly hold several insults, which would leave each of them weak on its own.
+        alone = [f"- - {name} - -".encode() for name in plain]
+        bounds = np.cumsum([0, *map(len, alone)])
+        own = marks.features(Texts(np.arange(len(alone)), np.frombuffer(b"".join(alone), np.uint8), bounds, np.zeros(len(alone), bool)))
+        own = np.repeat(own, 1 + int(y.sum()) // (2 * len(plain)), axis=0)
+        x, y = np.vstack([x, own]), np.append(y, np.ones(len(own), y.dtype))
+    w = _machine(x, y, np.kron(np.eye(2), _kernel(list(map(embed, names)))))
+    slope, shift = _calibrate(x @ w[:-1] + w[-1], y)
+    return Model(names, np.append(w[:-1] * slope, w[-1] * slope + shift))
+
+
+def _kernel(own: list[dict[int, float]]) -> np.ndarray:
+    """Subsequence kernel of words with each other, 1 for a word with itself."""
+    codes = sorted({code for word in own for code in word})
+    table = np.array([[word.get(code, 0) for code in codes] for word in own])
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    return table @ table.T
 
 
 def _alike(a: dict[int, float], b: dict[int, float]) -> float:

@@ -2,7 +2,9 @@
 
 import random
 
-from bizlytics.llm import toxicity
+import os
+
+from bizlytics.llm import queries, toxicity
 
 
 def test_spaced_out_and_masked_insults(spark):
@@ -16,3 +18,16 @@ def test_spaced_out_and_masked_insults(spark):
     texts = spark.createDataFrame([(i, f"a {w} yellow") for i, w in enumerate(rude + fine)], "doc_id long, text string")
     found = toxicity.score(texts, model).orderBy("doc_id").collect()
     assert [w for w, r in zip(rude + fine, found) if r["toxicity"] >= 0.5] == rude
+
+
+def test_held_out_texts_and_single_insults(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = queries.read(spark, folder, "documents"), queries.read(spark, folder, "labels").where("toxic IS NOT NULL")
+    model = toxicity.fit(docs, labels.where(~queries.held_out()))
+    scored = toxicity.score(docs, model).join(labels.where(queries.held_out()), "doc_id").select("toxic", "toxicity").collect()
+    found = {label: [r["toxicity"] >= 0.5 for r in scored if r["toxic"] == label] for label in (0, 1)}
+    assert sum(found[1]) >= 0.85 * len(found[1]) and sum(found[0]) <= 0.02 * len(found[0])
+    # Sentences made up for the test around the insults of the labelled texts.
+    insults = ["idiot", "moron", "trash", "worthless", "disgusting", "loser", "scum", "clown", "stupid", "pathetic", "i d i o t"]
+    said = spark.createDataFrame([(i, f"you are {w} today") for i, w in enumerate(insults)], "doc_id long, text string")
+    assert all(r["toxicity"] >= 0.5 for r in toxicity.score(said, model).collect())
