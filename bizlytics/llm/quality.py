@@ -17,7 +17,9 @@ BOILERPLATE = (
     "accept cookies", "all rights reserved", "back to top", "click here", "cookie policy", "enable javascript",
     "forgot password", "log in", "lorem ipsum", "privacy policy", "read more", "sign up", "skip to content", "terms of use",
 )
-SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
+FURNITURE = r"(?<![\p{L}\p{N}])(?:" + "|".join(BOILERPLATE) + r")(?![\p{L}\p{N}])"
+# Full stops, question and exclamation marks of Latin, CJK, Arabic, Urdu, Devanagari, Ethiopic, Armenian, Burmese and Khmer.
+SENTENCE_END = r"""[.!?:;…。．｡！？؟۔।॥።፧։။៕]["'”’»)\]」』]*\s*$"""
 
 
 def _count(text: Column, characters: str) -> Column:
@@ -37,7 +39,7 @@ def line_passes(line: Column, words: Column, max_symbols: float = 0.1, min_disti
     shouting = (n >= 5) & (F.upper(line) == line) & (F.lower(line) != line)
     repeated = (n >= 10) & (F.size(F.array_distinct(words)) < min_distinct * n)
     stub = (n < short) & ~line.rlike(SENTENCE_END)
-    furniture = (n < short) & F.lower(line).rlike("|".join(BOILERPLATE))
+    furniture = (n < short) & F.lower(line).rlike(FURNITURE)
     return ~(noise | shouting | repeated | stub | furniture)
 
 
