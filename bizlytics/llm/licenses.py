@@ -1,6 +1,8 @@
 """Licence notices in documents: a paragraph classifier over word n-grams, confirmed by templates.
 
-Training, scoring and comparison are Spark ML and column functions; texts never leave the JVM.
+A notice may fill a line or be wrapped over several, so single lines and whole paragraphs (up to a
+blank line) are judged, if they hold a word that every notice has one of.  Training, scoring and
+comparison are Spark ML and column functions; texts never leave the JVM.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = 1 << 14
@@ -19,27 +21,56 @@ UNKNOWN = "unknown"
 NOTICES = {
     "apache": (
         "licensed under the apache license version 2 0",
+        "spdx license identifier apache 2 0",
         "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
     ),
     "bsd": (
         "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
         "use of this source code is governed by a bsd style license",
+        "spdx license identifier bsd 3 clause",
     ),
     "cc": (
         "licensed under cc by nc 4 0",
         "licensed under cc by sa 4 0",
         "this work is licensed under a creative commons attribution 4 0 international license",
     ),
+    "epl": (
+        "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0",
+        "spdx license identifier epl 2 0",
+    ),
     "gpl": (
+        "spdx license identifier gpl 3 0 or later",
         "this work is licensed under the gnu general public license version 3",
         "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
     ),
+    "isc": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        "spdx license identifier isc",
+    ),
+    "lgpl": (
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license",
+        "spdx license identifier lgpl 3 0 or later",
+    ),
     "mit": (
         "released under the mit license",
+        "spdx license identifier mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
     ),
+    "mpl": (
+        "this source code form is subject to the terms of the mozilla public license v 2 0",
+        "spdx license identifier mpl 2 0",
+    ),
+    "unlicense": (
+        "this is free and unencumbered software released into the public domain",
+        "spdx license identifier unlicense",
+    ),
 }
 
+# Every notice holds one of these words; lines and texts without them are not judged.
+CUE = r"(?i)licen[cs]|redistribut|free software|hereby granted|public domain"
+# What reads like a notice, whether or not its family is known.
+GRANT = r"(?is)\b(?:licen[cs]ed|released|distributed|published|available|use[ds]?|governed)\s+(?:under|by)\b.{0,80}\blicen[cs]e|spdx-license-identifier:|permission\b.{0,120}\bhereby granted"
+
 
 def _grams(paragraph: Column) -> Column:
     """Words (letters and digits, lower case) and pairs of neighbouring words, each once."""
@@ -53,6 +84,25 @@ def _paragraphs(docs: DataFrame, text: str, key: str) -> DataFrame:
     return lines.where(F.col("paragraph").rlike(r"[\p{L}\p{N}]"))
 
 
+def _units(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """Lines with a cue, and the paragraphs around them that have more lines: doc, block (first line), line, n_lines, paragraph."""
+    lines = docs.where(F.col(text).rlike(CUE)).select(F.col(key).alias("doc"), F.split(text, "\n", -1).alias("lines"))
+    mark = lambda l, i: F.struct(i.alias("line"), l.alias("text"), l.rlike(r"\S").alias("said"))
+    marked = lines.withColumn("marked", F.filter(F.transform("lines", mark), lambda x: ~x["said"] | x["text"].rlike(CUE)))
+    marked = marked.withColumn("blank", F.transform(F.filter("marked", lambda x: ~x["said"]), lambda x: x["line"]))
+    cues = marked.select("doc", "lines", "blank", F.explode(F.filter("marked", lambda x: x["said"])).alias("cue"))
+    block = F.coalesce(F.array_max(F.filter("blank", lambda b: b < F.col("cue.line"))) + 1, F.lit(0))
+    after = F.coalesce(F.array_min(F.filter("blank", lambda b: b > F.col("cue.line"))), F.size("lines"))
+    cues = cues.withColumn("block", block).withColumn("n", after - F.col("block"))
+    single = F.struct("block", F.col("cue.line").alias("line"), F.lit(1).alias("n_lines"), F.col("cue.text").alias("paragraph"))
+    whole = F.struct("block", F.col("block").alias("line"), F.col("n").alias("n_lines"), F.array_join(F.slice("lines", F.col("block") + 1, F.col("n")), "\n").alias("paragraph"))
+    # The first cue of a paragraph stands for it.
+    before = F.slice("lines", F.col("block") + 1, F.col("cue.line") - F.col("block"))
+    earlier = F.exists(before, lambda l: l.rlike(CUE))
+    units = F.when((F.col("n") == 1) | earlier, F.array(single)).otherwise(F.array(single, whole))
+    return cues.select("doc", F.explode(units).alias("u")).select("doc", "u.*")
+
+
 def _likeness(grams: Column, notices: tuple[str, ...]) -> Column:
     """Greatest share of a notice's words and word pairs that stand in the paragraph."""
     shares = []
@@ -67,8 +117,8 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", max_rows: int
     """The classifier and the least probability of a family that counts.
 
     Each notice teaches its family with every word left out in turn.  Paragraphs of about
-    ``max_rows`` documents, picked by a hash of their key, teach what is no licence; those that hold
-    half of a notice are left out.  The bound is what one in a thousand of them exceeds, and at least 0.5.
+    ``max_rows`` documents, picked by a hash of their key, teach what is no licence; those that hold a
+    quarter of a notice may be a piece of one and are left out.  The bound is what one in a thousand of them exceeds, and at least 0.5.
     """
     spark = docs.sparkSession
     families = [UNKNOWN, *sorted(NOTICES)]
@@ -81,7 +131,7 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", max_rows: int
     share = min(1.0, max_rows / max(1, docs.count()))
     some = docs.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
     plain = _paragraphs(some, text, key).select(F.lit(0.0).alias("label"), _grams(F.col("paragraph")).alias("grams"))
-    plain = plain.where(F.greatest(*(_likeness(F.col("grams"), n) for n in NOTICES.values())) < 0.5)
+    plain = plain.where(F.greatest(*(_likeness(F.col("grams"), n) for n in NOTICES.values())) < 0.25)
     model = Pipeline(
         stages=[
             HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features"),
@@ -93,15 +143,26 @@ def fit(docs: DataFrame, text: str = "text", key: str = "doc_id", max_rows: int
 
 
 def scan(docs: DataFrame, model: PipelineModel, least: float, likeness: float = 0.6, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per paragraph with a licence notice: ``key``, line (from 0), family, probability, likeness, paragraph.
+    """One row per licence notice: ``key``, line (from 0), n_lines, family, probability, likeness, paragraph.
 
-    A family counts when its probability reaches ``least`` and one of its notices is found in the
-    paragraph to at least ``likeness``.  Null and empty texts have no paragraphs.
+    The likeliest family counts when all of them together reach a probability of ``least`` and one of
+    its notices is found in the line or paragraph to at least ``likeness``.  What reads like a notice but fits no family is
+    ``unknown``.  A paragraph is returned only for a notice that none of its lines holds alone.
+    Null and empty texts have no notices.
     """
-    families = [UNKNOWN, *sorted(NOTICES)]
-    scored = model.transform(_paragraphs(docs, text, key).withColumn("grams", _grams(F.col("paragraph"))))
-    scored = scored.where(F.col("prediction") > 0).withColumn("probability", vector_to_array("probability")[F.col("prediction").cast("int")])
-    scored = scored.where(F.col("probability") >= least).withColumn("family", F.array(*map(F.lit, families))[F.col("prediction").cast("int")])
-    chosen = F.coalesce(*(F.when(F.col("family") == f, _likeness(F.col("grams"), n)) for f, n in NOTICES.items()))
-    scored = scored.withColumn("likeness", chosen).where(F.col("likeness") >= likeness)
-    return scored.select(F.col("doc").alias(key), F.col("line").cast("long").alias("line"), "family", "probability", "likeness", "paragraph")
+    families = sorted(NOTICES)
+    scored = model.transform(_units(docs, text, key).withColumn("grams", _grams(F.col("paragraph"))))
+    scored = scored.withColumn("chance", vector_to_array("probability")).withColumn("found", F.array(*(_likeness(F.col("grams"), NOTICES[f]) for f in families)))
+    place = F.col("prediction").cast("int")  # 0 is unknown
+    own = F.when(place > 0, F.get("found", place - 1))
+    fits = F.coalesce((1 - F.col("chance")[0] >= least) & (own >= likeness), F.lit(False))
+    named = scored.select(
+        "doc", "block", "line", "n_lines", "paragraph",
+        F.when(fits, F.get(F.array(*map(F.lit, families)), place - 1)).otherwise(UNKNOWN).alias("family"),
+        F.when(fits, F.get("chance", place)).otherwise(F.col("chance")[0]).alias("probability"),
+        F.when(fits, own).otherwise(F.array_max("found")).alias("likeness"),
+    ).where((F.col("family") != UNKNOWN) | F.col("paragraph").rlike(GRANT))
+    block, family = Window.partitionBy("doc", "block"), Window.partitionBy("doc", "block", "family")
+    named = named.withColumn("known", F.max(F.col("family") != UNKNOWN).over(block)).withColumn("least", F.min("n_lines").over(family))
+    named = named.where(((F.col("family") != UNKNOWN) | ~F.col("known")) & (F.col("n_lines") == F.col("least")))
+    return named.select(F.col("doc").alias(key), F.col("line").cast("long").alias("line"), "n_lines", "family", "probability", "likeness", "paragraph")
