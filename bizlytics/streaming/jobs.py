@@ -2,8 +2,8 @@
 
 Each job reads its raw table as a file stream, processes whatever has arrived since the last
 run, updates its result table and stops; the checkpoint (under the session's shared
-checkpoint folder) makes the next run resume where this one ended.  Late rows are never
-dropped: no watermark discards data, so every row counts however late it arrives.
+checkpoint folder) makes the next run resume where this one ended.  No watermark discards data:
+every row counts however late it arrives, or is kept in a table of late rows.
 
 * ``daily_spend`` - per (order date, customer) units and spend (a streaming aggregation).
 * ``current_plans`` - each subscriber's latest plan (a streaming aggregation keeping the
