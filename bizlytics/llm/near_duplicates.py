@@ -23,7 +23,8 @@ from bizlytics.sources.tables import reuse
 WORDS = 5
 BANDS, ROWS = 30, 7
 SIZE = BANDS * ROWS
-GROWTH = 8  # times as many texts of a bucket are compared to the others in each step as in the one before
+GROWTH = 64  # times as many texts of a bucket are compared to the others in each step as in the one before
+PARITY = 16  # 64-bit words of a parity sketch
 DARTS = SIZE * (np.log(SIZE) + 5)  # on average in a document: leaves a coordinate empty once in 150 documents
 
 
@@ -67,34 +68,49 @@ def signatures(row: np.ndarray, cells: np.ndarray, n: int) -> np.ndarray:
 
 
 def _fingerprints(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """doc, content (hash of the whole text) and bands (bucket keys)."""
+    """doc, content (hash of the whole text), size (number of shingles) and bands (bucket keys)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(SIZE, dtype=np.uint64) * MIX
         for t in slices(batches):
-            values = mix(signatures(*shingles(t), len(t.ids)) + place)
+            row, keys = shingles(t)
+            values = mix(signatures(row, keys, len(t.ids)) + place)
             bands = mix(values.reshape(len(t.ids), BANDS, ROWS).sum(axis=2, dtype=np.uint64)).view(np.int64)
             yield pa.record_batch(
                 {
                     "doc": t.ids,
                     "content": [hashlib.blake2b(t.text(i), digest_size=16).digest() for i in range(len(t.ids))],
+                    "size": np.bincount(row, minlength=len(t.ids)),
                     "bands": pa.ListArray.from_arrays(np.arange(len(t.ids) + 1, dtype=np.int32) * BANDS, bands.ravel()),
                 }
             )
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(run, f"doc {kind}, content binary, bands array<long>")
+    return docs.select(key, text).mapInArrow(run, f"doc {kind}, content binary, size long, bands array<long>")
+
+
+def parities(row: np.ndarray, keys: np.ndarray, n: int) -> np.ndarray:
+    """A bit for each of 64 * PARITY groups of shingles: whether the document holds an odd number of the group.
+
+    Shared shingles cancel out, so two documents never differ in more bits than in shingles.
+    """
+    out = np.zeros(n * PARITY, np.uint64)
+    np.bitwise_xor.at(out, row * PARITY + (keys >> np.uint64(32)).astype(np.int64) % PARITY, np.uint64(1) << (keys >> np.uint64(58)))
+    return out.reshape(n, PARITY)
 
 
 def _shingled(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """doc and parts: the keys of all its shingles, 8 bytes each."""
+    """doc, parts (the keys of all its shingles, 8 bytes each) and its parity sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in slices(batches):
             row, keys = shingles(t)
-            yield pa.record_batch({"doc": t.ids, "parts": [x.tobytes() for x in np.split(keys, np.searchsorted(row, np.arange(1, len(t.ids))))]})
+            parts = np.split(keys, np.searchsorted(row, np.arange(1, len(t.ids))))
+            odd = parities(row, keys, len(t.ids)).view(np.int64).ravel()
+            odd = pa.ListArray.from_arrays(np.arange(len(t.ids) + 1, dtype=np.int32) * PARITY, odd)
+            yield pa.record_batch({"doc": t.ids, "parts": [x.tobytes() for x in parts], "odd": odd})
 
-    return docs.select(key, text).mapInArrow(run, f"doc {docs.schema[key].dataType.simpleString()}, parts binary")
+    return docs.select(key, text).mapInArrow(run, f"doc {docs.schema[key].dataType.simpleString()}, parts binary, odd array<long>")
 
 
 def _similar(pairs: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
@@ -139,6 +155,17 @@ def components(edges: DataFrame) -> DataFrame:
         seen = now
 
 
+def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (doc, class) after the classes that ``links`` (a, b) connect became one; first members aren't listed."""
+    known = small_lookup(groups)
+    for end in "ab":
+        own = known.select(F.col("doc").alias(end), F.col("class").alias("to"))
+        links = links.join(own, end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
+    moved = components(links)
+    new = small_lookup(moved.select(F.col("doc").alias("class"), F.col("class").alias("to")))
+    return reuse(groups.join(new, "class", "left").select("doc", F.coalesce("to", "class").alias("class")).union(moved))
+
+
 def classes(docs: DataFrame, threshold: float = 0.8, text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: ``key`` and ``class_id``, the smallest ``key`` among its near-duplicates.
 
@@ -147,32 +174,41 @@ def classes(docs: DataFrame, threshold: float = 0.8, text: str = "text", key: st
     most others over all buckets, which is the likely original.  Buckets that still hold several
     classes then compare more and more texts from outside their largest class to all others, until
     no two texts of different classes are left uncompared.  Null and empty texts are one class.
+
+    From the second step on, pairs whose parity sketches differ in more bits than similar texts can
+    differ in shingles are never formed.  That loses no link, and it keeps the pages of one template,
+    or copies that were each edited too much, from meeting in every bucket.
     """
     full = reuse(_fingerprints(docs, text, key))
     one = full.groupBy("content").agg(F.min("doc").alias("doc"))
-    met = full.join(one, ["content", "doc"], "left_semi").select("doc", F.explode("bands").alias("bucket"))
+    met = full.join(one, ["content", "doc"], "left_semi").select("doc", "size", F.explode("bands").alias("bucket"))
     shared = met.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     met = reuse(met.join(shared, "bucket"))
     fame = reuse(met.groupBy("doc").agg(F.sum("n").alias("fame")))
     shingled = reuse(_shingled(docs.join(small_lookup(fame.select(F.col("doc").alias(key))), key, "left_semi"), text, key))
-    met = met.join(fame, "doc").select("bucket", "doc", "fame", F.col("doc").alias("class"), F.lit(None).cast(met.schema["doc"].dataType).alias("main"))
+    kind = met.schema["doc"].dataType
+    met = met.join(fame, "doc").select("bucket", "doc", "fame", "size", F.lit(None).cast("array<long>").alias("odd"), F.col("doc").alias("class"), F.lit(None).cast(kind).alias("main"))
 
-    kind = docs.schema[key].dataType.simpleString()
-    groups, roots = docs.sparkSession.createDataFrame([], f"doc {kind}, class {kind}"), 1
+    groups, roots = docs.sparkSession.createDataFrame([], f"doc {kind.simpleString()}, class {kind.simpleString()}"), 1
+    differ = sum(F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("odd_b")[i])) for i in range(PARITY))
+    alike = F.coalesce(differ, F.lit(0)) * (1 + threshold) <= (F.col("size") + F.col("size_b")) * (1 - threshold) + 1e-6
     while not met.isEmpty():
-        best = F.max(F.struct("fame", (-F.col("doc")).alias("low"), "class")).alias("r")
+        best = F.max(F.struct("fame", (-F.col("doc")).alias("low"), "class", "size", "odd")).alias("r")
         root = met.where(~F.col("class").eqNullSafe(F.col("main"))).groupBy("bucket", F.pmod(F.xxhash64("doc"), F.lit(roots))).agg(best)
-        root = root.select("bucket", (-F.col("r.low")).alias("b"), F.col("r.class").alias("other"))
-        pairs = met.join(root, "bucket").where("class != other").select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
+        root = reuse(root.select("bucket", (-F.col("r.low")).alias("b"), F.col("r.class").alias("other"), F.col("r.size").alias("size_b"), F.col("r.odd").alias("odd_b")))
+        pairs = met.join(root, "bucket").where((F.col("class") != F.col("other")) & alike).select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
         links = reuse(_similar(pairs, shingled, threshold))
         if not links.isEmpty():  # every link joins two classes
-            groups = components(links.union(groups))
-        roots *= GROWTH
-        met = met.join(root.select("bucket", F.col("b").alias("doc")), ["bucket", "doc"], "left_anti").select("bucket", "doc", "fame")
-        met = met.join(groups, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
+            groups = _merge(groups, links)
+        met = met.join(root.select("bucket", F.col("b").alias("doc")), ["bucket", "doc"], "left_anti").drop("class", "main")
+        met = met.join(small_lookup(groups), "doc", "left").withColumn("class", F.coalesce("class", "doc"))
         sizes = met.groupBy("bucket", "class").agg(F.count("*").alias("n"))
         main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
-        met = reuse(met.join(main, "bucket"))
+        met = met.join(main, "bucket")
+        if roots == 1:
+            met = met.drop("odd").join(shingled.select("doc", "odd"), "doc")
+        met = reuse(met)
+        roots *= GROWTH
     found = full.select("doc", "content").join(one.withColumnRenamed("doc", "first"), "content").join(groups.select(F.col("doc").alias("first"), "class"), "first", "left")
     return found.select(F.col("doc").alias(key), F.coalesce("class", "first").alias("class_id"))
 

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from bizlytics.llm import contamination, languages, licenses, near_duplicates, packing, quality, substrings, suffixes, toxicity, urls
 
@@ -68,6 +69,36 @@ def test_near_duplicates(spark, texts):
     assert near_duplicates.classes(frame(spark, [])).count() == 0
 
 
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
+    """Made-up copies of three texts, edited from hardly to heavily."""
+    rng = random.Random(8)
+    bases = [[f"w{rng.randrange(10**6)}" for _ in range(200)] for _ in range(3)]
+    docs = [[f"e{rng.randrange(50)}" if rng.random() < i % 40 / 1000 else w for w in bases[i % 3]] for i in range(120)]
+    parts = []
+    for words in docs:
+        counts = collections.Counter(tuple(words[i : i + 5]) for i in range(196))
+        parts.append({(x, i) for x, n in counts.items() for i in range(n)})
+    want = list(range(len(docs)))
+    for a in range(len(docs)):
+        for b in range(a):
+            if len(parts[a] & parts[b]) >= 0.8 * len(parts[a] | parts[b]):
+                low, high = sorted((want[a], want[b]))
+                want = [low if x == high else x for x in want]
+    assert 3 < len(set(want)) < len(docs)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(frame(spark, [" ".join(x) for x in docs])).collect()}
+    assert got == dict(enumerate(want))
+
+
+def test_parity_sketches_never_differ_in_more_bits_than_shingles():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 30, 500, 5000):
+        keys = rng.integers(0, 2**63, n + 40, np.uint64)
+        sets = keys[: n + 20], keys[20:]
+        row = np.repeat([0, 1], [len(x) for x in sets])
+        one, two = near_duplicates.parities(row, np.concatenate(sets), 2)
+        assert sum(int(x).bit_count() for x in one ^ two) <= len(np.setxor1d(*sets))
+
+
 def test_pages_of_one_template_are_no_near_duplicates(spark):
     """Every page shares 0.7 to 0.74 of its shingles with each other; the last is 0.9 similar to the one before."""
     rng = random.Random(4)
