@@ -21,3 +21,11 @@ def test_headers(spark):
     got = sorted((r["doc_id"], r["family"], r["line"]) for r in found)
     assert got == [(i, family, 2) for i, family in enumerate(HEADERS)]
     assert licenses.scan(docs.where("false"), *licenses.fit(docs)).count() == 0
+
+
+def test_notices_without_the_usual_words(spark):
+    """Every line and paragraph is judged, also a short tag and a notice that leaves out its usual key words."""
+    texts = ["a walk by the river\n\n \nSource code subject to the terms of the Mozilla Public, v. 2.0", "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public 2.0\n\n12:30", "the river was calm\n\nand the lake too"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.scan(docs, *licenses.fit(docs)).collect()
+    assert sorted((r["doc_id"], r["line"], r["n_lines"], r["family"]) for r in found) == [(0, 3, 1, "mpl"), (1, 0, 2, "epl")]
