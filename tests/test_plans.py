@@ -57,3 +57,8 @@ def test_checks_catch_bad_plans(spark):
     assert any("single-partition" in p for p in problems(global_window))
     pairs = lines.select("order_id").crossJoin(lines.select(F.col("customer_id").alias("c")))
     assert any("pairs" in p for p in problems(pairs))
+
+
+def test_ingredient_lists_make_no_row_per_ingredient(spark):
+    plan = plan_text(delivery.ingredient_lists(spark, os.path.join(data_root(), "sf0.001")), "extended").split("== Physical Plan ==")[-1]
+    assert "Generate" not in plan
