@@ -62,3 +62,16 @@ def test_checks_catch_bad_plans(spark):
 def test_ingredient_lists_make_no_row_per_ingredient(spark):
     plan = plan_text(delivery.ingredient_lists(spark, os.path.join(data_root(), "sf0.001")), "extended").split("== Physical Plan ==")[-1]
     assert "Generate" not in plan
+
+
+def test_usual_trips_share_one_bucket_size(spark):
+    """Orders are looked up once, not once for every length of trip."""
+    from bizlytics.delivery.couriers import busy_courier_orders
+
+    lines = spark.sql("SELECT id AS order_id, timestamp_ntz'2024-01-01 10:00:00' AS order_time FROM range(1, 8)")
+    trips = spark.sql("SELECT id AS order_id, 1L AS runner_id, '2024-01-01 09:59:00' AS pickup_time, concat(CAST(pow(2, id - 1) AS INT), ' minutes') AS duration FROM range(1, 8)")
+    busy = busy_courier_orders(lines, trips)
+    sizes = re.findall(r"explode\(\[([\d,\s]+)\]\)", plan_text(busy, "extended").split("== Physical Plan ==")[-1])
+    assert sizes == ["7"]
+    # The trip of one minute is over at ten o'clock.
+    assert sorted((r["order_id"], r["other_orders"]) for r in busy.collect()) == [(1, 6)] + [(i, 5) for i in range(2, 8)]
