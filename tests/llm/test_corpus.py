@@ -109,6 +109,28 @@ def test_pages_of_one_template_are_no_near_duplicates(spark):
     assert got == {**{i: i for i in range(400)}, 400: 399}
 
 
+def test_a_bucket_with_few_classes_is_compared_in_two_steps(spark, monkeypatch):
+    """Forty made-up pages share 0.75 of their shingles with each other, so they meet but aren't linked."""
+    steps, similar = [], near_duplicates._similar
+    monkeypatch.setattr(near_duplicates, "_similar", lambda *args: steps.append(1) or similar(*args))
+    rng = random.Random(6)
+    pages = [" ".join([f"t{i}" for i in range(340)] + [f"p{rng.randrange(10**9)}" for _ in range(55)]) for _ in range(40)]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(frame(spark, pages)).collect()}
+    assert got == {i: i for i in range(40)}
+    assert len(steps) == 2
+
+
+def test_components(spark, monkeypatch):
+    stored, reuse = [], near_duplicates.reuse
+    monkeypatch.setattr(near_duplicates, "reuse", lambda df: stored.append(1) or reuse(df))
+    found = lambda links: {r["doc"]: r["class"] for r in near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found([(3, 1), (1, 4), (4, 1), (7, 6), (5, 5)]) == {3: 1, 4: 1, 7: 6}
+    assert len(stored) == 1  # every document has its one link already
+    chain = [(i, i + 1) for i in range(20)]
+    assert found([*chain, (30, 40), (50, 40), (50, 31)]) == {**dict.fromkeys(range(1, 21), 0), 31: 30, 40: 30, 50: 30}
+    assert found([]) == {}
+
+
 def test_packing_round_trip(spark, texts):
     docs = frame(spark, [*texts, "long text, " * 3000, "a <|endoftext|> b"])
     rows = packing.pack_ids(docs, TOKENIZER).collect()
