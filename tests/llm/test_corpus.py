@@ -4,10 +4,12 @@ import collections
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 from bizlytics.llm import contamination, languages, licenses, near_duplicates, packing, quality, substrings, suffixes, toxicity, urls
+from bizlytics.plans.inspect import plan_text
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, key string, doc string, bucket int"  # extra columns named like the operators' own
@@ -131,6 +133,16 @@ def test_components(spark, monkeypatch):
     assert found([]) == {}
 
 
+def test_components_hand_each_link_on_once(spark, monkeypatch):
+    """Rows are only doubled to read a link from both its ends, not again in the two steps after that."""
+    plans, reuse = [], near_duplicates.reuse
+    monkeypatch.setattr(near_duplicates, "reuse", lambda df: plans.append(plan_text(df, "simple")) or reuse(df))
+    links = spark.createDataFrame([(i, j) for i in range(1, 40) for j in (0, i // 2) if i != j], "a long, b long")
+    assert {r["class"] for r in near_duplicates.components(links).collect()} == {0}
+    made = [set(re.findall(r"Generate (explode\(.*?), false", re.sub(r"#\d+L?", "", p))) for p in plans]
+    assert len(made) > 1 and all(len(x) == 1 for x in made[1:])
+
+
 def test_packing_round_trip(spark, texts):
     docs = frame(spark, [*texts, "long text, " * 3000, "a <|endoftext|> b"])
     rows = packing.pack_ids(docs, TOKENIZER).collect()
