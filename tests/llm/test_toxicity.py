@@ -1,10 +1,14 @@
 """Insults with signs between or instead of their letters; all texts are made up for the test."""
 
+import os
 import random
+import re
 
-import os
+import numpy as np
+import pyarrow as pa
 
 from bizlytics.llm import queries, toxicity
+from bizlytics.plans.inspect import plan_text
 
 
 def test_spaced_out_and_masked_insults(spark):
@@ -31,3 +35,20 @@ def test_held_out_texts_and_single_insults(spark):
     insults = ["idiot", "moron", "trash", "worthless", "disgusting", "loser", "scum", "clown", "stupid", "pathetic", "i d i o t"]
     said = spark.createDataFrame([(i, f"you are {w} today") for i, w in enumerate(insults)], "doc_id long, text string")
     assert all(r["toxicity"] >= 0.5 for r in toxicity.score(said, model).collect())
+
+
+def test_each_text_goes_to_python_once(spark):
+    """However many columns are kept; copies of whole texts are what fills a task's memory."""
+    docs = spark.createDataFrame([(1, "a calm text", "x"), (2, None, "y")], "doc_id long, text string, lang string")
+    model = toxicity.Model([], np.array([-5.0]))
+    found = toxicity.score(docs, model, carry=docs.columns)
+    sent = re.search(r"MapInArrow judge\((.*?)\)", plan_text(found, "simple")).group(1)
+    assert [x.split("#")[0] for x in sent.split(", ")] == docs.columns
+    assert sorted(tuple(r)[:3] for r in found.collect()) == [(1, "a calm text", "x"), (2, None, "y")]
+    assert toxicity.score(docs, model).columns == ["doc_id", "toxicity"]
+
+
+def test_endings_of_a_stem_are_counted_by_text():
+    batch = pa.record_batch({"y": [1, 0], "words": [["gardens", "gardener", "garden"], ["garden"]]})
+    rows = {(r["w"], r["endings"], r["y"]): r["n"] for out in toxicity._stems([batch]) for r in out.to_pylist()}
+    assert {k: n for k, n in rows.items() if k[0] == "garden"} == {("garden", 1, 1): 1, ("garden", 2, 1): 1, ("garden", 3, 1): 1, ("garden", 1, 0): 1}
