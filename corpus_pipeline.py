@@ -31,9 +31,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     A character that a passage's edge splits goes with it.
     """
-    rest = suffixes.remove_repeats(docs, carry=docs.columns)
+    # The operator hands each text back itself, a null one as empty; carried too, it would travel twice.
+    others = [c for c in docs.columns if c != "text"]
+    rest = suffixes.remove_repeats(docs.withColumn("_null", F.isnull("text")), carry=[*others, "_null"])
     text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\uFFFD", "")
-    left = rest.withColumn("text", F.when(F.size("starts") > 0, text).otherwise(F.col("text")))
+    left = rest.withColumn("text", F.when(F.size("starts") > 0, text).when(~F.col("_null"), F.col("_text")))
     left = left.where((F.size("starts") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.when(F.size("starts") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -5,10 +5,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 from bizlytics.llm import contamination, languages, licenses, near_duplicates, packing, quality, substrings, suffixes, toxicity, urls
+from bizlytics.llm.repeats import Passages
 from bizlytics.plans.inspect import plan_text
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -46,6 +48,21 @@ def test_repeated_bytes(spark, texts):
     assert suffixes.remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_repeated_bytes_memory():
+    """Comparing passages takes a few times their own bytes, however many share a bucket."""
+    n, rng = 20_000, random.Random(3)
+    made_up = [rng.randbytes(38).hex().encode() for _ in range(n // 2)]
+    passages = Passages(np.arange(n), np.zeros(n, np.int64), np.full(n, 26), made_up * 2)
+    tracemalloc.start()
+    try:
+        masks = suffixes.earlier_document(passages, 50, 24)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (masks[: n // 2] == 0).all() and (masks[n // 2 :] == (1 << 27) - 1).all()
+    assert peak < 8 * sum(map(len, passages.texts))
+
+
 def test_repeated_words(spark, texts):
     first, want = {}, {}
     split = [(t or "").encode().split() for t in texts]
