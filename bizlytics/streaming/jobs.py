delivery_trips_stream_clean: find repeated rows with a quarter of the shuffle

Symptom: A stream of courier rows shuffled many times what it read, and each batch went through the state of seen rows twice.
Evidence: On 1.56 million rows, 171 MB of shuffle were written and 341 MB read. Every row carried a 64-character hash, and the trips and the quarantine table each ran the whole batch again.
Fix: Repeats are found by the raw columns, so no hash travels with them. The new rows of a batch are kept on the executors' disks while both tables are written. Streams with hashes in their checkpoint go on with those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 749 s, shuffle 1.71 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.78 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4469 -> 4293 s, shuffle 10.21 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 4.69 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 878 -> 889 s, shuffle 1.70 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.77 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ from bizlytics.functions.dates import hour_start, month_start
 from bizlytics.functions.text import is_delivered, pickup_timestamp
 from bizlytics.operators.lookup import small_lookup
 from bizlytics.operators.sequences import sessionize
-from bizlytics.sources.tables import dataset_key, read_table, reuse, work_dir
+from bizlytics.sources.tables import dataset_key, path_exists, read_table, reuse, work_dir
 from bizlytics.streaming.incremental import BATCH, read_batches, read_latest, read_owned, run_to_completion, stream_table, write_batch
 from bizlytics.subscriptions.billing import counted_events, plan_periods
 
@@ -123,19 +124,27 @@ def hourly_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def trips_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Typed courier trips as rows arrive, unreadable rows quarantined, exact repeats written once.
 
-    A row's identity is a SHA-256 of its raw values, kept as state: repeats are dropped without
-    reading what was written before.
+    The rows seen are kept as state: repeats are dropped without reading what was written before.
+    Streams begun when rows were still known by a hash go on with the hashes in their checkpoint.
     -> order_id, runner_id, pickup_time, distance_km, duration_min, cancellation, delivered.
     """
-    output, checkpoint = _folders(spark, "trips_clean", data_dir, out_dir)
+    output, hashed = _folders(spark, "trips_clean", data_dir, out_dir)
     typed_path = os.path.join(output, "trips")
     raw = stream_table(spark, data_dir, "runner_orders", max_files_per_trigger)
-    rows = raw.withColumn("_row", F.sha2(F.to_json(F.struct("*")), 256)).dropDuplicates(["_row"])
+    if path_exists(spark, hashed):
+        checkpoint, rows = hashed, raw.withColumn("_row", F.sha2(F.to_json(F.struct("*")), 256)).dropDuplicates(["_row"])
+    else:
+        checkpoint, rows = f"{hashed}_rows", raw.dropDuplicates()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        good, bad = split_trips(typed_trips(batch.drop("_row")), raw.columns)
-        write_batch(good, typed_path, batch_id)
-        write_batch(bad, os.path.join(output, "quarantine"), batch_id)
+        # Both tables come from one pass over the state; executors keep the new rows on disk in between.
+        new = batch.select(*raw.columns).persist(StorageLevel.DISK_ONLY)
+        try:
+            good, bad = split_trips(typed_trips(new), raw.columns)
+            write_batch(good, typed_path, batch_id)
+            write_batch(bad, os.path.join(output, "quarantine"), batch_id)
+        finally:
+            new.unpersist()
 
     run_to_completion(rows, process, checkpoint)
     return read_batches(spark, typed_path, TRIPS).select(*TRIP_COLUMNS)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from bizlytics.delivery import analyses as dl
 from bizlytics.delivery import jobs as delivery
 from bizlytics.loyalty import jobs as loyalty
+from bizlytics.plans.inspect import plan_text
 from bizlytics.reference_sql import reference_sql
 from bizlytics.sources.merge import merge_by_key
 from bizlytics.streaming import jobs as streaming
+from bizlytics.streaming.incremental import run_to_completion, stream_table, write_batch
 from bizlytics.subscriptions import jobs as subscriptions
 from bizlytics.subscriptions.churn_model import churn_features, churn_pipeline
 from bizlytics.weekly import analyses as wk
@@ -268,6 +270,51 @@ def test_trips_stream_with_one_sided_batches(spark, kinds):
         assert got == [i for i, kind in enumerate(kinds.split()) if kind == "good"]
 
 
+def _trip_files(*batches):
+    """A data folder with one file of courier rows for each of ``batches``."""
+    data_dir = tempfile.mkdtemp(prefix="stream-in-")
+    os.makedirs(os.path.join(data_dir, "runner_orders.parquet"))
+    schema = pa.schema([("order_id", pa.int64()), ("runner_id", pa.int64()), *[(c, pa.string()) for c in ("pickup_time", "distance", "duration", "cancellation")]])
+    for i, rows in enumerate(batches):
+        table = pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+        pq.write_table(table, os.path.join(data_dir, "runner_orders.parquet", f"{i}.parquet"))
+    return data_dir
+
+
+# Made-up courier rows: the first three differ only in how they spell "missing", the last can't be read.
+TRIP_ROWS = [(1, 1, None, None, None, None), (1, 1, None, None, None, ""), (1, 1, None, None, None, "null"), (2, 1, "soon", "3km", "9 mins", None)]
+
+
+def test_trips_stream_sends_raw_values_once(spark, monkeypatch):
+    """Only the raw columns are dealt out to find repeats, and both tables are written from one pass over them."""
+    streams, plans = [], []
+    run, write = streaming.run_to_completion, streaming.write_batch
+    monkeypatch.setattr(streaming, "run_to_completion", lambda rows, *a: (streams.append(rows.columns), run(rows, *a)))
+    monkeypatch.setattr(streaming, "write_batch", lambda df, *a: (plans.append(plan_text(df)), write(df, *a)))
+    out_dir = tempfile.mkdtemp(prefix="stream-out-")
+    trips = streaming.trips_clean(spark, _trip_files(TRIP_ROWS * 2, TRIP_ROWS), out_dir, max_files_per_trigger=1)
+    assert trips.count() == 3
+    assert spark.read.parquet(os.path.join(out_dir, "output", "quarantine")).count() == 1
+    assert streams == [["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]]
+    assert len(plans) == 4 and all("InMemoryTableScan" in p for p in plans)
+
+
+def test_trips_stream_resumes_from_hashes(spark):
+    """A stream whose checkpoint knows rows by a hash writes none of them again."""
+    data_dir, out_dir = _trip_files(TRIP_ROWS), tempfile.mkdtemp(prefix="stream-out-")
+    raw = stream_table(spark, data_dir, "runner_orders")
+    hashed = raw.withColumn("_row", F.sha2(F.to_json(F.struct("*")), 256)).dropDuplicates(["_row"])
+
+    def process(batch, batch_id):
+        good, _ = dl.split_trips(dl.typed_trips(batch.drop("_row")), raw.columns)
+        write_batch(good, os.path.join(out_dir, "output", "trips"), batch_id)
+
+    run_to_completion(hashed, process, os.path.join(out_dir, "checkpoint"))
+    later = _trip_files(TRIP_ROWS + [(3, 1, None, None, None, None)])
+    shutil.copy(os.path.join(later, "runner_orders.parquet", "0.parquet"), os.path.join(data_dir, "runner_orders.parquet", "1.parquet"))
+    assert sorted(r["order_id"] for r in streaming.trips_clean(spark, data_dir, out_dir).collect()) == [1, 1, 1, 3]
+
+
 def test_weekly_growth_on_built_rows(spark):
     # Made-up feed rows: a gap week, a zero-sales week, a NULL region, a repeated row and an unreadable date.
     schema = "week_date string, region string, platform string, segment string, customer_type string, transactions bigint, sales bigint"
