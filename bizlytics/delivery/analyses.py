delivery_ingredient_lists: group by pizza name only where names are shared

Symptom: On larger tables the last stage spilled to disk.
Evidence: On 8.9 million lines it spilled 400 MB (3625 MB in memory). Every pizza's whole ingredient list was sorted twice to merge pizzas of the same name, though most names belong to one pizza.
Fix: Only pizzas that share a name, or have a second recipe, are grouped; the others are listed row by row. Toppings are compared by their place in the order of names, not by text.
Effect: at 1 GB of input CPU 1031 -> 828 s, shuffle 1.30 -> 1.30 GB, spill 1.32 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 72 -> 55 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5055 -> 3756 s, shuffle 7.86 -> 7.85 GB, spill 9.64 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 76 -> 58 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1032 -> 740 s, shuffle 1.34 -> 1.34 GB, spill 1.30 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 70 -> 46 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -663,9 +663,10 @@ def _line_bag(lines: DataFrame, recipes: DataFrame) -> DataFrame:
 def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame, grain: str = "order") -> DataFrame:
     """Per (order, pizza name): 'Name: 2X Bacon, Beef, ...' after exclusions and extras.
 
-    Bags of an order's pizzas that share a name merge.  Equal lines are counted first; an
-    order's lines then meet as short arrays, and no row per ingredient is ever made or
-    shuffled.  ``grain='line'`` lists every line by its own lists, one row per line.
+    Bags of an order's pizzas that share a name merge; all others are listed row by row, so that no
+    task has to hold and sort them.  Equal lines are counted first; an order's lines then meet as short
+    arrays, and no row per ingredient is ever made or shuffled.
+    ``grain='line'`` lists every line by its own lists, one row per line.
     -> order_id, ingredient_list.
     """
     if grain == "line":
@@ -679,22 +680,35 @@ def ingredient_lists(lines: DataFrame, names: DataFrame, recipes: DataFrame, top
 
         items = F.coalesce(F.array_join(F.transform(F.array_distinct("_names"), text), ", "), F.lit(""))
         return bag.select(O, F.concat(F.col("pizza_name"), F.lit(": "), items).alias("ingredient_list"))
-    # Every name of a topping id; the toppings are a small lookup.
-    named = toppings.where("topping_id IS NOT NULL").groupBy("topping_id").agg(F.collect_list(_name_key(F.col("topping_name"))).alias("names"))
-    names_of = named.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "names")))).scalar()
-    bag = _bag(_pooled(lines), recipes).join(small_lookup(names), "pizza_id")
-    merged = bag.groupBy(O, "pizza_name").agg(F.flatten(F.collect_list("_bag")).alias("_bag")).withColumn("_of", names_of)
-    entry = lambda e: lambda k: F.struct(k.alias("key"), e["n"].alias("n"))
-    none = F.array().cast("array<struct<low:string,name:string>>")
+    # All names in their order in a list, and the places there of every topping id; the toppings are a small lookup.
+    known = toppings.where("topping_id IS NOT NULL AND topping_name IS NOT NULL")
+    names_in_order = known.agg(_sorted_names(F.collect_set(_name_key(F.col("topping_name"))))).scalar()
+    places = known.groupBy("topping_id").agg(F.collect_list(F.array_position(names_in_order, F.col("topping_name"))).alias("places"))
+    places_of = places.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "places")))).scalar()
+
+    def bags(some: DataFrame) -> DataFrame:
+        ordered = lines.join(small_lookup(some.select("pizza_id").distinct()), "pizza_id", "left_semi")
+        return _bag(_pooled(ordered), recipes).join(small_lookup(some), "pizza_id").select(O, "pizza_name", "_bag")
+
+    # The pizzas that are alone with their name, and have no second recipe, are done one by one; only the others must meet.
+    menu = names.join(recipes.select("pizza_id"), "pizza_id", "left").groupBy("pizza_name")
+    alone = menu.agg(F.count(F.lit(1)).alias("_n"), F.first("pizza_id").alias("pizza_id")).where("_n = 1").select(*names.columns)
+    shared = names.exceptAll(alone)
+    merged = bags(alone)
+    if not shared.isEmpty():
+        merged = merged.union(bags(shared).groupBy(O, "pizza_name").agg(F.flatten(F.collect_list("_bag")).alias("_bag")))
+    merged = merged.withColumn("_of", places_of).withColumn("_names", names_in_order)
+    entry = lambda e: lambda p: F.struct(p.alias("place"), e["n"].alias("n"))
+    none = F.array().cast("array<bigint>")
     entries = F.flatten(F.transform("_bag", lambda e: F.transform(F.coalesce(F.col("_of")[e["topping_id"]], none), entry(e))))
-    merged = merged.select(O, "pizza_name", F.filter(entries, lambda m: m["key"]["name"].isNotNull()).alias("_l"))
+    merged = merged.select(O, "pizza_name", "_names", entries.alias("_l"))
 
-    def text(k: Column) -> Column:
-        n = F.aggregate(F.filter("_l", lambda m: m["key"] == k), F.lit(0).cast("bigint"), lambda a, m: a + m["n"])
-        return F.transform(F.array(n), lambda n: F.when(n > 1, F.concat(n.cast("string"), F.lit("X "), k["name"])).otherwise(k["name"]))[0]
+    def text(p: Column) -> Column:
+        n = F.aggregate(F.filter("_l", lambda m: m["place"] == p), F.lit(0).cast("bigint"), lambda a, m: a + m["n"])
+        name = F.element_at("_names", p.cast("int"))
+        return F.transform(F.array(n), lambda n: F.when(n > 1, F.concat(n.cast("string"), F.lit("X "), name)).otherwise(name))[0]
 
-    keys = F.sort_array(F.array_distinct(F.transform("_l", lambda m: m["key"])))
-    items = F.array_join(F.transform(keys, text), ", ")
+    items = F.array_join(F.transform(F.sort_array(F.array_distinct("_l.place")), text), ", ")
     return merged.select(O, F.concat(F.col("pizza_name"), F.lit(": "), items).alias("ingredient_list"))
 
 

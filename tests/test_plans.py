@@ -75,3 +75,29 @@ def test_usual_trips_share_one_bucket_size(spark):
     assert sizes == ["7"]
     # The trip of one minute is over at ten o'clock.
     assert sorted((r["order_id"], r["other_orders"]) for r in busy.collect()) == [(1, 6)] + [(i, 5) for i in range(2, 8)]
+
+
+def test_ingredient_lists_join_only_pizzas_that_share_a_name(spark):
+    """Pizzas 1 and 2 share a name, 5 has two recipes and 6 a name that is missing; the others need no second grouping."""
+    from bizlytics.delivery.analyses import ingredient_lists
+
+    lines = spark.createDataFrame(
+        [(1, 1, "1", None), (1, 2, None, "3, 3"), (1, 3, "null", ""), (1, 3, None, "1"), (2, 4, None, "2"), (2, 5, None, "1"), (2, 6, None, None), (2, None, None, "1"), (2, 9, None, None), (None, 3, "1, 2", None)],
+        "order_id bigint, pizza_id bigint, exclusions string, extras string",
+    )
+    names = spark.createDataFrame([(1, "Sea"), (2, "Sea"), (3, "Hill"), (4, "Bare"), (5, "Twin"), (6, None)], "pizza_id bigint, pizza_name string")
+    recipes = spark.createDataFrame([(1, "1, 2"), (2, "1"), (3, "1, 2"), (5, "2"), (5, "3"), (6, "1")], "pizza_id bigint, toppings string")
+    toppings = spark.createDataFrame([(1, "basil"), (2, "Anchovy"), (3, "Corn"), (3, "basil"), (2, None)], "topping_id bigint, topping_name string")
+    lists = ingredient_lists(lines, names, recipes, toppings)
+    assert sorted(map(tuple, lists.collect()), key=str) == [
+        (1, "Hill: 2X Anchovy, 3X basil"),
+        (1, "Sea: Anchovy, 3X basil, 2X Corn"),
+        (2, "Bare: Anchovy"),
+        (2, "Twin: Anchovy, 3X basil, Corn"),
+        (2, None),
+        (None, "Hill: "),
+    ]
+    by_name = re.compile(r"ObjectHashAggregate\(keys=\[order_id#\w+, pizza_name")
+    physical = lambda df: plan_text(df, "extended").split("== Physical Plan ==")[-1]
+    assert by_name.search(physical(lists))
+    assert not by_name.search(physical(ingredient_lists(lines, names.where("pizza_id IN (2, 3, 4)"), recipes, toppings)))
