delivery_busy_courier_orders: look up orders once and send shorter trips

Symptom: The search for busy couriers shuffled more than three times what it read.
Evidence: On 0.05 GB, 170 MB of shuffle were written and read. A few trips of over 128 minutes made every order travel twice, once for each length of time bucket, and each trip carried both its start and its end.
Fix: Trips of up to 1024 minutes are filed in as many of the shortest buckets as they touch, nine at most, so an order needs one lookup. A trip travels with its minutes, and its end is worked out where it meets orders.
Effect: at 1 GB of input CPU 1083 -> 606 s, shuffle 1.90 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 52 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4256 -> 2451 s, shuffle 11.55 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 107 -> 39 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1944 -> 1740 s, shuffle 16.09 -> 15.49 GB, spill 4.18 -> 3.35 GB, read 0.57 -> 0.57 GB, longest task 39 -> 64 s, peak JVM execution memory of a task 1242 -> 3355 MB.

@@ -6,21 +6,25 @@ whose pickup time or duration doesn't read are no trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizlytics.functions.text import duration_minutes, pickup_timestamp
 
 
-# Trips of up to so many minutes, as a power of two, are filed under one bucket size.
+# The shortest time bucket in minutes, as a power of two.
 LEAST_SIZE = 7
 
 
+def _end() -> Column:
+    return F.timestamp_add("MINUTE", F.col("minutes"), F.col("start"))
+
+
 def timed_trips(trips: DataFrame) -> DataFrame:
-    """Trip rows with a readable start and duration: order_id, runner_id, start, end."""
-    read = trips.select("order_id", "runner_id", pickup_timestamp("pickup_time").alias("start"), duration_minutes("duration").alias("_min"))
-    read = read.where(F.col("start").isNotNull() & F.col("_min").isNotNull())
-    return read.select("order_id", "runner_id", "start", F.timestamp_add("MINUTE", F.col("_min"), F.col("start")).alias("end"))
+    """Trip rows with a readable start and duration: order_id, runner_id, start, minutes, end."""
+    read = trips.select("order_id", "runner_id", pickup_timestamp("pickup_time").alias("start"), duration_minutes("duration").alias("minutes"))
+    read = read.where(F.col("start").isNotNull() & F.col("minutes").isNotNull())
+    return read.withColumn("end", _end())
 
 
 def peak_load(trips: DataFrame) -> DataFrame:
@@ -52,9 +56,9 @@ def peak_load(trips: DataFrame) -> DataFrame:
 def busy_courier_orders(lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Orders placed while their courier was on a trip for another order.
 
-    An interval join by time buckets.  A trip is filed under a bucket size, a power of two of minutes, that is
-    as long as the trip or longer, so it lies in two buckets at most; an order looks up one
-    bucket of every size in use.  Usual trips share the least size, and sizes grow eightfold, so that few are in use.
+    An interval join by time buckets.  A trip is filed under a bucket size, a power of two of minutes, and lies in
+    nine buckets at most, usual ones in one or two; an order looks up one bucket of every size in use.
+    Sizes grow eightfold and all trips of up to 17 hours share the least, so that orders are rarely looked up twice.
     Rows are dealt by order once, and by courier and bucket once.
     -> order_id, runner_id, placed_at, other_orders, free_at, picked_up_at.
     """
@@ -65,17 +69,19 @@ def busy_courier_orders(lines: DataFrame, trips: DataFrame) -> DataFrame:
 
     minute = lambda c: F.floor(F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c)) / 60)
     length = F.log2(F.timestamp_diff("MINUTE", F.col("start"), F.col("end")))
-    steps = F.greatest(F.ceil((length - LEAST_SIZE) / 3), F.lit(0))
+    steps = F.greatest(F.ceil((length - LEAST_SIZE) / 3) - 1, F.lit(0))
     timed = timed_trips(trips).where("end > start").withColumn("_size", (LEAST_SIZE + 3 * steps).cast("int"))
-    sizes = [r[0] for r in timed.select("_size").distinct().collect()]  # 9 at most: a duration is a 32-bit number
+    sizes = [r[0] for r in timed.select("_size").distinct().collect()]  # 8 at most: a duration is a 32-bit number
     bucket = lambda c, size: F.floor(minute(c) / F.pow(F.lit(2), size)).cast("bigint")
     filed = timed.select(
-        F.col("order_id").alias("_other"), "runner_id", "start", "end", "_size",
+        F.col("order_id").alias("_other"), "runner_id", "start", "minutes", "_size",
         F.explode(F.sequence(bucket("start", F.col("_size")), bucket("end", F.col("_size")))).alias("_bucket"),
     )
     looked = orders.withColumn("_size", F.explode(F.array(*map(F.lit, sizes)).cast("array<int>")))
     looked = looked.withColumn("_bucket", bucket("placed_at", F.col("_size")))
-    met = looked.join(filed, ["runner_id", "_size", "_bucket"]).where("placed_at >= start AND placed_at < end AND order_id != _other")
+    # The end is worked out again where rows meet: the minutes take less room on the way.
+    met = looked.join(filed, ["runner_id", "_size", "_bucket"]).withColumn("end", _end())
+    met = met.where("placed_at >= start AND placed_at < end AND order_id != _other")
     return met.groupBy("order_id", "runner_id", "placed_at", "picked_up_at").agg(
         F.count_distinct("_other").alias("other_orders"), F.max("end").alias("free_at")
     ).select("order_id", "runner_id", "placed_at", "other_orders", "free_at", "picked_up_at")

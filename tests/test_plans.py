@@ -101,3 +101,17 @@ def test_ingredient_lists_join_only_pizzas_that_share_a_name(spark):
     physical = lambda df: plan_text(df, "extended").split("== Physical Plan ==")[-1]
     assert by_name.search(physical(lists))
     assert not by_name.search(physical(ingredient_lists(lines, names.where("pizza_id IN (2, 3, 4)"), recipes, toppings)))
+
+
+def test_long_trips_need_no_second_lookup(spark):
+    """Trips of up to 1024 minutes are found by one lookup for each order, in whichever of their buckets it falls."""
+    from bizlytics.delivery.couriers import busy_courier_orders
+
+    # Made-up trips: courier 1 is out from 10:00 for 1024 minutes, courier 2 for 100000; the others only take orders meanwhile.
+    lines = spark.sql("SELECT id AS order_id, timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(0, 0, CAST(id * 64 AS INT)) AS order_time FROM range(0, 20)")
+    out = spark.sql("SELECT * FROM VALUES (100L, 1L, '2024-01-01 10:00:00', '1024 minutes'), (101L, 2L, '2024-01-01 10:00:00', '100000') AS t(order_id, runner_id, pickup_time, duration)")
+    taken = spark.sql("SELECT id AS order_id, r AS runner_id, CAST(NULL AS STRING) AS pickup_time, '5 mins' AS duration FROM range(0, 20), (VALUES (1L), (2L)) AS v(r)")
+    for runner, found, sizes in ((1, 16, "7"), (2, 20, "16")):
+        busy = busy_courier_orders(lines, out.union(taken).where(f"runner_id = {runner}"))
+        assert re.findall(r"explode\(\[([\d,\s]+)\]\)", plan_text(busy, "extended").split("== Physical Plan ==")[-1]) == [sizes]
+        assert sorted((r["order_id"], r["other_orders"]) for r in busy.collect()) == [(i, 1) for i in range(found)]
